@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.sources import ratings_csv, review_json
+from reviewlens.sources import ratings_csv, review_json, writers
 from reviewlens.sources.tables import read_table
 from reviewlens.storage import job_folder
 
@@ -50,3 +50,9 @@ def quarantine_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating lines that load_ratings drops, with the first rule each breaks."""
     folder = _load_rating_lines(spark, data_dir)
     return spark.read.parquet(f"{folder}/quarantine")
+
+
+def convert_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite each raw review file as one JSON array file of its good records."""
+    out_root = job_folder(spark, "converted_reviews")
+    return writers.convert_review_files(spark, read_table(spark, data_dir, "review_json_lines"), out_root)

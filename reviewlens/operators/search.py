@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
+from reviewlens.operators.sizing import bounded_broadcast
 from reviewlens.operators.tfidf import (
     FILTERED_TOKENS_KEEP_EMPTY_SQL,
     FILTERED_TOKENS_SQL,
@@ -43,11 +44,6 @@ HIT_COLUMNS = [
 MAX_BROADCAST_QUESTION_TERMS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else leave it to AQE."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def score_relevance(index: TfidfIndex, qterms: DataFrame, key: str = "question_key") -> DataFrame:
     """Cosine similarity of each review sharing a term with a question.
 

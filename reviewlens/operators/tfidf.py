@@ -293,3 +293,7 @@ def _question_ctes(question: str, clean: bool, keep_empty: bool) -> str:
 qv AS (SELECT term, count(*) AS count, count(*) * any_value(v.idf) AS weight
        FROM qtok JOIN vocab v USING (term) GROUP BY term),
 qn AS (SELECT coalesce(sqrt(sum(weight * weight)), 0.0) AS q_norm FROM qv)"""
+
+TOKENIZE_REVIEWS_SQL = f"SELECT reviewerID, asin, words FROM ({CURRENT_REVIEW_TOKENS_SQL})"
+
+REMOVE_STOP_WORDS_SQL = f"SELECT reviewerID, asin, filtered FROM ({FILTERED_TOKENS_SQL})"

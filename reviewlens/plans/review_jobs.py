@@ -146,3 +146,40 @@ def search_reviews_tfidf_reference(
     """The original scripts' TF-IDF ranking: rating first, then cosine distance."""
     index = fit_current_index(spark, data_dir, keep_empty_tokens=True)
     return search.search_one(spark, index, question, ranking="reference")
+
+
+# Reference SQL over a view named product_reviews.
+COMBINE_REVIEW_TEXT_SQL = f"""
+SELECT reviewerID, asin, summary || ' ' || reviewText AS review FROM ({cur.LATEST_REVIEWS_SQL})
+"""
+
+STRIP_SHORT_WORDS_SQL = rf"""
+SELECT reviewerID, asin, regexp_replace(summary || ' ' || reviewText, '\b\w{{1,2}}\b', '', 'g') AS text
+FROM ({cur.LATEST_REVIEWS_SQL})
+"""
+
+# Sentence breaks are marked with a control character after each run of
+# '.', '!' or '?' that whitespace follows, then split on the mark.
+SPLIT_SENTENCES_SQL = rf"""
+WITH t AS (
+  SELECT reviewerID, asin,
+         regexp_replace(summary || ' ' || reviewText, '\b\w{{1,2}}\b', '', 'g') AS text
+  FROM ({cur.LATEST_REVIEWS_SQL})),
+s AS (
+  SELECT reviewerID, asin,
+         list_filter(
+           list_transform(
+             string_split(regexp_replace(text, '([.!?]+)([ \t\n\x0B\f\r])', '\1' || chr(1) || '\2', 'g'), chr(1)),
+             lambda p: regexp_replace(p, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')),
+           lambda p: p <> '') AS parts
+  FROM t WHERE text IS NOT NULL)
+SELECT reviewerID, asin, CAST(generate_subscripts(parts, 1) - 1 AS INTEGER) AS sentence_pos,
+       unnest(parts) AS sentence
+FROM s
+"""
+
+EMBED_QUESTION_TFIDF_SQL = f"""
+WITH {tfidf._index_ctes(tfidf.FILTERED_TOKENS_SQL)},
+{tfidf._question_ctes(DEFAULT_QUESTION, True, False)}
+SELECT term, count, weight FROM qv
+"""

@@ -98,4 +98,16 @@ def read_table_stream(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if _is_file(spark, path):
+        # The file source needs a folder as its base; a one-file glob makes the
+        # file's folder the base and still matches only that file.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hp) and fs.getFileStatus(hp).isFile())

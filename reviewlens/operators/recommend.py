@@ -7,7 +7,7 @@ count table is range-partitioned on the sort key, each partition numbers its
 own rows, and a per-partition size table gives the offsets. The id tables are
 stored with the model and every lookup is a join.
 
-Defaults follow the original project: explicit feedback, rank 10,
+Defaults: explicit feedback, rank 10,
 ``regParam`` 0.005, 20 iterations, unclipped predictions, already-rated items
 allowed in recommendations. Seeds are explicit so fits repeat.
 """

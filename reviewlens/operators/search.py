@@ -7,7 +7,7 @@ sharing a weighted term with the question; each reviewer keeps its best
 candidate (similarity, then rating, then lowest asin); hits are ordered by
 similarity desc, rating desc, reviewerID.
 
-``reference`` reproduces the original scripts' ranking: every review is a
+``reference`` reproduces the legacy ranking of earlier outputs: every review is a
 candidate, each reviewer keeps its lowest-rated review (then lowest asin)
 whatever its score, and hits are ordered by rating desc, then cosine *distance*
 desc (nulls last), then reviewerID. Its index keeps empty tokens and the
@@ -116,6 +116,73 @@ def _with_text(index: TfidfIndex, top: DataFrame, prefix: str) -> DataFrame:
     )
 
 
+_HIT_SCHEMA = (
+    "rank int, asin string, productURL string, overall double, reviewerID string, "
+    "reviewText string, cosine_similarity double, cosine_distance double"
+)
+_TOP_SCHEMA = "reviewerID string, asin string, overall double, score double, rank int"
+
+
+def _question_terms(spark: SparkSession, index: TfidfIndex, question: str | None, clean: bool) -> DataFrame:
+    """term, q_weight, q_norm of one question, as a small local table.
+
+    A question has at most as many terms as words, so its terms are collected
+    and handed back as a literal table: their values become a pushed-down
+    ``term IN (...)`` filter on the term-sorted postings.
+    """
+    one = spark.createDataFrame([(0, question)], "question_key int, question string")
+    rows = embed_questions(one, index, clean=clean).select("term", "weight").collect()
+    q = spark.createDataFrame([(r.term, r.weight) for r in rows], "term string, q_weight double")
+    return q.withColumn("q_norm", F.sqrt(F.sum(F.col("q_weight") * F.col("q_weight")).over(Window.partitionBy())))
+
+
+def _term_postings(index: TfidfIndex, q: DataFrame) -> DataFrame:
+    terms = [r.term for r in q.select("term").collect()]
+    return index.postings.where(F.col("term").isin(terms)).join(F.broadcast(q), "term")
+
+
+def _fetch_hits(spark: SparkSession, index: TfidfIndex, top: list, prefix: str, reference: bool) -> DataFrame:
+    """Join the (at most k) collected hits to their text, read with a pushed-down filter."""
+    if not top:
+        return spark.createDataFrame([], _HIT_SCHEMA)
+    top_df = spark.createDataFrame([tuple(r) for r in top], _TOP_SCHEMA)
+    ids = sorted({r[0] for r in top})
+    docs = index.documents.where(F.col("reviewerID").isin(ids)).select(
+        "reviewerID", "asin", F.col("text").alias("reviewText")
+    )
+    hits = docs.join(F.broadcast(top_df), ["reviewerID", "asin"])
+    if reference:
+        sim = F.lit(1.0) - F.col("score")
+        dist = F.col("score")
+    else:
+        sim = F.col("score")
+        dist = F.lit(1.0) - F.col("score")
+    return hits.select(
+        "rank", "asin", tx.product_url("asin", prefix).alias("productURL"), "overall", "reviewerID",
+        "reviewText", sim.alias("cosine_similarity"), dist.alias("cosine_distance"),
+    )
+
+
+def search_relevance_one(
+    spark: SparkSession, index: TfidfIndex, question: str | None, k: int = 10, prefix: str = tx.PRODUCT_URL_PREFIX
+) -> DataFrame:
+    """Top-k hits of one question by cosine similarity (see module doc)."""
+    q = _question_terms(spark, index, question, clean=True)
+    dots = (
+        _term_postings(index, q)
+        .groupBy("reviewerID", "asin", "overall", "review_norm", "q_norm")
+        .agg(F.sum(F.col("weight") * F.col("q_weight")).alias("dot"))
+    )
+    sim = F.round(F.try_divide(F.col("dot"), F.col("review_norm") * F.col("q_norm")), 6)
+    scored = dots.select(
+        F.lit(0).alias("question_key"), "reviewerID", "asin", "overall", sim.alias("cosine_similarity")
+    ).where(F.col("cosine_similarity") > 0)
+    order = [F.desc("cosine_similarity"), F.desc("overall"), F.asc("reviewerID")]
+    top = best_per_reviewer(scored).orderBy(*order).limit(k).collect()
+    ranked = [(r.reviewerID, r.asin, r.overall, r.cosine_similarity, i + 1) for i, r in enumerate(top)]
+    return _fetch_hits(spark, index, ranked, prefix, reference=False)
+
+
 def search_reference(
     spark: SparkSession,
     index: TfidfIndex,
@@ -123,22 +190,19 @@ def search_reference(
     k: int = 10,
     prefix: str = tx.PRODUCT_URL_PREFIX,
 ) -> DataFrame:
-    """Top-k hits for one question in the original scripts' order (see module doc).
+    """Top-k hits for one question in the legacy order (see module doc).
 
-    Every reviewer is a candidate, so the question's norm enters as a scalar
-    subquery rather than a join, and the final order is a plain top-k.
+    Every reviewer is a candidate: each keeps its lowest-rated review, which
+    is scored against the question (reviews sharing no term score distance 1,
+    zero vectors null), and the top k are taken in one bounded top-k.
     """
-    one = spark.createDataFrame([(0, question)], "question_key int, question string")
-    qterms = embed_questions(one, index, clean=False)
-    q_norm = F.coalesce(
-        qterms.agg(F.sqrt(F.sum(F.col("weight") * F.col("weight")))).scalar(), F.lit(0.0)
-    )
+    q = _question_terms(spark, index, question, clean=False)
+    q_norm = F.coalesce(q.agg(F.max("q_norm")).scalar(), F.lit(0.0))
     kept = index.documents.groupBy("reviewerID").agg(
         F.min(F.struct("overall", "asin", "review_norm")).alias("b")
     ).select("reviewerID", "b.overall", "b.asin", "b.review_norm")
-    q = F.broadcast(qterms.select("term", F.col("weight").alias("q_weight")))
     dots = (
-        index.postings.join(q, "term")
+        _term_postings(index, q)
         .groupBy("reviewerID", "asin")
         .agg(F.sum(F.col("weight") * F.col("q_weight")).alias("dot"))
     )
@@ -150,14 +214,9 @@ def search_reference(
         ).alias("cosine_distance"),
     )
     order = [F.desc("overall"), F.desc_nulls_last("cosine_distance"), F.asc("reviewerID")]
-    top = scored.orderBy(*order).limit(k).withColumn(
-        "rank", F.row_number().over(Window.orderBy(*order))
-    )
-    hits = _with_text(index, top, prefix)
-    return hits.select(
-        "rank", "asin", "productURL", "overall", "reviewerID", "reviewText",
-        (F.lit(1.0) - F.col("cosine_distance")).alias("cosine_similarity"), "cosine_distance",
-    )
+    top = scored.orderBy(*order).limit(k).collect()
+    ranked = [(r.reviewerID, r.asin, r.overall, r.cosine_distance, i + 1) for i, r in enumerate(top)]
+    return _fetch_hits(spark, index, ranked, prefix, reference=True)
 
 
 def search_one(
@@ -170,8 +229,7 @@ def search_one(
 ) -> DataFrame:
     """Hits for one question string, ordered by rank, with the HIT_COLUMNS."""
     if ranking == "relevance":
-        one = spark.createDataFrame([(0, question)], "question_key int, question string")
-        hits = search_relevance(index, one, k=k, prefix=prefix)
+        hits = search_relevance_one(spark, index, question, k=k, prefix=prefix)
     elif ranking == "reference":
         hits = search_reference(spark, index, question, k=k, prefix=prefix)
     else:

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -133,6 +134,73 @@ def write_index(index: TfidfIndex, folder: str, mode: str = "errorifexists") ->
     ).write.mode(mode).parquet(f"{folder}/meta")
 
 
+def build_index(
+    current: DataFrame,
+    folder: str,
+    vocabulary_size: int = DEFAULT_VOCABULARY_SIZE,
+    keep_empty_tokens: bool = False,
+    mode: str = "errorifexists",
+    partitions: int | None = None,
+) -> TfidfIndex:
+    """Fit an index over ``current`` reviews, store it under ``folder`` and load it.
+
+    The tokenised reviews are persisted while the index is written, so the
+    corpus is read and tokenised once. The stored layout serves lookups:
+
+    - postings are range-partitioned and sorted by (term, reviewerID), so a
+      question's terms select a few row groups through Parquet statistics, and
+      a very common term still spreads over several files;
+    - documents are range-partitioned and sorted by (reviewerID, asin), so the
+      text of the k hits is read from a few row groups.
+    """
+    spark = current.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    words = review_words(current, keep_empty_tokens=keep_empty_tokens).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        terms = review_terms(words)
+        num_docs = words.agg(F.count(F.lit(1)).alias("m"))
+        num_docs.select(
+            "m",
+            F.lit(vocabulary_size).alias("vocabulary_size"),
+            F.lit(keep_empty_tokens).alias("keep_empty_tokens"),
+        ).write.mode(mode).parquet(f"{folder}/_counts")
+        m = spark.read.parquet(f"{folder}/_counts").select("m").scalar()
+        top_terms(term_statistics(terms), vocabulary_size).withColumn(
+            "idf", F.log((m + F.lit(1.0)) / (F.col("doc_freq") + F.lit(1.0)))
+        ).select("term", "total_count", "rank", "doc_freq", "idf").write.mode(mode).parquet(f"{folder}/vocabulary")
+        vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+        postings = (
+            terms.join(vocabulary_hint(vocabulary.select("term", "idf"), vocabulary_size), "term")
+            .withColumn("weight", F.col("count") * F.col("idf"))
+            .withColumn(
+                "review_norm",
+                F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("reviewerID", "asin"))),
+            )
+            .select("reviewerID", "asin", "overall", "term", "count", "weight", "review_norm")
+        )
+        postings.repartitionByRange(parts, "term", "reviewerID").sortWithinPartitions(
+            "term", "reviewerID", "asin"
+        ).write.mode(mode).parquet(f"{folder}/postings")
+        norms = (
+            spark.read.parquet(f"{folder}/postings")
+            .groupBy("reviewerID", "asin")
+            .agg(F.first("review_norm").alias("review_norm"))
+        )
+        documents = words.select("reviewerID", "asin", "overall", "text").join(
+            norms, ["reviewerID", "asin"], "left"
+        ).select(
+            "reviewerID", "asin", "overall", "text",
+            F.coalesce(F.col("review_norm"), F.lit(0.0)).alias("review_norm"),
+        )
+        documents.repartitionByRange(parts, "reviewerID", "asin").sortWithinPartitions(
+            "reviewerID", "asin"
+        ).write.mode(mode).parquet(f"{folder}/documents")
+        spark.read.parquet(f"{folder}/_counts").write.mode(mode).parquet(f"{folder}/meta")
+    finally:
+        words.unpersist()
+    return read_index(spark, folder)
+
+
 def read_index(spark: SparkSession, folder: str) -> TfidfIndex:
     """Load an index stored by ``write_index``."""
     meta_df = spark.read.parquet(f"{folder}/meta")

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.sources import ratings_csv, review_json, writers
-from reviewlens.sources.tables import read_table
+from reviewlens.sources.tables import read_table, spread
 from reviewlens.storage import job_folder
 
 
 def _load_review_lines(spark: SparkSession, data_dir: str) -> str:
     folder = job_folder(spark, "review_lines")
-    parsed = review_json.parse_review_lines(read_table(spark, data_dir, "review_json_lines"))
+    parsed = review_json.parse_review_lines(spread(read_table(spark, data_dir, "review_json_lines")))
     review_json.write_parsed(parsed, folder)
     return folder
 
@@ -35,7 +35,7 @@ def quarantine_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_rating_lines(spark: SparkSession, data_dir: str) -> str:
     folder = job_folder(spark, "rating_lines")
-    parsed = ratings_csv.parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    parsed = ratings_csv.parse_rating_lines(spread(read_table(spark, data_dir, "rating_lines")))
     ratings_csv.write_parsed(parsed, folder)
     return folder
 

@@ -100,9 +100,18 @@ def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_current_index(
     spark: SparkSession, data_dir: str, keep_empty_tokens: bool = False
 ) -> tfidf.TfidfIndex:
+    """An index over the current reviews, defined lazily (nothing stored)."""
     return tfidf.fit_index(_current(spark, data_dir), keep_empty_tokens=keep_empty_tokens)
 
 
+def stored_current_index(
+    spark: SparkSession, data_dir: str, keep_empty_tokens: bool = False
+) -> tfidf.TfidfIndex:
+    """Build the index over the current reviews, store it in a job folder and load it."""
+    folder = job_folder(spark, "tfidf_index")
+    return tfidf.build_index(_current(spark, data_dir), folder, keep_empty_tokens=keep_empty_tokens)
+
+
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5,000 most frequent non-stop-word terms of current reviews."""
     return fit_current_index(spark, data_dir).vocabulary.select("term", "total_count", "rank")
@@ -120,9 +129,7 @@ def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_tfidf_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, store and return the postings of the TF-IDF index."""
-    folder = job_folder(spark, "tfidf_index")
-    tfidf.write_index(fit_current_index(spark, data_dir), folder)
-    return tfidf.read_index(spark, folder).postings.select(
+    return stored_current_index(spark, data_dir).postings.select(
         "reviewerID", "asin", "term", "count", "weight", "review_norm"
     )
 
@@ -137,14 +144,14 @@ def embed_question_tfidf(spark: SparkSession, data_dir: str, question: str = DEF
 
 def search_reviews_tfidf(spark: SparkSession, data_dir: str, question: str = DEFAULT_QUESTION) -> DataFrame:
     """Ten reviews most similar to a question by TF-IDF cosine, one per reviewer."""
-    return search.search_one(spark, fit_current_index(spark, data_dir), question)
+    return search.search_one(spark, stored_current_index(spark, data_dir), question)
 
 
 def search_reviews_tfidf_reference(
     spark: SparkSession, data_dir: str, question: str = DEFAULT_QUESTION
 ) -> DataFrame:
-    """The original scripts' TF-IDF ranking: rating first, then cosine distance."""
-    index = fit_current_index(spark, data_dir, keep_empty_tokens=True)
+    """The legacy TF-IDF ranking: rating first, then cosine distance descending."""
+    index = stored_current_index(spark, data_dir, keep_empty_tokens=True)
     return search.search_one(spark, index, question, ranking="reference")
 
 

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import current as cur
 from reviewlens.plans import recommend_jobs
-from reviewlens.plans.review_jobs import fit_current_index
+from reviewlens.plans.review_jobs import stored_current_index
 from reviewlens.sources import ratings_csv
 from reviewlens.sources.tables import PRODUCT_REVIEWS, read_table_stream
 from reviewlens.storage import job_folder
 from reviewlens.streaming import pipelines
 from reviewlens.streaming.sinks import EpochTable, VersionedTable
-from reviewlens.operators import tfidf
 
 
 def _run(query) -> None:
@@ -72,8 +71,7 @@ def stream_tfidf_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_search_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits of streamed questions against a stored index of all current reviews."""
     folder = job_folder(spark, "stream_questions")
-    tfidf.write_index(fit_current_index(spark, data_dir), f"{folder}/index")
-    index = tfidf.read_index(spark, f"{folder}/index")
+    index = stored_current_index(spark, data_dir)
     stream = read_table_stream(spark, data_dir, "search_questions")
     _run(pipelines.answer_questions(spark, stream, index, folder, f"{folder}/_checkpoint"))
     out = EpochTable(f"{folder}/hits").read(spark)

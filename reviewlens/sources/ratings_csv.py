@@ -66,8 +66,12 @@ def quarantined_ratings(parsed: DataFrame) -> DataFrame:
 
 def write_parsed(parsed: DataFrame, folder: str) -> None:
     """Write kept ratings and quarantined lines side by side under ``folder``."""
-    valid_ratings(parsed).write.mode("errorifexists").parquet(f"{folder}/ratings")
-    quarantined_ratings(parsed).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    parsed = parsed.persist()
+    try:
+        valid_ratings(parsed).write.mode("errorifexists").parquet(f"{folder}/ratings")
+        quarantined_ratings(parsed).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    finally:
+        parsed.unpersist()
 
 
 # Reference SQL over a view named rating_lines.

@@ -178,8 +178,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_parsed(parsed: DataFrame, folder: str) -> None:
     """Write good rows and quarantined lines side by side under ``folder``."""
-    good_review_rows(parsed).write.mode("errorifexists").parquet(f"{folder}/reviews")
-    quarantined_lines(parsed).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    parsed = parsed.persist()
+    try:
+        good_review_rows(parsed).write.mode("errorifexists").parquet(f"{folder}/reviews")
+        quarantined_lines(parsed).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    finally:
+        parsed.unpersist()
 
 
 # Reference SQL over a view named review_json_lines.

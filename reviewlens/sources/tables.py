@@ -91,6 +91,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when it arrives in fewer partitions than
+    there are task slots (a few large files or row groups); otherwise leave it.
+
+    Row-wise text work (JSON parsing, validation) then runs on every core
+    instead of one task per file.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def read_table_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -154,8 +154,7 @@ def refresh_tfidf_index(
         folder = index_version_path(out_root, batch_id)
         if path_exists(spark, f"{folder}/meta/_SUCCESS"):
             return
-        index = tfidf.fit_index(current_table.read_version(spark, batch_id), vocabulary_size)
-        tfidf.write_index(index, folder, mode="overwrite")
+        tfidf.build_index(current_table.read_version(spark, batch_id), folder, vocabulary_size, mode="overwrite")
 
     return _start(reviews, refresh, checkpoint, available_now, "refresh_tfidf_index")
 

@@ -50,7 +50,7 @@ def test_relevance_ranking(spark, six_reviews):
 def test_reference_ranking_prefers_rating_then_distance(spark, six_reviews):
     index = tfidf.fit_index(six_reviews, keep_empty_tokens=True)
     hits = search.search_one(spark, index, "guitar solo", ranking="reference").collect()
-    # U1's best match is lost: the reference keeps each reviewer's lowest-rated review.
+    # U1's best match is lost: the legacy ranking keeps each reviewer's lowest-rated review.
     assert [(h.reviewerID, h.asin) for h in hits] == [("U2", "P1"), ("U3", "P3"), ("U5", "P3"), ("U1", "P2")]
     assert hits[0].cosine_distance == 1.0
 

@@ -121,6 +121,23 @@ def als_estimator(
     return als
 
 
+# Ratings per ALS block below which more blocks only add scheduling overhead.
+RATINGS_PER_BLOCK = 500_000
+MAX_BLOCKS = 10
+
+
+def default_blocks(ids: DataFrame) -> int:
+    """ALS user/item block count for the number of ratings behind ``ids``.
+
+    One block per RATINGS_PER_BLOCK ratings, between 1 and the cluster's task
+    slots (at least MLlib's usual 10 once the data is large enough).
+    """
+    spark = ids.sparkSession
+    n = ids.where(F.col("kind") == "user").agg(F.sum("n")).first()[0] or 0
+    slots = max(MAX_BLOCKS, spark.sparkContext.defaultParallelism)
+    return int(min(slots, max(1, -(-n // RATINGS_PER_BLOCK))))
+
+
 def fit(
     ratings: DataFrame,
     ids: DataFrame | None = None,
@@ -133,11 +150,50 @@ def fit(
     """Fit ALS on ``ratings`` (item, user, rating); index ids first if not given."""
     if ids is None:
         ids = index_ids(ratings)
+    if blocks is None:
+        blocks = default_blocks(ids)
     encoded = encode(ratings, ids).select("user_idx", "item_idx", "rating")
     model = als_estimator(max_iter, rank, reg, seed, blocks).fit(encoded)
     return Recommender(model, ids)
 
 
+def sweep_iterations(
+    train: DataFrame,
+    test: DataFrame,
+    ids: DataFrame,
+    iterations,
+    rank: int = DEFAULT_RANK,
+    reg: float = DEFAULT_REG,
+    seed: int = DEFAULT_SEED,
+    parallelism: int = 4,
+) -> list[tuple[int, float | None, int]]:
+    """(max_iter, rmse, n_scored) for one ALS fit per iteration count.
+
+    Both sides are encoded once and persisted; the fits are independent Spark
+    jobs submitted from a few driver threads at once (as MLlib's tuning
+    estimators do), so small fits share the cluster instead of queueing.
+    Only one (rmse, count) pair per fit comes back to the driver.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    blocks = default_blocks(ids)
+    train_enc = encode(train, ids).select("user_idx", "item_idx", "rating").persist()
+    test_enc = encode(test, ids).select("user_idx", "item_idx", "rating").persist()
+
+    def one(n: int) -> tuple[int, float | None, int]:
+        model = als_estimator(n, rank, reg, seed, blocks).fit(train_enc)
+        scored = model.transform(test_enc).withColumn("prediction", F.col("prediction").cast("float"))
+        r = rmse(scored).first()
+        return n, r["rmse"], r["n_scored"]
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return list(pool.map(one, iterations))
+    finally:
+        train_enc.unpersist()
+        test_enc.unpersist()
+
+
 def predict(rec: Recommender, ratings: DataFrame) -> DataFrame:
     """user, item, rating, prediction for rows whose user and item the model knows."""
     encoded = encode(ratings, rec.ids)

@@ -94,18 +94,9 @@ def sweep(spark: SparkSession, ids: DataFrame, train: DataFrame, test: DataFrame
           iterations=SWEEP_ITERATIONS) -> DataFrame:
     """max_iter, rmse, n_scored, chosen: one fit per iteration count on one split.
 
-    Each fit is a distributed ALS job; only one (rmse, count) pair per fit comes
-    back to the driver. The lowest rmse is chosen, fewer iterations on ties.
+    The lowest rmse is chosen, fewer iterations on ties.
     """
-    train = train.persist()
-    test = test.persist()
-    rows = []
-    for n in iterations:
-        rec = rc.fit(train, ids, max_iter=n)
-        r = rc.rmse(rc.predict(rec, test)).first()
-        rows.append((n, r["rmse"], r["n_scored"]))
-    train.unpersist()
-    test.unpersist()
+    rows = rc.sweep_iterations(train, test, ids, iterations)
     best = min(
         (r for r in rows if r[1] is not None), key=lambda r: (r[1], r[0]), default=None
     )

@@ -20,7 +20,6 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.operators.sizing import bounded_broadcast
 
 DEFAULT_RANK = 10
 DEFAULT_REG = 0.005
@@ -69,31 +68,43 @@ def index_ids(
     )
 
 
+def id_tables(ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(users: user, user_idx) and (items: item, item_idx), each marked for
+    broadcast when its row count, checked once, is at most MAX_BROADCAST_IDS."""
+    counts = {r["kind"]: r["c"] for r in ids.groupBy("kind").agg(F.count(F.lit(1)).alias("c")).collect()}
+    users = ids.where(F.col("kind") == "user").select(F.col("id").alias("user"), F.col("idx").alias("user_idx"))
+    items = ids.where(F.col("kind") == "item").select(F.col("id").alias("item"), F.col("idx").alias("item_idx"))
+    if counts.get("user", 0) <= MAX_BROADCAST_IDS:
+        users = F.broadcast(users)
+    if counts.get("item", 0) <= MAX_BROADCAST_IDS:
+        items = F.broadcast(items)
+    return users, items
+
+
 @dataclass
 class Recommender:
     """A fitted ALS model with the id tables that map its indices to ids."""
 
     model: ALSModel
     ids: DataFrame  # kind, id, idx, n
+    _tables: tuple[DataFrame, DataFrame] | None = None
+
+    def tables(self) -> tuple[DataFrame, DataFrame]:
+        if self._tables is None:
+            self._tables = id_tables(self.ids)
+        return self._tables
 
     def users(self) -> DataFrame:
-        return self.ids.where(F.col("kind") == "user").select(
-            F.col("id").alias("user"), F.col("idx").alias("user_idx")
-        )
+        return self.tables()[0]
 
     def items(self) -> DataFrame:
-        return self.ids.where(F.col("kind") == "item").select(
-            F.col("id").alias("item"), F.col("idx").alias("item_idx")
-        )
+        return self.tables()[1]
 
 
-def encode(ratings: DataFrame, ids: DataFrame) -> DataFrame:
+def encode(ratings: DataFrame, ids: DataFrame, tables: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Add user_idx and item_idx to ratings (rows with an unknown id drop)."""
-    users = ids.where(F.col("kind") == "user").select(F.col("id").alias("user"), F.col("idx").alias("user_idx"))
-    items = ids.where(F.col("kind") == "item").select(F.col("id").alias("item"), F.col("idx").alias("item_idx"))
-    return ratings.join(bounded_broadcast(users, MAX_BROADCAST_IDS), "user").join(
-        bounded_broadcast(items, MAX_BROADCAST_IDS), "item"
-    )
+    users, items = tables or id_tables(ids)
+    return ratings.join(users, "user").join(items, "item")
 
 
 def als_estimator(
@@ -177,8 +188,9 @@ def sweep_iterations(
     from concurrent.futures import ThreadPoolExecutor
 
     blocks = default_blocks(ids)
-    train_enc = encode(train, ids).select("user_idx", "item_idx", "rating").persist()
-    test_enc = encode(test, ids).select("user_idx", "item_idx", "rating").persist()
+    tables = id_tables(ids)
+    train_enc = encode(train, ids, tables).select("user_idx", "item_idx", "rating").persist()
+    test_enc = encode(test, ids, tables).select("user_idx", "item_idx", "rating").persist()
 
     def one(n: int) -> tuple[int, float | None, int]:
         model = als_estimator(n, rank, reg, seed, blocks).fit(train_enc)
@@ -196,7 +208,7 @@ def sweep_iterations(
 
 def predict(rec: Recommender, ratings: DataFrame) -> DataFrame:
     """user, item, rating, prediction for rows whose user and item the model knows."""
-    encoded = encode(ratings, rec.ids)
+    encoded = encode(ratings, rec.ids, rec.tables())
     scored = rec.model.transform(encoded)
     return scored.select("user", "item", "rating", F.col("prediction").cast("float").alias("prediction"))
 
@@ -229,10 +241,8 @@ def _decode(rec: Recommender, nested: DataFrame) -> DataFrame:
         F.col("r.item_idx").alias("item_idx"),
         F.col("r.rating").alias("rating"),
     )
-    return (
-        flat.join(bounded_broadcast(rec.users(), MAX_BROADCAST_IDS), "user_idx")
-        .join(bounded_broadcast(rec.items(), MAX_BROADCAST_IDS), "item_idx")
-        .select("user", "rank", "item", "rating")
+    return flat.join(rec.users(), "user_idx").join(rec.items(), "item_idx").select(
+        "user", "rank", "item", "rating"
     )
 
 
@@ -270,7 +280,7 @@ def serve_requests(rec: Recommender, requests: DataFrame, k: int = 10) -> DataFr
     """
     ws = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z"
     asked = requests.select("request_id", F.regexp_replace("reviewerID", ws, "").alias("user"))
-    known = bounded_broadcast(rec.users().select("user").withColumn("known", F.lit(True)), MAX_BROADCAST_IDS)
+    known = rec.users().select("user").withColumn("known", F.lit(True))
     flagged = asked.join(known, "user", "left").withColumn(
         "status",
         F.when(F.col("user").isNull() | (F.col("user") == ""), "missing_user")

@@ -29,7 +29,7 @@ def stream_ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "stream_reviews")
     stream = read_table_stream(spark, data_dir, "product_reviews")
     _run(pipelines.ingest_reviews(spark, stream, f"{folder}/current", f"{folder}/_checkpoint"))
-    latest = VersionedTable(f"{folder}/current").read_latest(spark)
+    latest = pipelines.current_review_table(f"{folder}/current").read(spark, schema=PRODUCT_REVIEWS)
     return latest if latest is not None else spark.createDataFrame([], PRODUCT_REVIEWS)
 
 

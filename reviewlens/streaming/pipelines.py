@@ -20,7 +20,8 @@ from reviewlens.operators.questions import check_questions
 from reviewlens.plans.search_jobs import search_questions_tfidf
 from reviewlens.sources import ratings_csv
 from reviewlens.storage import path_exists
-from reviewlens.streaming.sinks import EpochTable, VersionedTable
+from reviewlens.sources.tables import PRODUCT_REVIEWS
+from reviewlens.streaming.sinks import EpochTable, MergeOnReadTable, VersionedTable
 
 LATE_AFTER_DAYS = 30
 
@@ -31,28 +32,24 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, nam
     return writer.start()
 
 
-def _merge_into(spark: SparkSession, table: VersionedTable, batch: DataFrame, batch_id: int) -> DataFrame | None:
-    """Upsert ``batch`` into the current-review table as version ``batch_id``.
-
-    Returns the previous version (None if there was none). A version that is
-    already complete is left as it is (the batch is a replay).
-    """
-    prev_v = table.latest_before(spark, batch_id)
-    prev = table.read_version(spark, prev_v) if prev_v is not None else None
-    if not table.is_complete(spark, batch_id):
-        base = prev if prev is not None else batch.select(cur.REVIEW_COLUMNS).limit(0)
-        table.write_version(cur.merge_latest(base, batch), batch_id)
-    return prev
+def current_review_table(root: str, compact_every: int = 8) -> MergeOnReadTable:
+    """The current-review table of a stream: latest version per (reviewerID, asin)."""
+    return MergeOnReadTable(root, cur.latest_reviews, compact_every)
 
 
 def ingest_reviews(
-    spark: SparkSession, reviews: DataFrame, table_root: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, reviews: DataFrame, table_root: str, checkpoint: str, available_now: bool = True,
+    compact_every: int = 8,
 ) -> StreamingQuery:
-    """Merge arriving review deliveries into the current-review table."""
-    table = VersionedTable(table_root)
+    """Upsert arriving review deliveries into the current-review table.
+
+    Each micro-batch records its own latest rows; the table is compacted every
+    ``compact_every`` batches, so a batch costs in proportion to its own size.
+    """
+    table = current_review_table(table_root, compact_every)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _merge_into(spark, table, batch, batch_id)
+        table.upsert(spark, batch.select(cur.REVIEW_COLUMNS), batch_id)
 
     return _start(reviews, upsert, checkpoint, available_now, "ingest_reviews")
 
@@ -101,19 +98,20 @@ def daily_review_counts(
 
     Each micro-batch upserts into the current-review table, then recounts only
     the days it touched: the days of its own rows and of the versions they
-    replace. Other days keep their rows from the previous counts version, so
-    the work per batch is bounded by the days the batch touches.
+    replace. Other days keep their rows from the previous counts version.
+    Late rows (received 30 days or more after their review day) are also
+    written to a side table of their own.
     """
-    current_table = VersionedTable(f"{out_root}/current")
+    current_table = current_review_table(f"{out_root}/current")
     counts_table = VersionedTable(f"{out_root}/daily")
     late_rows = EpochTable(f"{out_root}/late")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.select(cur.REVIEW_COLUMNS).persist()
         late_rows.write(batch.where(is_late(F.col("unixReviewTime"), F.col("received_at"))), batch_id)
-        prev = _merge_into(spark, current_table, batch, batch_id)
+        prev = current_table.read(spark, as_of=batch_id - 1, schema=PRODUCT_REVIEWS)
+        current_table.upsert(spark, batch, batch_id)
         if not counts_table.is_complete(spark, batch_id):
-            now = current_table.read_version(spark, batch_id)
             keys = batch.select("reviewerID", "asin").distinct()
             touched = batch.select(review_day(F.col("unixReviewTime")).alias("review_day"))
             if prev is not None:
@@ -123,6 +121,7 @@ def daily_review_counts(
                     )
                 )
             touched = touched.distinct()
+            now = current_table.read(spark, as_of=batch_id, schema=PRODUCT_REVIEWS)
             fresh = daily_counts(
                 now.join(F.broadcast(touched), review_day(F.col("unixReviewTime")) == touched["review_day"], "left_semi")
             )
@@ -147,14 +146,15 @@ def refresh_tfidf_index(
     version folder; the version is complete once its ``meta`` table exists,
     which is written last.
     """
-    current_table = VersionedTable(f"{out_root}/current")
+    current_table = current_review_table(f"{out_root}/current")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        _merge_into(spark, current_table, batch, batch_id)
+        current_table.upsert(spark, batch.select(cur.REVIEW_COLUMNS), batch_id)
         folder = index_version_path(out_root, batch_id)
         if path_exists(spark, f"{folder}/meta/_SUCCESS"):
             return
-        tfidf.build_index(current_table.read_version(spark, batch_id), folder, vocabulary_size, mode="overwrite")
+        now = current_table.read(spark, as_of=batch_id, schema=PRODUCT_REVIEWS)
+        tfidf.build_index(now, folder, vocabulary_size, mode="overwrite")
 
     return _start(reviews, refresh, checkpoint, available_now, "refresh_tfidf_index")
 

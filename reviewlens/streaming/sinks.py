@@ -9,6 +9,8 @@ id, so a replay overwrites its own output instead of adding to it:
 - ``VersionedTable``: a table rewritten per batch; version ``batch_id`` is
   built from the newest complete version before it. A complete version is
   never rewritten, and readers always see one complete version.
+- ``MergeOnReadTable``: a keyed upsert table whose batches write only their
+  own rows (deltas), compacted into a new base every few batches.
 """
 
 from __future__ import annotations
@@ -80,3 +82,64 @@ class VersionedTable:
 
     def write_version(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self._path(version))
+
+
+class MergeOnReadTable:
+    """A keyed table upserted per micro-batch: a compacted base plus deltas.
+
+    Each micro-batch writes only its own rows, reduced to one per key, as the
+    delta folder of its batch id, so the cost of an upsert grows with the batch
+    and not with the table. Every ``compact_every`` batches the base is
+    rewritten as the reduction of the previous base and the deltas since it;
+    a base version covers every delta up to its own batch id. Reading applies
+    ``reduce`` to the newest base and the later deltas.
+
+    ``reduce`` must pick one row per key so that applying it again, to any
+    union or split of its input, gives the same rows (for example "latest
+    version wins"); then replays and compaction order cannot change a read.
+    """
+
+    def __init__(self, root: str, reduce, compact_every: int = 8):
+        self.root = root.rstrip("/")
+        self.reduce = reduce
+        self.compact_every = compact_every
+        self.base = VersionedTable(f"{self.root}/base")
+        self.delta_root = f"{self.root}/delta"
+
+    def _delta_path(self, batch_id: int) -> str:
+        return f"{self.delta_root}/epoch={batch_id:012d}"
+
+    def complete_deltas(self, spark: SparkSession) -> list[int]:
+        found = []
+        for name in _folders(spark, self.delta_root):
+            if name.startswith("epoch="):
+                e = int(name[len("epoch="):])
+                if "_SUCCESS" in list_files(spark, self._delta_path(e)):
+                    found.append(e)
+        return sorted(found)
+
+    def upsert(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        """Record micro-batch ``batch_id``; compact when enough deltas have gathered."""
+        self.reduce(batch).write.mode("overwrite").parquet(self._delta_path(batch_id))
+        base_v = self.base.latest_before(spark, batch_id + 1)
+        pending = [e for e in self.complete_deltas(spark) if (base_v is None or e > base_v) and e <= batch_id]
+        if len(pending) >= self.compact_every and not self.base.is_complete(spark, batch_id):
+            self.base.write_version(self.read(spark, as_of=batch_id), batch_id)
+
+    def read(self, spark: SparkSession, as_of: int | None = None, schema=None) -> DataFrame | None:
+        """The table as of batch ``as_of`` (default: everything recorded so far)."""
+        limit = as_of if as_of is not None else 1 << 62
+        base_v = self.base.latest_before(spark, limit + 1)
+        parts = []
+        if base_v is not None:
+            parts.append(self.base.read_version(spark, base_v))
+        deltas = [e for e in self.complete_deltas(spark) if (base_v is None or e > base_v) and e <= limit]
+        if deltas:
+            reader = spark.read if schema is None else spark.read.schema(schema)
+            parts.append(reader.parquet(*[self._delta_path(e) for e in deltas]))
+        if not parts:
+            return None
+        combined = parts[0]
+        for p in parts[1:]:
+            combined = combined.unionByName(p)
+        return self.reduce(combined)

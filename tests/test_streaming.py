@@ -49,7 +49,7 @@ def test_review_stream_survives_a_stop_and_a_replayed_batch(spark, sf_small, scr
 
     def start():
         stream = spark.readStream.schema(PRODUCT_REVIEWS).option("maxFilesPerTrigger", 1).parquet(src)
-        return pipelines.ingest_reviews(spark, stream, table_root, ckpt)
+        return pipelines.ingest_reviews(spark, stream, table_root, ckpt, compact_every=3)
 
     for f in files[:2]:
         shutil.copy(f, src)
@@ -58,14 +58,19 @@ def test_review_stream_survives_a_stop_and_a_replayed_batch(spark, sf_small, scr
         shutil.copy(f, src)
     run(start())
     want = rows(cur.latest_reviews(reviews))
-    table = VersionedTable(table_root)
-    assert len(table.complete_versions(spark)) == 4
-    assert rows(table.read_latest(spark)) == want
+    table = pipelines.current_review_table(table_root)
+    assert table.complete_deltas(spark) == [0, 1, 2, 3]
+    assert table.base.complete_versions(spark) == [2]  # compacted after three batches
+    assert rows(table.read(spark)) == want
+    # Any earlier state is the latest version among the files seen by then.
+    assert rows(table.read(spark, as_of=1)) == rows(
+        cur.latest_reviews(spark.read.schema(PRODUCT_REVIEWS).parquet(*files[:2]))
+    )
 
     # Forget that the last batch was committed: the restart replays it.
     forget_last_commit(ckpt)
     run(start())
-    assert rows(table.read_latest(spark)) == want
+    assert rows(table.read(spark)) == want
 
 
 def test_rating_stream_has_each_line_once_after_replay(spark, sf_small, scratch):

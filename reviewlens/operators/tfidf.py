@@ -119,21 +119,6 @@ def fit_index(
     return TfidfIndex(postings, documents, vocabulary, num_docs, vocabulary_size, keep_empty_tokens)
 
 
-def write_index(index: TfidfIndex, folder: str, mode: str = "errorifexists") -> None:
-    """Store postings, documents, vocabulary (with idf) and m, N beside each other.
-
-    ``meta`` is written last, so its presence marks a complete index.
-    """
-    index.postings.write.mode(mode).parquet(f"{folder}/postings")
-    index.vocabulary.write.mode(mode).parquet(f"{folder}/vocabulary")
-    index.documents.write.mode(mode).parquet(f"{folder}/documents")
-    index.num_docs.select(
-        "m",
-        F.lit(index.vocabulary_size).alias("vocabulary_size"),
-        F.lit(index.keep_empty_tokens).alias("keep_empty_tokens"),
-    ).write.mode(mode).parquet(f"{folder}/meta")
-
-
 def build_index(
     current: DataFrame,
     folder: str,
@@ -202,7 +187,7 @@ def build_index(
 
 
 def read_index(spark: SparkSession, folder: str) -> TfidfIndex:
-    """Load an index stored by ``write_index``."""
+    """Load an index stored by ``build_index``."""
     meta_df = spark.read.parquet(f"{folder}/meta")
     meta = meta_df.first()
     return TfidfIndex(

@@ -29,18 +29,40 @@ def md5_uniform(seed: int, *cols: Column | str) -> Column:
     return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
 
 
+# Copies of one distinct row handled by one generated row; a heavily repeated
+# row is cut into chunks of this many copies that are spread over the cluster.
+COPIES_PER_CHUNK = 100_000
+
+
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
     Identical rows are told apart by a copy number, so each copy is drawn on
     its own: the rows are grouped by their full content (partially aggregated
-    before the shuffle, so heavy repeats collapse early), each group expands
-    back to its copies, and each copy is kept when the hash of (seed, row,
-    copy number) falls below ``fraction``.
+    before the shuffle, so heavy repeats collapse early), and each copy is kept
+    when the hash of (seed, row, copy number) falls below ``fraction``. A row
+    repeated very many times is expanded chunk by chunk on many tasks, never
+    in one.
     """
     cols = df.columns
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    copies = grouped.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    chunk = F.lit(COPIES_PER_CHUNK).cast("long")
+    light = grouped.where(F.col("_copies") <= chunk).select(
+        *cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy")
+    )
+    n_chunks = F.floor((F.col("_copies") - 1) / chunk).cast("long")
+    chunks = grouped.where(F.col("_copies") > chunk).select(
+        *cols, "_copies", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks)).alias("_chunk")
+    )
+    # Only the chunks of heavily repeated rows move, each to its own task.
+    spread = chunks.repartition("_chunk", F.xxhash64(*cols))
+    heavy = spread.select(
+        *cols,
+        F.explode(
+            F.sequence(F.col("_chunk") * chunk + 1, F.least(F.col("_copies"), (F.col("_chunk") + 1) * chunk))
+        ).alias("_copy"),
+    )
+    copies = light.unionByName(heavy)
     draw = _uniform(F.lit(seed), *[F.col(c) for c in cols], F.col("_copy"))
     return copies.where(draw < F.lit(fraction)).select(*cols)
 

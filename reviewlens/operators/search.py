@@ -108,10 +108,15 @@ def search_relevance(
     )
 
 
+# Largest hit table (k rows per question) broadcast to the text lookup.
+MAX_BROADCAST_HITS = 1_000_000
+
+
 def _with_text(index: TfidfIndex, top: DataFrame, prefix: str) -> DataFrame:
-    """Join the hits (at most k per question, so broadcast) to their review text."""
+    """Join the hits (k per question) to their review text; broadcast when the
+    hit table is within MAX_BROADCAST_HITS rows."""
     docs = index.documents.select("reviewerID", "asin", F.col("text").alias("reviewText"))
-    return docs.join(F.broadcast(top), ["reviewerID", "asin"]).withColumn(
+    return docs.join(bounded_broadcast(top, MAX_BROADCAST_HITS), ["reviewerID", "asin"]).withColumn(
         "productURL", tx.product_url("asin", prefix)
     )
 

@@ -183,3 +183,17 @@ def test_sentence_search_self_match_scores_one(spark, sf_tiny):
     scores = first_sentence_scores(spark, current, first.sentence)
     me = scores.where((F.col("reviewerID") == first.reviewerID) & (F.col("asin") == first.asin)).first()
     assert me.cosine_similarity == pytest.approx(1.0, abs=1e-6)
+
+
+def test_heavily_repeated_rows_are_sampled_chunk_by_chunk(spark, monkeypatch):
+    from reviewlens.operators import sampling
+
+    monkeypatch.setattr(sampling, "COPIES_PER_CHUNK", 100)
+    rows = spark.createDataFrame([("same",)] * 2000 + [("other",)] * 30, "v string")
+    a = sampling.bernoulli_sample(rows, 0.5, 1)
+    counts = {r.v: r["count"] for r in a.groupBy("v").count().collect()}
+    assert 800 < counts["same"] < 1200
+    monkeypatch.setattr(sampling, "COPIES_PER_CHUNK", 100_000)
+    b = sampling.bernoulli_sample(rows, 0.5, 1)
+    # The chunking changes where copies are drawn, never which copies are kept.
+    assert sorted(a.collect()) == sorted(b.collect())

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
-from reviewlens.operators.sizing import bounded_broadcast
+from reviewlens.operators.sizing import at_most_rows, bounded_broadcast
 from reviewlens.operators.tfidf import (
     FILTERED_TOKENS_KEEP_EMPTY_SQL,
     FILTERED_TOKENS_SQL,
@@ -101,7 +101,10 @@ def search_relevance(
         best, key,
         [F.desc("cosine_similarity"), F.desc("overall"), F.asc("reviewerID")], k,
     )
-    hits = _with_text(index, top, prefix)
+    # At most k hits per question: the bound comes from the (small) question
+    # table, so the hits are not computed twice to size them.
+    few = at_most_rows(questions.select(key).distinct(), MAX_BROADCAST_HITS // max(k, 1))
+    hits = _with_text(index, F.broadcast(top) if few else top, prefix)
     return hits.select(
         key, "rank", "asin", "productURL", "overall", "reviewerID", "reviewText",
         "cosine_similarity", (F.lit(1.0) - F.col("cosine_similarity")).alias("cosine_distance"),
@@ -113,10 +116,9 @@ MAX_BROADCAST_HITS = 1_000_000
 
 
 def _with_text(index: TfidfIndex, top: DataFrame, prefix: str) -> DataFrame:
-    """Join the hits (k per question) to their review text; broadcast when the
-    hit table is within MAX_BROADCAST_HITS rows."""
+    """Join the hits to their review text."""
     docs = index.documents.select("reviewerID", "asin", F.col("text").alias("reviewText"))
-    return docs.join(bounded_broadcast(top, MAX_BROADCAST_HITS), ["reviewerID", "asin"]).withColumn(
+    return docs.join(top, ["reviewerID", "asin"]).withColumn(
         "productURL", tx.product_url("asin", prefix)
     )
 

@@ -13,9 +13,11 @@ one narrow stage with no shuffle and never fails on a bad line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.sources.review_json import read_text_lines
+
 RATING_COLUMNS = ["file_name", "line_no", "item", "user", "rating", "timestamp"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "value", "reason"]
 
@@ -56,6 +58,15 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_rating_files(spark: SparkSession, path: str) -> DataFrame:
+    """Parse headerless rating CSV files at ``path`` line by line (see module doc).
+
+    Lines are read as text, not with the CSV reader, so quoting, header
+    detection and trimming never apply.
+    """
+    return parse_rating_lines(read_text_lines(spark, path))
+
+
 def valid_ratings(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*RATING_COLUMNS)
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.sources.tables import RAW_LINES
 
@@ -28,6 +29,33 @@ REVIEW_ROW_COLUMNS = [
 
 QUARANTINE_COLUMNS = ["file_name", "line_no", "value", "reason"]
 
+# Fields of a review record as stored in converted JSON array files.
+ARRAY_RECORD_SCHEMA = T.StructType(
+    [
+        T.StructField("reviewerID", T.StringType()),
+        T.StructField("asin", T.StringType()),
+        T.StructField("overall", T.DoubleType()),
+        T.StructField("verified", T.BooleanType()),
+        T.StructField("reviewTime", T.StringType()),
+        T.StructField("unixReviewTime", T.LongType()),
+        T.StructField("reviewerName", T.StringType()),
+        T.StructField("summary", T.StringType()),
+        T.StructField("reviewText", T.StringType()),
+        T.StructField("vote", T.StringType()),
+        T.StructField(
+            "style",
+            T.StructType(
+                [
+                    T.StructField("Format:", T.StringType()),
+                    T.StructField("Size:", T.StringType()),
+                    T.StructField("Color:", T.StringType()),
+                ]
+            ),
+        ),
+        T.StructField("image", T.ArrayType(T.StringType())),
+    ]
+)
+
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -244,3 +272,22 @@ FROM c WHERE NOT blank AND reason IS NULL
 QUARANTINE_REVIEW_LINES_SQL = _PARSED_REVIEW_LINES_SQL + r"""
 SELECT file_name, line_no, raw AS value, reason FROM c WHERE reason IS NOT NULL
 """
+
+
+def read_review_files(spark: SparkSession, path: str) -> DataFrame:
+    """Parse review JSON Lines files (gzip or plain) at ``path``.
+
+    Returns every line classified as by ``parse_review_lines``; use
+    ``good_review_rows`` and ``quarantined_lines`` to split it.
+    """
+    return parse_review_lines(read_text_lines(spark, path))
+
+
+def read_review_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """Read review files written as JSON arrays (one array per file).
+
+    Multi-line JSON files cannot be split, so each file is read by one task;
+    files are kept to a bounded size by writing one array per source file.
+    The declared schema skips inference; unknown fields are ignored.
+    """
+    return spark.read.schema(ARRAY_RECORD_SCHEMA).option("multiLine", True).option("mode", "PERMISSIVE").json(path)

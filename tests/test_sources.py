@@ -152,3 +152,32 @@ def test_recommendations_csv_round_trip(spark, scratch):
     assert sorted(writers.read_recommendations_csv(spark, path).collect()) == sorted(recs.collect())
     lines = spark.read.text(path).where(F.col("value") != "").count()
     assert lines == 2
+
+
+def test_converted_arrays_read_back_as_review_records(spark, scratch):
+    from reviewlens.sources.review_json import read_review_arrays
+
+    df = lines_df(spark, [CASES[0][0], CASES[14][0], CASES[4][0]], "raw/a.jsonl.gz")
+    out = os.path.join(scratch, "out")
+    writers.convert_review_files(spark, df, out)
+    back = read_review_arrays(spark, os.path.join(out, "raw")).orderBy("reviewerID").collect()
+    assert [(r.reviewerID, r.asin, r.overall) for r in back] == [("R1", "P1", 5.0), ("R2", "P2", 4.0)]
+    assert back[0].style["Format:"] == " Vinyl" and back[0].image == ["u1", "u2"]
+
+
+def test_review_and_rating_files_parse_from_gzip(spark, scratch):
+    from reviewlens.sources.ratings_csv import read_rating_files
+    from reviewlens.sources.review_json import good_review_rows, read_review_files
+
+    with gzip.open(os.path.join(scratch, "r.jsonl.gz"), "wt") as f:
+        f.write(CASES[0][0] + "\n\n" + CASES[5][0] + "\n")
+    parsed = read_review_files(spark, os.path.join(scratch, "r.jsonl.gz"))
+    assert [r.line_no for r in good_review_rows(parsed).collect()] == [1]
+    assert parsed.where("reason = 'not_json'").count() == 1
+    csv_dir = os.path.join(scratch, "ratings")
+    os.makedirs(csv_dir)
+    with open(os.path.join(csv_dir, "part.csv"), "w") as f:
+        f.write("item,user,rating,timestamp\nP1,U1,4.0,1400000000\nP2,U2,five,1\n")
+    got = read_rating_files(spark, csv_dir).orderBy("line_no").collect()
+    assert [r.reason for r in got] == ["bad_rating", None, "bad_rating"]
+    assert got[1].rating == 4.0 and got[1].line_no == 2

@@ -263,7 +263,7 @@ best AS (SELECT * FROM (
            SELECT *, row_number() OVER (PARTITION BY reviewerID ORDER BY sim DESC, overall DESC, asin) AS rn
            FROM scored WHERE sim > 0) WHERE rn = 1),
 top AS (SELECT *, row_number() OVER (ORDER BY sim DESC, overall DESC, reviewerID) AS rank FROM best)
-SELECT rank, t.asin, '{tx.PRODUCT_URL_PREFIX}' || t.asin AS productURL, t.overall, t.reviewerID,
+SELECT CAST(rank AS INTEGER) AS rank, t.asin, '{tx.PRODUCT_URL_PREFIX}' || t.asin AS productURL, t.overall, t.reviewerID,
        d.text AS reviewText, sim AS cosine_similarity, 1 - sim AS cosine_distance
 FROM top t JOIN docs d USING (reviewerID, asin)
 WHERE rank <= 10
@@ -284,7 +284,7 @@ scored AS (SELECT k.*, round(1 - CASE WHEN k.review_norm * (SELECT q_norm FROM q
            FROM kept k LEFT JOIN dots d USING (reviewerID, asin)),
 top AS (SELECT *, row_number() OVER (ORDER BY overall DESC, dist DESC NULLS LAST, reviewerID) AS rank
         FROM scored)
-SELECT rank, asin, '{tx.PRODUCT_URL_PREFIX}' || asin AS productURL, overall, reviewerID,
+SELECT CAST(rank AS INTEGER) AS rank, asin, '{tx.PRODUCT_URL_PREFIX}' || asin AS productURL, overall, reviewerID,
        text AS reviewText, 1 - dist AS cosine_similarity, dist AS cosine_distance
 FROM top WHERE rank <= 10
 """

@@ -263,7 +263,7 @@ VOCABULARY_SQL = f"""
 WITH toks AS (SELECT reviewerID, asin, unnest(filtered) AS term FROM ({FILTERED_TOKENS_SQL})),
 stats AS (SELECT term, count(*) AS total_count, count(DISTINCT (reviewerID, asin)) AS doc_freq
           FROM toks GROUP BY term)
-SELECT term, total_count, rank FROM (
+SELECT term, total_count, CAST(rank AS INTEGER) AS rank FROM (
   SELECT term, total_count, row_number() OVER (ORDER BY total_count DESC, term) AS rank FROM stats)
 WHERE rank <= 5000
 """

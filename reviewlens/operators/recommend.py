@@ -231,8 +231,12 @@ def factors(rec: Recommender) -> DataFrame:
     )
 
 
-def _decode(rec: Recommender, nested: DataFrame) -> DataFrame:
-    """Flatten (user_idx, recommendations) to user, rank, item, rating."""
+def flatten_recommendations(rec: Recommender, nested: DataFrame) -> DataFrame:
+    """Flatten (user_idx, recommendations) to user, rank, item, rating.
+
+    One row per recommended item, ``rank`` from its position in the list; the
+    indices are decoded back to id strings by joins with the id tables.
+    """
     flat = nested.select(
         "user_idx", F.posexplode("recommendations").alias("pos", "r")
     ).select(
@@ -252,13 +256,13 @@ def recommend_all(rec: Recommender, k: int = 10) -> DataFrame:
     MLlib scores users against items in blocks and keeps a bounded top-k per
     user, so no user's full item list is ever materialised.
     """
-    return _decode(rec, rec.model.recommendForAllUsers(k))
+    return flatten_recommendations(rec, rec.model.recommendForAllUsers(k))
 
 
 def recommend_users(rec: Recommender, users: DataFrame, k: int = 10) -> DataFrame:
     """Recommendations for the users listed in ``users`` (column ``user``) only."""
     wanted = users.select("user").distinct().join(rec.users(), "user").select("user_idx")
-    return _decode(rec, rec.model.recommendForUserSubset(wanted, k))
+    return flatten_recommendations(rec, rec.model.recommendForUserSubset(wanted, k))
 
 
 def save(rec: Recommender, path: str) -> None:

@@ -244,6 +244,20 @@ def search_one(
     return hits.select(*HIT_COLUMNS).orderBy("rank")
 
 
+def distinct_hits(hits: DataFrame) -> DataFrame:
+    """Hits with identical content (product, rating, author, text, score) kept once."""
+    return hits.dropDuplicates(["asin", "overall", "reviewerID", "reviewText", "cosine_similarity"])
+
+
+def seed_reviewer(hits: DataFrame) -> DataFrame:
+    """The author of the first hit, as a one-row DataFrame with column ``user``.
+
+    It stays a DataFrame so it can be joined to a recommender's users without
+    passing through the driver.
+    """
+    return hits.where(F.col("rank") == 1).select(F.col("reviewerID").alias("user"))
+
+
 # A question made of words that occur in the review corpus; the default of the
 # search jobs.
 DEFAULT_QUESTION = "gabairist trafohix vythajair skothaiji"

@@ -6,19 +6,21 @@ once) and keeps the top k with a bounded per-task top-k.
 
 Approximate search uses random-hyperplane LSH (SimHash): each vector gets one
 ``bits``-bit signature per table from the signs of its dot products with random
-hyperplanes. Candidates are the stored vectors that share a signature with the
-query in at least one table, found with an equi-join on (table, signature);
-only candidates are scored exactly. Signatures are computed in Arrow batches
-with NumPy, one matrix product per batch.
+hyperplanes. ``build_lsh_index`` computes the signatures once (in Arrow batches
+with NumPy, one matrix product per batch) and stores them sorted by table and
+signature. A query's candidates are the stored vectors that share a signature
+with it in at least one table, read through a pushed-down filter; only
+candidates are scored exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import vectors as vx
@@ -103,24 +105,71 @@ def signatures(
     )
 
 
+@dataclass(frozen=True)
+class LshIndex:
+    """Stored LSH signatures of a vector table (see ``build_lsh_index``)."""
+
+    folder: str
+    dim: int
+    tables: int
+    bits: int
+    seed: int
+
+    def signatures(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.folder}/signatures")
+
+
+def build_lsh_index(
+    vectors: DataFrame, folder: str, tables: int = LSH_TABLES, bits: int = LSH_BITS, seed: int = LSH_SEED,
+    id_col: str = "vec_id", col: str = "embedding", partitions: int | None = None,
+) -> LshIndex:
+    """Store (id, lsh_table, signature) for every usable vector, sorted by
+    (lsh_table, signature), so a query reads only the row groups of its own
+    buckets. Vectors are indexed at the table's most common dimension."""
+    spark = vectors.sparkSession
+    ok = vectors.where(vx.is_usable_vector(col))
+    top = ok.groupBy(F.size(col).alias("d")).count().orderBy(F.desc("count"), F.asc("d")).first()
+    dim = int(top["d"]) if top else 0
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if dim:
+        sigs = signatures(ok.where(F.size(col) == dim), dim, tables, bits, seed, id_col, col)
+    else:
+        sigs = spark.createDataFrame([], f"{id_col} long, lsh_table int, signature long")
+    sigs.repartitionByRange(parts, "lsh_table", "signature").sortWithinPartitions(
+        "lsh_table", "signature"
+    ).write.mode("errorifexists").parquet(f"{folder}/signatures")
+    return LshIndex(folder, dim, tables, bits, seed)
+
+
+def query_signatures(index: LshIndex, query: np.ndarray) -> list[tuple[int, int]]:
+    """(lsh_table, signature) of one query vector, with the index's hyperplanes."""
+    planes = hyperplanes(index.dim, index.tables, index.bits, index.seed)
+    weights = (1 << np.arange(index.bits - 1, -1, -1)).astype(np.int64)
+    on = (planes @ query.astype(np.float64) >= 0).reshape(index.tables, index.bits).astype(np.int64)
+    return [(t, int(v)) for t, v in enumerate(on @ weights)]
+
+
 def approx_top_k(
-    vectors: DataFrame, query_id: int | Column, k: int = 10, tables: int = LSH_TABLES, bits: int = LSH_BITS,
-    seed: int = LSH_SEED, id_col: str = "vec_id", col: str = "embedding",
+    vectors: DataFrame, query_id: int, index: LshIndex, k: int = 10,
+    id_col: str = "vec_id", col: str = "embedding",
 ) -> DataFrame:
-    """Like ``exact_top_k`` but scoring only LSH candidates of the query."""
-    qid = query_id if isinstance(query_id, Column) else F.lit(query_id)
-    query_row = vectors.where(F.col(id_col) == qid).where(vx.is_usable_vector(col))
-    q = query_row.select(col).scalar()
-    dim_row = query_row.select(F.size(col).alias("d")).first()
-    if dim_row is None:
+    """Like ``exact_top_k`` but scoring only the query's LSH candidates.
+
+    The query's buckets become a pushed-down filter on the stored signatures;
+    the candidates are then scored exactly.
+    """
+    spark = vectors.sparkSession
+    qrow = vectors.where((F.col(id_col) == query_id) & vx.is_usable_vector(col)).select(col).first()
+    if qrow is None or len(qrow[0]) != index.dim:
         return _ranked(vectors.select(id_col, F.lit(None).cast("double").alias("cosine_similarity")).limit(0), k, id_col)
-    dim = int(dim_row["d"])
-    stored = vectors.where((F.col(id_col) != qid) & vx.is_usable_vector(col) & (F.size(col) == dim))
-    query_sigs = signatures(query_row, dim, tables, bits, seed, id_col, col).select("lsh_table", "signature")
-    stored_sigs = signatures(stored, dim, tables, bits, seed, id_col, col)
-    candidates = stored_sigs.join(F.broadcast(query_sigs), ["lsh_table", "signature"]).select(id_col).distinct()
-    scored = _score(stored.join(candidates, id_col, "left_semi"), q, id_col, col)
-    return _ranked(scored, k, id_col)
+    pairs = query_signatures(index, np.array(qrow[0], dtype=np.float64))
+    in_bucket = F.lit(False)
+    for t, sig in pairs:
+        in_bucket = in_bucket | ((F.col("lsh_table") == t) & (F.col("signature") == sig))
+    candidates = index.signatures(spark).where(in_bucket).select(id_col).distinct()
+    stored = vectors.where(F.col(id_col) != query_id).join(candidates, id_col, "left_semi")
+    q = vectors.where(F.col(id_col) == query_id).select(col).scalar()
+    return _ranked(_score(stored, q, id_col, col), k, id_col)
 
 
 # Reference SQL over a view named embeddings: exact top 10 for the smallest vec_id.

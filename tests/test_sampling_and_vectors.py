@@ -108,15 +108,16 @@ def test_exact_dense_top_k_skips_unusable_vectors(spark):
     assert dense.exact_top_k(vecs, 99).count() == 0
 
 
-def test_lsh_top_k_recall_over_fifty_queries(spark, sf_small):
+def test_lsh_top_k_recall_over_fifty_queries(spark, sf_small, scratch):
     vecs = _vectors(spark, sf_small).persist()
+    index = dense.build_lsh_index(vecs, scratch + "/lsh")
     ids = sorted(r.vec_id for r in vecs.select("vec_id").collect())[:50]
     hits = 0
     total = 0
     for q in ids:
         exact = dense.exact_top_k(vecs, q).collect()
         cut = exact[-1].cosine_similarity
-        approx = dense.approx_top_k(vecs, q).collect()
+        approx = dense.approx_top_k(vecs, q, index).collect()
         exact_ids = {r.vec_id for r in exact}
         # Ids tied with the k-th exact similarity count as matches.
         hits += sum(1 for r in approx if r.vec_id in exact_ids or r.cosine_similarity >= cut)
@@ -127,6 +128,13 @@ def test_lsh_top_k_recall_over_fifty_queries(spark, sf_small):
                 assert r.cosine_similarity == pytest.approx(exact_sims[r.vec_id], rel=1e-6)
     vecs.unpersist()
     assert hits / total >= 0.9
+    # Fewer vectors than the whole table are scored for a query.
+    sigs = index.signatures(spark)
+    pairs = dense.query_signatures(index, np.array(vecs.where(F.col("vec_id") == ids[0]).first().embedding))
+    cond = F.lit(False)
+    for t, s in pairs:
+        cond = cond | ((F.col("lsh_table") == t) & (F.col("signature") == s))
+    assert sigs.where(cond).select("vec_id").distinct().count() < vecs.count()
 
 
 def test_review_vectors_are_means_of_word_vectors(spark):

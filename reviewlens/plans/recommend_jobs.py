@@ -7,6 +7,8 @@ stored table rather than recomputing the numbering.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from reviewlens.sources import writers
 from reviewlens.sources.tables import read_table
 from reviewlens.storage import job_folder
 
+log = logging.getLogger(__name__)
+
 SWEEP_ITERATIONS = tuple(range(10, 31))
 HOLDOUT_SEED = 1234
 HOLDOUT_SHARE = 0.2
@@ -54,10 +58,21 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def five_core_filter(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Ratings of the 5-core: users and items with at least five ratings among themselves."""
+    """Ratings of the 5-core: users and items with at least five ratings among themselves.
+
+    The core and a one-row report (k, rounds to the fixed point, rows kept)
+    are written side by side; the core is returned.
+    """
+    folder = job_folder(spark, "five_core")
     core, rounds = rc.five_core(current_ratings(spark, data_dir).select("user", "item", "rating"), k)
-    spark.sparkContext.setJobDescription(f"five-core fixed point after {rounds} rounds")
-    return core
+    core.write.parquet(f"{folder}/core")
+    stored = spark.read.parquet(f"{folder}/core")
+    kept = stored.count()
+    spark.createDataFrame([(k, rounds, kept)], "k int, rounds int, n_ratings bigint").write.parquet(
+        f"{folder}/report"
+    )
+    log.info("%d-core reached its fixed point after %d rounds with %d ratings", k, rounds, kept)
+    return stored
 
 
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:

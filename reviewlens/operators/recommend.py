@@ -133,7 +133,7 @@ def als_estimator(
 
 
 # Ratings per ALS block below which more blocks only add scheduling overhead.
-RATINGS_PER_BLOCK = 500_000
+RATINGS_PER_BLOCK = 20_000
 MAX_BLOCKS = 10
 
 

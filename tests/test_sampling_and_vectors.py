@@ -205,3 +205,19 @@ def test_heavily_repeated_rows_are_sampled_chunk_by_chunk(spark, monkeypatch):
     b = sampling.bernoulli_sample(rows, 0.5, 1)
     # The chunking changes where copies are drawn, never which copies are kept.
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_sample_by_file_position_is_partition_independent(spark, sf_small):
+    from reviewlens.operators.sampling import bernoulli_sample_by_key, file_row_key
+    from reviewlens.plans.vector_jobs import sample_reviews
+
+    reviews = read_table(spark, sf_small, "product_reviews")
+    keyed = reviews.select("*", *[k.alias(f"k{i}") for i, k in enumerate(file_row_key())])
+    a = bernoulli_sample_by_key(keyed, 0.02, 3, [F.col("k0"), F.col("k1")]).select("k1")
+    b = bernoulli_sample_by_key(keyed.repartition(9), 0.02, 3, [F.col("k0"), F.col("k1")]).select("k1")
+    assert sorted(a.collect()) == sorted(b.collect())
+    sample = sample_reviews(spark, sf_small)
+    n = prepare_reviews(reviews).count()
+    assert abs(sample.count() - n * 0.02) <= 4 * math.sqrt(n * 0.02 * 0.98)
+    # Repeated rows are drawn one by one: every sampled row is a prepared row.
+    assert sample.exceptAll(prepare_reviews(reviews)).count() == 0

@@ -8,13 +8,18 @@ any executor and can cut long lineages.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raise if the session names none."""
+    """The session's checkpoint folder.
+
+    A cluster session must name one (``spark.checkpoint.dir``) on storage all
+    executors share; a local session without one gets a folder of its own.
+    """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if not found:
@@ -22,6 +27,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if found:
             sc.setCheckpointDir(found)
             found = sc.getCheckpointDir()
+    if not found and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a folder of
+        # its own on this machine serves every task.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="reviewlens-"))
+        found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder on shared storage"

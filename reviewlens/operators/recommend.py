@@ -20,6 +20,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlens.storage import checkpoint_root
+
 
 DEFAULT_RANK = 10
 DEFAULT_REG = 0.005
@@ -35,6 +37,7 @@ def _dense_index(counts: DataFrame, id_col: str, partitions: int | None) -> Data
     """Number ``counts`` (id_col, n) from 0 by n desc, id asc: id_col, idx, n."""
     order = [F.desc("n"), F.asc(id_col)]
     spark = counts.sparkSession
+    checkpoint_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         counts.repartitionByRange(parts, *order)
@@ -313,6 +316,7 @@ def five_core(
     lineage stays short and a lost executor costs one round. Returns the
     result and the number of rounds that removed ratings before the fixed point.
     """
+    checkpoint_root(ratings.sparkSession)
     current = ratings.checkpoint(eager=True)
     size = current.count()
     rounds = 0

@@ -129,8 +129,8 @@ def build_index(
 ) -> TfidfIndex:
     """Fit an index over ``current`` reviews, store it under ``folder`` and load it.
 
-    The tokenised reviews are persisted while the index is written, so the
-    corpus is read and tokenised once. The stored layout serves lookups:
+    The tokenised reviews and their term counts are persisted while the index
+    is written, so the corpus is read, tokenised and counted once. The stored layout serves lookups:
 
     - postings are range-partitioned and sorted by (term, reviewerID), so a
       question's terms select a few row groups through Parquet statistics, and
@@ -141,36 +141,27 @@ def build_index(
     spark = current.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     words = review_words(current, keep_empty_tokens=keep_empty_tokens).persist(StorageLevel.MEMORY_AND_DISK)
+    terms = review_terms(words).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        terms = review_terms(words)
-        num_docs = words.agg(F.count(F.lit(1)).alias("m"))
-        num_docs.select(
-            "m",
-            F.lit(vocabulary_size).alias("vocabulary_size"),
-            F.lit(keep_empty_tokens).alias("keep_empty_tokens"),
-        ).write.mode(mode).parquet(f"{folder}/_counts")
-        m = spark.read.parquet(f"{folder}/_counts").select("m").scalar()
+        m = words.count()
         top_terms(term_statistics(terms), vocabulary_size).withColumn(
-            "idf", F.log((m + F.lit(1.0)) / (F.col("doc_freq") + F.lit(1.0)))
+            "idf", F.log(F.lit(m + 1.0) / (F.col("doc_freq") + F.lit(1.0)))
         ).select("term", "total_count", "rank", "doc_freq", "idf").write.mode(mode).parquet(f"{folder}/vocabulary")
         vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-        postings = (
-            terms.join(vocabulary_hint(vocabulary.select("term", "idf"), vocabulary_size), "term")
-            .withColumn("weight", F.col("count") * F.col("idf"))
-            .withColumn(
-                "review_norm",
-                F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("reviewerID", "asin"))),
-            )
-            .select("reviewerID", "asin", "overall", "term", "count", "weight", "review_norm")
+        weighted = terms.join(vocabulary_hint(vocabulary.select("term", "idf"), vocabulary_size), "term").withColumn(
+            "weight", F.col("count") * F.col("idf")
+        )
+        # Both come from the per-review term counts, which keep the (reviewerID,
+        # asin) partitioning of the corpus: norms and their join need no shuffle.
+        norms = weighted.groupBy("reviewerID", "asin").agg(
+            F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("review_norm")
+        )
+        postings = weighted.join(norms, ["reviewerID", "asin"]).select(
+            "reviewerID", "asin", "overall", "term", "count", "weight", "review_norm"
         )
         postings.repartitionByRange(parts, "term", "reviewerID").sortWithinPartitions(
             "term", "reviewerID", "asin"
         ).write.mode(mode).parquet(f"{folder}/postings")
-        norms = (
-            spark.read.parquet(f"{folder}/postings")
-            .groupBy("reviewerID", "asin")
-            .agg(F.first("review_norm").alias("review_norm"))
-        )
         documents = words.select("reviewerID", "asin", "overall", "text").join(
             norms, ["reviewerID", "asin"], "left"
         ).select(
@@ -180,8 +171,11 @@ def build_index(
         documents.repartitionByRange(parts, "reviewerID", "asin").sortWithinPartitions(
             "reviewerID", "asin"
         ).write.mode(mode).parquet(f"{folder}/documents")
-        spark.read.parquet(f"{folder}/_counts").write.mode(mode).parquet(f"{folder}/meta")
+        spark.createDataFrame(
+            [(m, vocabulary_size, keep_empty_tokens)], "m bigint, vocabulary_size int, keep_empty_tokens boolean"
+        ).coalesce(1).write.mode(mode).parquet(f"{folder}/meta")
     finally:
+        terms.unpersist()
         words.unpersist()
     return read_index(spark, folder)
 

@@ -127,7 +127,9 @@ def tune_als_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/sweep")
 
 
-def _fitted_all(spark: SparkSession, data_dir: str, folder: str, max_iter: int = rc.DEFAULT_MAX_ITER):
+def fit_and_store(spark: SparkSession, data_dir: str, folder: str, max_iter: int = rc.DEFAULT_MAX_ITER):
+    """Fit ALS on all current ratings, store model and ids under ``folder`` and
+    serve from the stored copy (its lineage starts at the stored factors)."""
     ratings = current_ratings(spark, data_dir)
     rec = rc.fit(ratings, stored_ids(spark, ratings, folder), max_iter=max_iter)
     rc.save(rec, f"{folder}/model")
@@ -137,7 +139,7 @@ def _fitted_all(spark: SparkSession, data_dir: str, folder: str, max_iter: int =
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten predicted products of every reviewer, one row per recommendation."""
     folder = job_folder(spark, "recommend_all")
-    return rc.recommend_all(_fitted_all(spark, data_dir, folder))
+    return rc.recommend_all(fit_and_store(spark, data_dir, folder))
 
 
 # The reviewer recommend_for_user serves by default: the first reviewer (by id)
@@ -145,7 +147,7 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_for_user(spark: SparkSession, data_dir: str, user: str | None = None) -> DataFrame:
     """The ten recommended products of one reviewer (default: the smallest reviewer id)."""
     folder = job_folder(spark, "recommend_user")
-    rec = _fitted_all(spark, data_dir, folder)
+    rec = fit_and_store(spark, data_dir, folder)
     if user is None:
         wanted = rec.users().agg(F.min("user").alias("user"))
     else:
@@ -157,7 +159,7 @@ def recommend_for_user(spark: SparkSession, data_dir: str, user: str | None = No
 def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the request table in one batch, flagging unknown or missing reviewers."""
     folder = job_folder(spark, "recommend_requests")
-    rec = _fitted_all(spark, data_dir, folder)
+    rec = fit_and_store(spark, data_dir, folder)
     return rc.serve_requests(rec, read_table(spark, data_dir, "recommend_requests"))
 
 
@@ -176,7 +178,7 @@ def save_and_reload_als_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_recommendations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reviewer's ten recommendations as headerless CSV, read back."""
     folder = job_folder(spark, "recommend_csv")
-    recs = rc.recommend_all(_fitted_all(spark, data_dir, folder))
+    recs = rc.recommend_all(fit_and_store(spark, data_dir, folder))
     out = f"{folder}/recommendations_csv"
     writers.write_recommendations_csv(
         recs.select("rating", F.col("user").alias("reviewerID"), F.col("item").alias("asin")), out

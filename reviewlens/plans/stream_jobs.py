@@ -88,7 +88,7 @@ def stream_search_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to streamed recommendation requests from one stored model."""
     folder = job_folder(spark, "stream_requests")
-    recommend_jobs._fitted_all(spark, data_dir, folder)
+    recommend_jobs.fit_and_store(spark, data_dir, folder)
     stream = read_table_stream(spark, data_dir, "recommend_requests")
     _run(pipelines.serve_recommendations(spark, stream, f"{folder}/model", folder, f"{folder}/_checkpoint"))
     out = EpochTable(f"{folder}/served").read(spark)

@@ -30,8 +30,23 @@ def test_current_reviews_aggregate_partially_before_the_shuffle(spark, sf_tiny):
     assert p.count("partial_max") == 1 or "SortAggregate" in p or "ObjectHashAggregate" in p
 
 
-def test_tfidf_index_shuffles_once_by_review_and_once_by_term(spark, sf_tiny):
+def test_tfidf_postings_stay_in_the_jvm_and_broadcast_the_vocabulary(spark, sf_tiny):
     index = review_jobs.fit_current_index(spark, sf_tiny)
     p = plan(index.postings)
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
     assert "BroadcastHashJoin" in p
+
+
+def test_stored_index_lookups_push_filters_into_the_scan(spark, sf_tiny):
+    from pyspark.sql import functions as F
+
+    from reviewlens.operators import search
+
+    index = review_jobs.stored_current_index(spark, sf_tiny)
+    q = search._question_terms(spark, index, search.DEFAULT_QUESTION, clean=True)
+    p = plan(search._term_postings(index, q))
+    assert "PushedFilters: [In(term," in p or "PushedFilters: [IsNotNull(term), In(term," in p
+    docs = index.documents.where(F.col("reviewerID").isin(["R1", "R2"])).select("reviewerID", "text")
+    d = plan(docs)
+    assert "In(reviewerID" in d
+    assert "ReadSchema: struct<reviewerID:string,text:string>" in d

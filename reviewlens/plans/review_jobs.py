@@ -118,8 +118,9 @@ def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count of each vocabulary term in each current review."""
-    return fit_current_index(spark, data_dir).postings.select("reviewerID", "asin", "term", "count")
+    """Count of each vocabulary term in each current review (from a stored index,
+    so the corpus is tokenised once for both the vocabulary and the counts)."""
+    return stored_current_index(spark, data_dir).postings.select("reviewerID", "asin", "term", "count")
 
 
 def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,12 +130,14 @@ def build_lsh_index(
     ok = vectors.where(vx.is_usable_vector(col))
     top = ok.groupBy(F.size(col).alias("d")).count().orderBy(F.desc("count"), F.asc("d")).first()
     dim = int(top["d"]) if top else 0
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if dim:
         sigs = signatures(ok.where(F.size(col) == dim), dim, tables, bits, seed, id_col, col)
     else:
         sigs = spark.createDataFrame([], f"{id_col} long, lsh_table int, signature long")
-    sigs.repartitionByRange(parts, "lsh_table", "signature").sortWithinPartitions(
+    ranged = sigs.repartitionByRange(partitions, "lsh_table", "signature") if partitions else sigs.repartitionByRange(
+        "lsh_table", "signature"
+    )
+    ranged.sortWithinPartitions(
         "lsh_table", "signature"
     ).write.mode("errorifexists").parquet(f"{folder}/signatures")
     return LshIndex(folder, dim, tables, bits, seed)

@@ -38,12 +38,11 @@ def _dense_index(counts: DataFrame, id_col: str, partitions: int | None) -> Data
     order = [F.desc("n"), F.asc(id_col)]
     spark = counts.sparkSession
     checkpoint_root(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        counts.repartitionByRange(parts, *order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    # Range partitions hold consecutive stretches of the order (AQE may merge
+    # neighbours, which keeps that true), so numbering each partition and
+    # adding the sizes of the ones before it gives global indices.
+    by_range = counts.repartitionByRange(partitions, *order) if partitions else counts.repartitionByRange(*order)
+    ranged = by_range.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )

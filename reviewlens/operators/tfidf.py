@@ -139,7 +139,11 @@ def build_index(
       text of the k hits is read from a few row groups.
     """
     spark = current.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def by_range(df: DataFrame, *cols: str) -> DataFrame:
+        # Without an explicit count, AQE sizes the range partitions at run time.
+        return df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+
     words = review_words(current, keep_empty_tokens=keep_empty_tokens).persist(StorageLevel.MEMORY_AND_DISK)
     terms = review_terms(words).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -159,7 +163,7 @@ def build_index(
         postings = weighted.join(norms, ["reviewerID", "asin"]).select(
             "reviewerID", "asin", "overall", "term", "count", "weight", "review_norm"
         )
-        postings.repartitionByRange(parts, "term", "reviewerID").sortWithinPartitions(
+        by_range(postings, "term", "reviewerID").sortWithinPartitions(
             "term", "reviewerID", "asin"
         ).write.mode(mode).parquet(f"{folder}/postings")
         documents = words.select("reviewerID", "asin", "overall", "text").join(
@@ -168,7 +172,7 @@ def build_index(
             "reviewerID", "asin", "overall", "text",
             F.coalesce(F.col("review_norm"), F.lit(0.0)).alias("review_norm"),
         )
-        documents.repartitionByRange(parts, "reviewerID", "asin").sortWithinPartitions(
+        by_range(documents, "reviewerID", "asin").sortWithinPartitions(
             "reviewerID", "asin"
         ).write.mode(mode).parquet(f"{folder}/documents")
         spark.createDataFrame(

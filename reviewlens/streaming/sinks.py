@@ -109,11 +109,14 @@ class MergeOnReadTable:
     def _delta_path(self, batch_id: int) -> str:
         return f"{self.delta_root}/epoch={batch_id:012d}"
 
-    def complete_deltas(self, spark: SparkSession) -> list[int]:
+    def complete_deltas(self, spark: SparkSession, after: int | None = None) -> list[int]:
+        """Batch ids of the complete deltas, only those after ``after`` if given."""
         found = []
         for name in _folders(spark, self.delta_root):
             if name.startswith("epoch="):
                 e = int(name[len("epoch="):])
+                if after is not None and e <= after:
+                    continue
                 if "_SUCCESS" in list_files(spark, self._delta_path(e)):
                     found.append(e)
         return sorted(found)
@@ -122,7 +125,7 @@ class MergeOnReadTable:
         """Record micro-batch ``batch_id``; compact when enough deltas have gathered."""
         self.reduce(batch).write.mode("overwrite").parquet(self._delta_path(batch_id))
         base_v = self.base.latest_before(spark, batch_id + 1)
-        pending = [e for e in self.complete_deltas(spark) if (base_v is None or e > base_v) and e <= batch_id]
+        pending = [e for e in self.complete_deltas(spark, after=base_v) if e <= batch_id]
         if len(pending) >= self.compact_every and not self.base.is_complete(spark, batch_id):
             self.base.write_version(self.read(spark, as_of=batch_id), batch_id)
 
@@ -133,7 +136,7 @@ class MergeOnReadTable:
         parts = []
         if base_v is not None:
             parts.append(self.base.read_version(spark, base_v))
-        deltas = [e for e in self.complete_deltas(spark) if (base_v is None or e > base_v) and e <= limit]
+        deltas = [e for e in self.complete_deltas(spark, after=base_v) if e <= limit]
         if deltas:
             reader = spark.read if schema is None else spark.read.schema(schema)
             parts.append(reader.parquet(*[self._delta_path(e) for e in deltas]))

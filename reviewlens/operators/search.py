@@ -205,9 +205,7 @@ def search_reference(
     """
     q = _question_terms(spark, index, question, clean=False)
     q_norm = F.coalesce(q.agg(F.max("q_norm")).scalar(), F.lit(0.0))
-    kept = index.documents.groupBy("reviewerID").agg(
-        F.min(F.struct("overall", "asin", "review_norm")).alias("b")
-    ).select("reviewerID", "b.overall", "b.asin", "b.review_norm")
+    kept = index.reviewer_picks()
     dots = (
         _term_postings(index, q)
         .groupBy("reviewerID", "asin")

@@ -44,6 +44,8 @@ class TfidfIndex:
     documents:  reviewerID, asin, overall, text, review_norm (every review with text)
     vocabulary: term, total_count, rank, doc_freq, idf
     num_docs:   one row, column m
+    picks:      reviewerID, overall, asin, review_norm: each reviewer's
+                lowest-rated review (then lowest asin), for the legacy ranking
     """
 
     postings: DataFrame
@@ -52,6 +54,19 @@ class TfidfIndex:
     num_docs: DataFrame
     vocabulary_size: int
     keep_empty_tokens: bool
+    picks: DataFrame | None = None
+
+    def reviewer_picks(self) -> DataFrame:
+        """Stored picks when the index has them, else computed from the documents."""
+        return self.picks if self.picks is not None else lowest_rated_per_reviewer(self.documents)
+
+
+def lowest_rated_per_reviewer(documents: DataFrame) -> DataFrame:
+    """reviewerID, overall, asin, review_norm of each reviewer's lowest-rated
+    review, ties by asin (a partially aggregated grouped min)."""
+    return documents.groupBy("reviewerID").agg(
+        F.min(F.struct("overall", "asin", "review_norm")).alias("b")
+    ).select("reviewerID", "b.overall", "b.asin", "b.review_norm")
 
 
 def vocabulary_hint(vocabulary: DataFrame, vocabulary_size: int) -> DataFrame:
@@ -175,6 +190,11 @@ def build_index(
         by_range(documents, "reviewerID", "asin").sortWithinPartitions(
             "reviewerID", "asin"
         ).write.mode(mode).parquet(f"{folder}/documents")
+        # One row per reviewer, kept so every legacy-ranked search reads it
+        # instead of grouping all documents again.
+        lowest_rated_per_reviewer(
+            spark.read.parquet(f"{folder}/documents").select("reviewerID", "overall", "asin", "review_norm")
+        ).write.mode(mode).parquet(f"{folder}/picks")
         spark.createDataFrame(
             [(m, vocabulary_size, keep_empty_tokens)], "m bigint, vocabulary_size int, keep_empty_tokens boolean"
         ).coalesce(1).write.mode(mode).parquet(f"{folder}/meta")
@@ -195,6 +215,7 @@ def read_index(spark: SparkSession, folder: str) -> TfidfIndex:
         num_docs=meta_df.select("m"),
         vocabulary_size=int(meta["vocabulary_size"]),
         keep_empty_tokens=bool(meta["keep_empty_tokens"]),
+        picks=spark.read.parquet(f"{folder}/picks"),
     )
 
 

@@ -8,6 +8,7 @@ any executor and can cut long lineages.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -27,7 +28,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if found:
             sc.setCheckpointDir(found)
             found = sc.getCheckpointDir()
-    if not found and sc.master.startswith("local"):
+    if not found and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
         # A single-machine session has no shared storage to name; a folder of
         # its own on this machine serves every task.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="reviewlens-"))

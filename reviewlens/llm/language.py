@@ -101,8 +101,9 @@ def train_languages(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Langu
     table = np.zeros((width, len(languages)))
     table[counts["slot"], np.searchsorted(languages, counts["lang"])] = counts["n"]
     letters, scripts = table[: 1 << SLOT_BITS] + 0.5, table[1 << SLOT_BITS :]
-    scores = np.log(letters / letters.sum(axis=0))
-    scores = np.vstack([scores - scores.mean(axis=1, keepdims=True), np.zeros(len(languages))])
+    scores = np.log(letters) - np.log(letters.sum(axis=0))
+    middle = scores.sum(axis=1, keepdims=True) / max(len(languages), 1)
+    scores = np.vstack([scores - middle, np.zeros(len(languages))])
     written_in = scripts >= MIN_SCRIPT_SHARE * np.maximum(scripts.sum(axis=0), 1)
     written_in[~written_in.any(axis=1)] = True
     return LanguageModel(languages, scores.astype(np.float32), written_in)
@@ -154,6 +155,7 @@ def detect_language(text: Column, model: LanguageModel, penalty: float = SWITCH_
 
     lang is the language with most letters, ``und`` for null texts and texts without
     a letter; score is its share, from 0 to 1; spans lists (lang, words) runs in order.
+    A model that has learned no language answers ``und`` always.
     """
     count = len(model.languages)
     kind = "struct<lang: string, score: double, spans: array<struct<lang: string, words: int>>>"
@@ -177,13 +179,11 @@ def detect_language(text: Column, model: LanguageModel, penalty: float = SWITCH_
             ("lang", pa.string()), ("score", pa.float64()),
             ("spans", pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int32())])))]))
 
-    nothing = F.lit(None).cast(kind)
-    if not count:
-        return F.coalesce(nothing, F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"),
-                                            F.array().cast("array<struct<lang: string, words: int>>").alias("spans")))
-    found = F.arrow_udf(detect, kind)(F.lower(text))
     none = F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"),
                     F.array().cast("array<struct<lang: string, words: int>>").alias("spans"))
+    if not count:
+        return none
+    found = F.arrow_udf(detect, kind)(F.lower(text))
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), found).otherwise(none)
 
 

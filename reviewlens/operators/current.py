@@ -47,6 +47,31 @@ def latest_reviews(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def latest_texts(deliveries: DataFrame) -> DataFrame:
+    """reviewerID, asin, overall, summary and reviewText of each current review.
+
+    The same versions win as in ``latest_reviews``: these fields lead its version
+    order, so later fields can only decide between rows that agree in all of them.
+    Only what search needs is read and shuffled.
+    """
+    packed = F.struct(*VERSION_ORDER[:5]).alias("v")
+    best = deliveries.groupBy("reviewerID", "asin").agg(F.max(packed).alias("v"))
+    return best.select("reviewerID", "asin", "v.overall", "v.summary", "v.reviewText")
+
+
+def latest_ratings(deliveries: DataFrame) -> DataFrame:
+    """item, user, rating and timestamp of each current review, reading no text.
+
+    As in ``latest_texts``, the fields that are returned lead the version order.
+    """
+    packed = F.struct(*VERSION_ORDER[:3]).alias("v")
+    best = deliveries.groupBy("reviewerID", "asin").agg(F.max(packed).alias("v"))
+    return best.select(
+        F.col("asin").alias("item"), F.col("reviewerID").alias("user"),
+        F.col("v.overall").alias("rating"), F.col("v.unixReviewTime").alias("timestamp"),
+    )
+
+
 def merge_latest(current: DataFrame, arriving: DataFrame) -> DataFrame:
     """Upsert ``arriving`` deliveries into a current-review table.
 
@@ -66,16 +91,6 @@ def distinct_reviews(deliveries: DataFrame) -> DataFrame:
     return deliveries.select(*FIVE_REVIEW_FIELDS).distinct()
 
 
-def ratings_from_reviews(current: DataFrame) -> DataFrame:
-    """The item, user, rating, timestamp table the recommender trains on."""
-    return current.select(
-        F.col("asin").alias("item"),
-        F.col("reviewerID").alias("user"),
-        F.col("overall").alias("rating"),
-        F.col("unixReviewTime").alias("timestamp"),
-    )
-
-
 # Reference SQL for the operators above, over a view named product_reviews.
 LATEST_REVIEWS_SQL = """
 SELECT reviewerID, asin, overall, verified, reviewTime, unixReviewTime, reviewerName,

@@ -1,33 +1,28 @@
-"""Nearest stored vectors by cosine similarity: exact and LSH-approximate.
+"""Nearest stored vectors by cosine similarity: exact and approximate.
 
 Exact search scores every usable stored vector against the query with built-in
 array expressions (the query vector enters as a scalar subquery, evaluated
 once) and keeps the top k with a bounded per-task top-k.
 
-Approximate search uses random-hyperplane LSH (SimHash): each vector gets one
-``bits``-bit signature per table from the signs of its dot products with random
-hyperplanes. ``build_lsh_index`` computes the signatures once (in Arrow batches
-with NumPy, one matrix product per batch) and stores them sorted by table and
-signature. A query's candidates are the stored vectors that share a signature
-with it in at least one table, read through a pushed-down filter; only
-candidates are scored exactly.
+Approximate search stores a compact code for each vector: the sides of random
+hyperplanes on which it lies, one bit each. Vectors at a small angle differ in few
+bits, so a query compares codes first and scores exactly only a short list.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import vectors as vx
 
-LSH_TABLES = 48
-LSH_BITS = 5
-LSH_SEED = 17
+CODE_BITS = 256
+CODE_SEED = 17
+SHORT_LIST = 0.15
 
 
 def usable(vectors: DataFrame, query: Column, col: str = "embedding") -> DataFrame:
@@ -72,103 +67,58 @@ def _ranked(scored: DataFrame, k: int, id_col: str) -> DataFrame:
     )
 
 
-def hyperplanes(dim: int, tables: int = LSH_TABLES, bits: int = LSH_BITS, seed: int = LSH_SEED) -> np.ndarray:
-    """(tables * bits, dim) Gaussian hyperplanes; same seed, same planes."""
-    return np.random.default_rng(seed).standard_normal((tables * bits, dim))
+def hyperplanes(dim: int, bits: int = CODE_BITS, seed: int = CODE_SEED) -> np.ndarray:
+    """(bits, dim) Gaussian hyperplanes; same seed, same planes."""
+    return np.random.default_rng(seed).standard_normal((bits, dim))
 
 
-def signatures(
-    vectors: DataFrame, dim: int, tables: int = LSH_TABLES, bits: int = LSH_BITS, seed: int = LSH_SEED,
-    id_col: str = "vec_id", col: str = "embedding",
-) -> DataFrame:
-    """id, lsh_table, signature: one row per vector and table."""
-    planes = hyperplanes(dim, tables, bits, seed)
-    weights = (1 << np.arange(bits - 1, -1, -1)).astype(np.int64)
-
-    def sign_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf[col].to_numpy()).astype(np.float64)
-            on = (x @ planes.T >= 0).reshape(len(pdf), tables, bits).astype(np.int64)
-            sig = on @ weights
-            yield pd.DataFrame(
-                {
-                    id_col: np.repeat(pdf[id_col].to_numpy(), tables),
-                    "lsh_table": np.tile(np.arange(tables, dtype=np.int32), len(pdf)),
-                    "signature": sig.reshape(-1),
-                }
-            )
-
-    return vectors.select(id_col, col).mapInPandas(
-        sign_batches, f"{id_col} long, lsh_table int, signature long"
-    )
+def sign_codes(x: np.ndarray, bits: int = CODE_BITS, seed: int = CODE_SEED) -> np.ndarray:
+    """The sides of the hyperplanes on which each row of ``x`` lies, 64 to a long."""
+    sides = x.astype(np.float64) @ hyperplanes(x.shape[1], bits, seed).T >= 0
+    return np.packbits(sides, axis=1).view(np.int64)
 
 
-@dataclass(frozen=True)
-class LshIndex:
-    """Stored LSH signatures of a vector table (see ``build_lsh_index``)."""
-
-    folder: str
-    dim: int
-    tables: int
-    bits: int
-    seed: int
-
-    def signatures(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.folder}/signatures")
-
-
-def build_lsh_index(
-    vectors: DataFrame, folder: str, tables: int = LSH_TABLES, bits: int = LSH_BITS, seed: int = LSH_SEED,
-    id_col: str = "vec_id", col: str = "embedding", partitions: int | None = None,
-) -> LshIndex:
-    """Store (id, lsh_table, signature) for every usable vector, sorted by
-    (lsh_table, signature), so a query reads only the row groups of its own
-    buckets. Vectors are indexed at the table's most common dimension."""
-    spark = vectors.sparkSession
-    ok = vectors.where(vx.is_usable_vector(col))
-    top = ok.groupBy(F.size(col).alias("d")).count().orderBy(F.desc("count"), F.asc("d")).first()
-    dim = int(top["d"]) if top else 0
-    if dim:
-        sigs = signatures(ok.where(F.size(col) == dim), dim, tables, bits, seed, id_col, col)
-    else:
-        sigs = spark.createDataFrame([], f"{id_col} long, lsh_table int, signature long")
-    ranged = sigs.repartitionByRange(partitions, "lsh_table", "signature") if partitions else sigs.repartitionByRange(
-        "lsh_table", "signature"
-    )
-    ranged.sortWithinPartitions(
-        "lsh_table", "signature"
-    ).write.mode("errorifexists").parquet(f"{folder}/signatures")
-    return LshIndex(folder, dim, tables, bits, seed)
+def build_code_index(vectors: DataFrame, folder: str, id_col: str = "vec_id", col: str = "embedding") -> DataFrame:
+    """Store (id, dim, code) of every usable vector under ``folder`` and read it back.
 
+    Rows are sorted by dim, so a query reads only the codes of its own length.
+    """
 
-def query_signatures(index: LshIndex, query: np.ndarray) -> list[tuple[int, int]]:
-    """(lsh_table, signature) of one query vector, with the index's hyperplanes."""
-    planes = hyperplanes(index.dim, index.tables, index.bits, index.seed)
-    weights = (1 << np.arange(index.bits - 1, -1, -1)).astype(np.int64)
-    on = (planes @ query.astype(np.float64) >= 0).reshape(index.tables, index.bits).astype(np.int64)
-    return [(t, int(v)) for t, v in enumerate(on @ weights)]
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for dim, part in pdf.groupby(pdf[col].str.len()):
+                codes = sign_codes(np.stack(part[col].to_numpy()))
+                yield pd.DataFrame({id_col: part[id_col], "dim": dim, "code": list(codes)})
+
+    codes = vectors.where(vx.is_usable_vector(col)).select(id_col, col).mapInPandas(
+        encode, f"{id_col} long, dim int, code array<long>")
+    codes.repartitionByRange("dim", id_col).sortWithinPartitions("dim").write.mode("errorifexists").parquet(folder)
+    return vectors.sparkSession.read.parquet(folder)
+
+
+def short_list(codes: DataFrame, query: np.ndarray, k: int, share: float = SHORT_LIST, id_col: str = "vec_id") -> DataFrame:
+    """Ids of the ``share`` of vectors (at least ``k`` + 1) whose codes differ least from the query's."""
+    own = sign_codes(query[None, :])[0]
+    apart = sum((F.bit_count(F.col("code")[i].bitwiseXOR(F.lit(int(part)))) for i, part in enumerate(own)), F.lit(0))
+    near = codes.where(F.col("dim") == len(query)).select(id_col, apart.alias("apart"))
+    # At most one row for each possible number of differing bits.
+    counts = sorted((r["apart"], r["count"]) for r in near.groupBy("apart").count().collect())
+    wanted, found, cut = max(share * sum(n for _, n in counts), k + 1), 0, -1
+    for bits, n in counts:
+        if found < wanted:
+            found, cut = found + n, bits
+    return near.where(F.col("apart") <= cut).select(id_col)
 
 
 def approx_top_k(
-    vectors: DataFrame, query_id: int, index: LshIndex, k: int = 10,
+    vectors: DataFrame, query_id: int, codes: DataFrame, k: int = 10,
     id_col: str = "vec_id", col: str = "embedding",
 ) -> DataFrame:
-    """Like ``exact_top_k`` but scoring only the query's LSH candidates.
-
-    The query's buckets become a pushed-down filter on the stored signatures;
-    the candidates are then scored exactly.
-    """
-    spark = vectors.sparkSession
-    qrow = vectors.where((F.col(id_col) == query_id) & vx.is_usable_vector(col)).select(col).first()
-    if qrow is None or len(qrow[0]) != index.dim:
+    """Like ``exact_top_k`` but scoring only the vectors on the query's short list."""
+    row = vectors.where((F.col(id_col) == query_id) & vx.is_usable_vector(col)).select(col).first()
+    if row is None:
         return _ranked(vectors.select(id_col, F.lit(None).cast("double").alias("cosine_similarity")).limit(0), k, id_col)
-    pairs = query_signatures(index, np.array(qrow[0], dtype=np.float64))
-    in_bucket = F.lit(False)
-    for t, sig in pairs:
-        in_bucket = in_bucket | ((F.col("lsh_table") == t) & (F.col("signature") == sig))
-    candidates = index.signatures(spark).where(in_bucket).select(id_col).distinct()
+    candidates = short_list(codes, np.array(row[0]), k, id_col=id_col)
     stored = vectors.where(F.col(id_col) != query_id).join(candidates, id_col, "left_semi")
     q = vectors.where(F.col(id_col) == query_id).select(col).scalar()
     return _ranked(_score(stored, q, id_col, col), k, id_col)

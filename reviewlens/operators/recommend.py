@@ -134,21 +134,11 @@ def als_estimator(
     return als
 
 
-# Ratings per ALS block below which more blocks only add scheduling overhead.
-RATINGS_PER_BLOCK = 20_000
-MAX_BLOCKS = 10
-
-
-def default_blocks(ids: DataFrame) -> int:
-    """ALS user/item block count for the number of ratings behind ``ids``.
-
-    One block per RATINGS_PER_BLOCK ratings, between 1 and the cluster's task
-    slots (at least MLlib's usual 10 once the data is large enough).
-    """
-    spark = ids.sparkSession
-    n = ids.where(F.col("kind") == "user").agg(F.sum("n")).first()[0] or 0
-    slots = max(MAX_BLOCKS, spark.sparkContext.defaultParallelism)
-    return int(min(slots, max(1, -(-n // RATINGS_PER_BLOCK))))
+# Blocks of users and of items. Starting factors depend on it, so it is a setting
+# of the model and does not follow the data or the cluster; large tables want more.
+DEFAULT_BLOCKS = 10
+# Users or items scored together in one block of recommend_all.
+RECOMMEND_BLOCK = 16384
 
 
 def fit(
@@ -158,13 +148,11 @@ def fit(
     rank: int = DEFAULT_RANK,
     reg: float = DEFAULT_REG,
     seed: int = DEFAULT_SEED,
-    blocks: int | None = None,
+    blocks: int = DEFAULT_BLOCKS,
 ) -> Recommender:
     """Fit ALS on ``ratings`` (item, user, rating); index ids first if not given."""
     if ids is None:
         ids = index_ids(ratings)
-    if blocks is None:
-        blocks = default_blocks(ids)
     encoded = encode(ratings, ids).select("user_idx", "item_idx", "rating")
     model = als_estimator(max_iter, rank, reg, seed, blocks).fit(encoded)
     return Recommender(model, ids)
@@ -179,6 +167,7 @@ def sweep_iterations(
     reg: float = DEFAULT_REG,
     seed: int = DEFAULT_SEED,
     parallelism: int = 4,
+    blocks: int = DEFAULT_BLOCKS,
 ) -> list[tuple[int, float | None, int]]:
     """(max_iter, rmse, n_scored) for one ALS fit per iteration count.
 
@@ -189,7 +178,6 @@ def sweep_iterations(
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    blocks = default_blocks(ids)
     tables = id_tables(ids)
     train_enc = encode(train, ids, tables).select("user_idx", "item_idx", "rating").persist()
     test_enc = encode(test, ids, tables).select("user_idx", "item_idx", "rating").persist()
@@ -258,7 +246,9 @@ def recommend_all(rec: Recommender, k: int = 10) -> DataFrame:
     MLlib scores users against items in blocks and keeps a bounded top-k per
     user, so no user's full item list is ever materialised.
     """
-    return flatten_recommendations(rec, rec.model.recommendForAllUsers(k))
+    # Each pair of blocks leaves k rows a user, so larger blocks shuffle less.
+    model = rec.model.copy().setBlockSize(RECOMMEND_BLOCK)
+    return flatten_recommendations(rec, model.recommendForAllUsers(k))
 
 
 def recommend_users(rec: Recommender, users: DataFrame, k: int = 10) -> DataFrame:
@@ -305,7 +295,7 @@ def serve_requests(rec: Recommender, requests: DataFrame, k: int = 10) -> DataFr
 
 
 def five_core(
-    ratings: DataFrame, k: int = 5, user_col: str = "user", item_col: str = "item", max_rounds: int = 100
+    ratings: DataFrame, k: int = 5, user_col: str = "user", item_col: str = "item"
 ) -> tuple[DataFrame, int]:
     """The largest subset of ratings where every user and item has >= k ratings.
 
@@ -319,7 +309,7 @@ def five_core(
     current = ratings.checkpoint(eager=True)
     size = current.count()
     rounds = 0
-    while rounds < max_rounds:
+    while True:
         good_users = current.groupBy(user_col).agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= k)
         good_items = current.groupBy(item_col).agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= k)
         nxt = (
@@ -333,4 +323,3 @@ def five_core(
             return current, rounds
         rounds += 1
         current, size = nxt, new_size
-    raise RuntimeError(f"no fixed point after {max_rounds} rounds")

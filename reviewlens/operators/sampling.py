@@ -34,25 +34,8 @@ def md5_uniform(seed: int, *cols: Column | str) -> Column:
 COPIES_PER_CHUNK = 100_000
 
 
-def file_row_key() -> list[Column]:
-    """A row's place in its input: file name and row index within the file.
-
-    Use it on a DataFrame read straight from Parquet files. The key does not
-    depend on how the files are split into tasks.
-    """
-    return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
-
-
-def bernoulli_sample_by_key(df: DataFrame, fraction: float, seed: int, key: list[Column]) -> DataFrame:
-    """Keep each row independently with probability ``fraction``, drawn from a
-    hash of (seed, key). With a key that tells every row apart, such as
-    ``file_row_key()``, this is one narrow filter: no shuffle at all."""
-    return df.where(_uniform(F.lit(seed), *key) < F.lit(fraction))
-
-
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``, for rows
-    without a key of their own (see ``bernoulli_sample_by_key``).
+    """Keep each row independently with probability ``fraction``.
 
     Identical rows are told apart by a copy number, so each copy is drawn on
     its own: the rows are grouped by their full content (partially aggregated
@@ -84,6 +67,17 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     return copies.where(draw < F.lit(fraction)).select(*cols)
 
 
+def sample_by_content(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """``bernoulli_sample`` for wide rows: draws are made on two hashes of a row,
+    and only the rows that are kept are moved as a whole."""
+    hashes = [F.xxhash64(F.lit(i), *df.columns).alias(f"_hash{i}") for i in (1, 2)]
+    hashed = df.select("*", *hashes)
+    names = ["_hash1", "_hash2"]
+    kept = bernoulli_sample(hashed.select(*names), fraction, seed).groupBy(*names).agg(F.count("*").alias("_times"))
+    rows = hashed.join(kept, names).dropDuplicates(names)
+    return rows.select(*df.columns, F.explode(F.sequence(F.lit(1).cast("long"), "_times")).alias("_copy")).drop("_copy")
+
+
 def split_by_pair(
     ratings: DataFrame,
     test_fraction: float = 0.2,

@@ -159,7 +159,7 @@ def build_index(
         # Without an explicit count, AQE sizes the range partitions at run time.
         return df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
 
-    words = review_words(current, keep_empty_tokens=keep_empty_tokens).persist(StorageLevel.MEMORY_AND_DISK)
+    words = review_words(current, keep_empty_tokens=keep_empty_tokens).drop("words").persist(StorageLevel.MEMORY_AND_DISK)
     terms = review_terms(words).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         m = words.count()

@@ -27,7 +27,7 @@ HOLDOUT_SHARE = 0.2
 
 
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cur.ratings_from_reviews(cur.latest_reviews(read_table(spark, data_dir, "product_reviews")))
+    return cur.latest_ratings(read_table(spark, data_dir, "product_reviews"))
 
 
 def stored_ids(spark: SparkSession, ratings: DataFrame, folder: str) -> DataFrame:
@@ -77,11 +77,7 @@ def five_core_filter(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ALS on all current ratings; store model and ids; return the factors."""
-    folder = job_folder(spark, "als_fit")
-    ratings = current_ratings(spark, data_dir)
-    rec = rc.fit(ratings, stored_ids(spark, ratings, folder))
-    rc.save(rec, f"{folder}/model")
-    return rc.factors(rc.load(spark, f"{folder}/model"))
+    return rc.factors(fit_and_store(spark, data_dir, job_folder(spark, "als_fit")))
 
 
 def _holdout(spark: SparkSession, data_dir: str, folder: str):
@@ -130,7 +126,7 @@ def tune_als_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_and_store(spark: SparkSession, data_dir: str, folder: str, max_iter: int = rc.DEFAULT_MAX_ITER):
     """Fit ALS on all current ratings, store model and ids under ``folder`` and
     serve from the stored copy (its lineage starts at the stored factors)."""
-    ratings = current_ratings(spark, data_dir)
+    ratings = _stored_ratings(spark, data_dir, folder)
     rec = rc.fit(ratings, stored_ids(spark, ratings, folder), max_iter=max_iter)
     rc.save(rec, f"{folder}/model")
     return rc.load(spark, f"{folder}/model")

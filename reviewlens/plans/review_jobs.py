@@ -23,7 +23,7 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cur.latest_reviews(_reviews(spark, data_dir))
+    return cur.latest_texts(_reviews(spark, data_dir))
 
 
 def upsert_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """item, user, rating, timestamp: one row per current review."""
-    return cur.ratings_from_reviews(_current(spark, data_dir))
+    return cur.latest_ratings(_reviews(spark, data_dir))
 
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # Blank lines: empty or only whitespace.
-BLANK_LINE = r"^[ \t\n\x0B\f\r]*$"
+BLANK_LINE = r"\A[ \t\n\x0B\f\r]*\z"
 
 
 def _vget(doc_name: str, path: str) -> Column:
@@ -91,16 +91,17 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     Returns every input row with ``blank`` (bool), ``reason`` (null when good)
     and the typed review columns (null unless good).
     """
-    # Wrapping the line in brackets makes the parser reject trailing text after
-    # the object: '{..} x' and '{..}{..}' do not parse, '{..}, {..}' parses as
-    # two elements and is rejected by the element count.
-    wrapped = F.expr("try_parse_json(concat('[', value, ']'))")
+    # The parser stops at the first complete value, so the line is put before its
+    # own digest in an array: only a line that is exactly one value leaves the
+    # digest as the second of two elements.
+    wrapped = F.expr("""try_parse_json(concat('[', value, ',"', md5(value), '"]'))""")
     parsed = lines.withColumn("blank", F.col("value").rlike(BLANK_LINE)).withColumn("arr", wrapped)
     parsed = parsed.withColumn(
         "doc",
         F.when(
             F.col("arr").isNotNull()
-            & F.expr("variant_get(arr, '$[1]') IS NULL")
+            & F.expr("try_variant_get(arr, '$[1]', 'string') = md5(value)")
+            & F.expr("variant_get(arr, '$[2]') IS NULL")
             & F.expr("startswith(schema_of_variant(variant_get(arr, '$[0]')), 'OBJECT')"),
             F.expr("variant_get(arr, '$[0]')"),
         ),

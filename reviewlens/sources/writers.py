@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,13 @@ RECOMMENDATION_CSV_SCHEMA = T.StructType(
 )
 
 
+# Keeps outer spaces, writes quotes doubled, and tells empty ids from missing ones.
+_EXACT_CSV = {
+    "header": False, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "nullValue": "\u0000",
+}
+
+
 def write_hits_json(hits: DataFrame, path: str) -> None:
     """Write hits as JSON Lines; fail without writing if ``path`` exists."""
     hits.select(*[f.name for f in HIT_SCHEMA.fields]).coalesce(1).write.mode("errorifexists").json(path)
@@ -41,14 +50,12 @@ def read_hits_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_recommendations_csv(recs: DataFrame, path: str) -> None:
-    """Headerless CSV lines of rating, reviewerID, asin."""
-    recs.select("rating", "reviewerID", "asin").write.mode("errorifexists").option(
-        "header", False
-    ).csv(path)
+    """Headerless CSV lines of rating, reviewerID, asin; ids keep every character."""
+    recs.select("rating", "reviewerID", "asin").write.mode("errorifexists").options(**_EXACT_CSV).csv(path)
 
 
 def read_recommendations_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(RECOMMENDATION_CSV_SCHEMA).option("header", False).csv(path)
+    return spark.read.schema(RECOMMENDATION_CSV_SCHEMA).options(**_EXACT_CSV, multiLine=True).csv(path)
 
 
 def converted_name(file_name):
@@ -79,6 +86,10 @@ def convert_review_files(spark: SparkSession, lines: DataFrame, out_root: str) -
     ).withColumn("target_name", converted_name(F.col("file_name")))
     per_file = per_file.persist()
     targets = per_file.select("file_key", "target_name").collect()
+    repeated = [name for name, n in Counter(r["target_name"] for r in targets).items() if n > 1]
+    if repeated:
+        per_file.unpersist()
+        raise ValueError(f"several input files would be written to the same file: {sorted(repeated)[:5]}")
     clashes = [r["target_name"] for r in targets if path_exists(spark, f"{out_root}/{r['target_name']}")]
     if clashes:
         per_file.unpersist()

@@ -83,7 +83,16 @@ def test_distinct_reviews_ignores_delivery_details(spark):
 
 def test_ratings_are_unique_per_user_and_item(spark, sf_small):
     reviews = spark.read.schema(PRODUCT_REVIEWS).parquet(f"{sf_small}/product_reviews.parquet")
-    ratings = cur.ratings_from_reviews(cur.latest_reviews(reviews))
+    ratings = cur.latest_ratings(reviews)
     assert ratings.columns == ["item", "user", "rating", "timestamp"]
     assert ratings.count() == ratings.select("user", "item").distinct().count()
     assert ratings.count() == reviews.select("reviewerID", "asin").distinct().count()
+
+
+def test_narrow_current_tables_agree_with_the_full_one(spark, odd_dir):
+    reviews = spark.read.schema(PRODUCT_REVIEWS).parquet(f"{odd_dir}/product_reviews.parquet")
+    full = cur.latest_reviews(reviews)
+    texts = cur.latest_texts(reviews)
+    assert texts.exceptAll(full.select(texts.columns)).count() == 0 and texts.count() == full.count()
+    ratings = full.select("asin", "reviewerID", "overall", "unixReviewTime")
+    assert cur.latest_ratings(reviews).exceptAll(ratings).count() == 0

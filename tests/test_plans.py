@@ -21,13 +21,14 @@ def test_prepared_reviews_read_five_columns_and_push_the_null_filter(spark, sf_t
 def test_ratings_read_only_what_the_latest_version_needs(spark, sf_tiny):
     ratings = recommend_jobs.current_ratings(spark, sf_tiny)
     p = plan(ratings)
-    assert "reviewerName" in p  # the version order ties on every column
+    schema = "reviewerID:string,asin:string,overall:double,unixReviewTime:bigint,received_at:timestamp"
+    assert f"ReadSchema: struct<{schema}>" in p
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
 def test_current_reviews_aggregate_partially_before_the_shuffle(spark, sf_tiny):
     p = plan(cur.latest_reviews(read_table(spark, sf_tiny, "product_reviews")))
-    assert p.count("partial_max") == 1 or "SortAggregate" in p or "ObjectHashAggregate" in p
+    assert p.count("partial_max") == 1 and p.count("Exchange") == 1
 
 
 def test_tfidf_postings_stay_in_the_jvm_and_broadcast_the_vocabulary(spark, sf_tiny):

@@ -158,3 +158,10 @@ def test_five_core_of_a_chain_is_empty(spark):
     ratings = spark.createDataFrame([(f"U{i}", f"I{i}", 1.0) for i in range(10)], "user string, item string, rating double")
     core, rounds = rc.five_core(ratings, 2)
     assert core.count() == 0 and rounds == 1
+
+
+def test_five_core_runs_as_many_rounds_as_the_ratings_need(spark):
+    # A path loses one rating at each end in every round.
+    path = [(f"U{(i + 1) // 2}", f"I{i // 2}", 1.0) for i in range(210)]
+    core, rounds = rc.five_core(spark.createDataFrame(path, "user string, item string, rating double").coalesce(1), 2)
+    assert core.count() == 0 and rounds == 105

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -108,33 +109,29 @@ def test_exact_dense_top_k_skips_unusable_vectors(spark):
     assert dense.exact_top_k(vecs, 99).count() == 0
 
 
-def test_lsh_top_k_recall_over_fifty_queries(spark, sf_small, scratch):
+def test_approximate_top_k_recall_over_fifty_queries(spark, sf_small, scratch):
     vecs = _vectors(spark, sf_small).persist()
-    index = dense.build_lsh_index(vecs, scratch + "/lsh")
+    codes = dense.build_code_index(vecs, scratch + "/codes").persist()
     ids = sorted(r.vec_id for r in vecs.select("vec_id").collect())[:50]
-    hits = 0
-    total = 0
+    hits = total = 0
     for q in ids:
-        exact = dense.exact_top_k(vecs, q).collect()
-        cut = exact[-1].cosine_similarity
-        approx = dense.approx_top_k(vecs, q, index).collect()
-        exact_ids = {r.vec_id for r in exact}
+        exact = {r.vec_id: r.cosine_similarity for r in dense.exact_top_k(vecs, q).collect()}
+        approx = dense.approx_top_k(vecs, q, codes).collect()
         # Ids tied with the k-th exact similarity count as matches.
-        hits += sum(1 for r in approx if r.vec_id in exact_ids or r.cosine_similarity >= cut)
+        hits += sum(r.vec_id in exact or r.cosine_similarity >= min(exact.values()) for r in approx)
         total += len(exact)
-        exact_sims = {r.vec_id: r.cosine_similarity for r in exact}
-        for r in approx:
-            if r.vec_id in exact_sims:
-                assert r.cosine_similarity == pytest.approx(exact_sims[r.vec_id], rel=1e-6)
-    vecs.unpersist()
+        assert all(r.cosine_similarity == pytest.approx(exact.get(r.vec_id, r.cosine_similarity)) for r in approx)
     assert hits / total >= 0.9
-    # Fewer vectors than the whole table are scored for a query.
-    sigs = index.signatures(spark)
-    pairs = dense.query_signatures(index, np.array(vecs.where(F.col("vec_id") == ids[0]).first().embedding))
-    cond = F.lit(False)
-    for t, s in pairs:
-        cond = cond | ((F.col("lsh_table") == t) & (F.col("signature") == s))
-    assert sigs.where(cond).select("vec_id").distinct().count() < vecs.count()
+    query = np.array(vecs.where(F.col("vec_id") == ids[0]).first().embedding)
+    assert dense.short_list(codes, query, 10).count() <= 0.25 * vecs.count()
+
+
+def test_approximate_top_k_serves_every_vector_length(spark, scratch):
+    rows = [(i, [1.0, i / 10.0]) for i in range(20)] + [(100, [1.0, 0.0, 0.0]), (101, [1.0, 0.2, 0.0]), (102, None)]
+    vecs = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    codes = dense.build_code_index(vecs, scratch + "/codes")
+    assert [r.vec_id for r in dense.approx_top_k(vecs, 100, codes).collect()] == [101]
+    assert dense.approx_top_k(vecs, 102, codes).count() == 0
 
 
 def test_review_vectors_are_means_of_word_vectors(spark):
@@ -207,17 +204,23 @@ def test_heavily_repeated_rows_are_sampled_chunk_by_chunk(spark, monkeypatch):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
-def test_sample_by_file_position_is_partition_independent(spark, sf_small):
-    from reviewlens.operators.sampling import bernoulli_sample_by_key, file_row_key
+def test_sample_does_not_depend_on_how_rows_are_stored(spark, sf_small, scratch):
     from reviewlens.plans.vector_jobs import sample_reviews
 
     reviews = read_table(spark, sf_small, "product_reviews")
-    keyed = reviews.select("*", *[k.alias(f"k{i}") for i, k in enumerate(file_row_key())])
-    a = bernoulli_sample_by_key(keyed, 0.02, 3, [F.col("k0"), F.col("k1")]).select("k1")
-    b = bernoulli_sample_by_key(keyed.repartition(9), 0.02, 3, [F.col("k0"), F.col("k1")]).select("k1")
-    assert sorted(a.collect()) == sorted(b.collect())
-    sample = sample_reviews(spark, sf_small)
-    n = prepare_reviews(reviews).count()
-    assert abs(sample.count() - n * 0.02) <= 4 * math.sqrt(n * 0.02 * 0.98)
+    sample = Counter(map(tuple, sample_reviews(spark, sf_small).collect()))
+    for files in (1, 3):
+        reviews.orderBy("reviewText").repartition(files).write.parquet(f"{scratch}/{files}/product_reviews.parquet")
+        assert Counter(map(tuple, sample_reviews(spark, f"{scratch}/{files}").collect())) == sample
+    prepared = Counter(map(tuple, prepare_reviews(reviews).collect()))
+    n = prepared.total()
+    assert abs(sample.total() - n * 0.02) <= 4 * math.sqrt(n * 0.02 * 0.98)
     # Repeated rows are drawn one by one: every sampled row is a prepared row.
-    assert sample.exceptAll(prepare_reviews(reviews)).count() == 0
+    assert sample <= prepared
+
+
+def test_copies_of_a_row_are_sampled_one_by_one(spark):
+    from reviewlens.operators.sampling import sample_by_content
+
+    rows = spark.createDataFrame([("same", None)] * 3000 + [("other", 1)], "v string, n int")
+    assert 1350 < sample_by_content(rows, 0.5, 1).where("v = 'same'").count() < 1650

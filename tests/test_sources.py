@@ -27,6 +27,11 @@ CASES = [
     ('{"reviewerID": "R1", "asin": "P1", "overall": 5.0, "unixReviewTime": 14000', "not_json"),
     ("<html><body>503 Service Unavailable</body></html>", "not_json"),
     ('{"reviewerID": "R1", "asin": "P1", "overall": 5.0, "unixReviewTime": 1} trailing', "not_json"),
+    ('{"reviewerID": "R1", "asin": "P1", "overall": 5.0, "unixReviewTime": 1}]', "not_json"),
+    ('{"reviewerID": "R1", "asin": "P1", "overall": 5.0, "unixReviewTime": 1}] trailing garbage', "not_json"),
+    ('{"reviewerID": "R1", "asin": "P1", "overall": 5.0, "unixReviewTime": 1}],[1', "not_json"),
+    ('{"reviewerID": "R1", "asin": "P1", "overall": 5.0, "unixReviewTime": 1}, {}', "not_json"),
+    ("\u2028", "not_json"),
     ("[1, 2]", "not_json"),
     ('{"reviewerID": "R1", "overall": 5.0, "unixReviewTime": 1}', "missing_field"),
     ('{"reviewerID": "R1", "asin": null, "overall": 5.0, "unixReviewTime": 1}', "missing_field"),
@@ -127,7 +132,7 @@ def test_hits_writer_refuses_an_existing_location(spark, scratch):
 
 
 def test_convert_review_files_writes_arrays_in_line_order(spark, scratch):
-    values_a = [CASES[0][0], "", CASES[4][0], CASES[14][0]]
+    values_a = [CASES[0][0], "", CASES[4][0], CASES[-1][0]]
     values_b = ["<html></html>"]
     df = lines_df(spark, values_a, "raw/a.jsonl.gz").unionByName(lines_df(spark, values_b, "raw/b.json"))
     out = os.path.join(scratch, "out")
@@ -137,7 +142,7 @@ def test_convert_review_files_writes_arrays_in_line_order(spark, scratch):
     assert result["raw/b.json"].target_name == "raw/b.json_c.json"
     with open(os.path.join(out, "raw/a_c.json")) as f:
         records = json.load(f)
-    assert records == [json.loads(CASES[0][0]), json.loads(CASES[14][0])]
+    assert records == [json.loads(CASES[0][0]), json.loads(CASES[-1][0])]
     assert records[0]["extra"] == {"a": [1, 2]}
     with open(os.path.join(out, "raw/b.json_c.json")) as f:
         assert json.load(f) == []
@@ -157,7 +162,7 @@ def test_recommendations_csv_round_trip(spark, scratch):
 def test_converted_arrays_read_back_as_review_records(spark, scratch):
     from reviewlens.sources.review_json import read_review_arrays
 
-    df = lines_df(spark, [CASES[0][0], CASES[14][0], CASES[4][0]], "raw/a.jsonl.gz")
+    df = lines_df(spark, [CASES[0][0], CASES[-1][0], CASES[4][0]], "raw/a.jsonl.gz")
     out = os.path.join(scratch, "out")
     writers.convert_review_files(spark, df, out)
     back = read_review_arrays(spark, os.path.join(out, "raw")).orderBy("reviewerID").collect()
@@ -181,3 +186,19 @@ def test_review_and_rating_files_parse_from_gzip(spark, scratch):
     got = read_rating_files(spark, csv_dir).orderBy("line_no").collect()
     assert [r.reason for r in got] == ["bad_rating", None, "bad_rating"]
     assert got[1].rating == 4.0 and got[1].line_no == 2
+
+
+def test_recommendations_csv_keeps_every_id(spark, scratch):
+    # Ids made up for the test.
+    ids = [" U1 ", "", 'a"b', "x,y", "back\\", "two\nlines", "\"", "null"]
+    recs = spark.createDataFrame([(float(i), u, f" {u}") for i, u in enumerate(ids)], writers.RECOMMENDATION_CSV_SCHEMA)
+    writers.write_recommendations_csv(recs, scratch + "/csv")
+    back = writers.read_recommendations_csv(spark, scratch + "/csv").orderBy("rating").collect()
+    assert [(r.reviewerID, r.asin) for r in back] == [(u, f" {u}") for u in ids]
+
+
+def test_conversion_refuses_two_files_with_one_target(spark, scratch):
+    lines = lines_df(spark, [GOOD], "x.json.gz").union(lines_df(spark, [GOOD], "x.jsonl.gz"))
+    with pytest.raises(ValueError, match="x_c.json"):
+        writers.convert_review_files(spark, lines, scratch + "/out")
+    assert not os.path.exists(scratch + "/out")

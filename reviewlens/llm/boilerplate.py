@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators.sizing import at_most_rows
 from reviewlens.sources.tables import read_table
+from reviewlens.storage import checkpoint_root
 
 MAX_RATIO = 0.02
 MIN_PAGES = 3
+MAX_BROADCAST_LINES = 500_000
+HOST_PARTS = 64
 
 
 def line_key(line: Column) -> Column:
@@ -34,6 +38,7 @@ def drop_site_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: i
     A host can have no more such lines than its mean lines a page divided by
     ``max_ratio``, so the list that meets its pages stays short at any size.
     """
+    checkpoint_root(pages.sparkSession)
     lines = F.split(F.col("text"), "\n")
     keys = F.array_distinct(F.transform(lines, line_key))
     seen = pages.filter("host is not null").select("host", F.explode(keys).alias("line"))
@@ -42,9 +47,17 @@ def drop_site_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: i
     frequent = (
         counts.filter(F.col("found_on") >= min_pages).join(totals, "host")
         .filter(F.col("found_on") > max_ratio * F.col("host_pages"))
-        .groupBy(F.col("host").alias("site_host")).agg(F.collect_list("line").alias("site_lines"))
+        .select("host", "line").checkpoint()
     )
-    joined = pages.join(frequent, pages["host"] == frequent["site_host"], "left")
+    sites = frequent.groupBy(F.col("host").alias("site_host")).agg(F.collect_list("line").alias("site_lines"))
+    same = pages["host"] == F.col("site_host")
+    if at_most_rows(frequent, MAX_BROADCAST_LINES):
+        joined = pages.join(F.broadcast(sites), same, "left")
+    else:
+        # The pages of one large host are dealt to several tasks, each with its list.
+        sites = sites.withColumn("site_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+        part = F.pmod(F.xxhash64(pages["text"]), F.lit(HOST_PARTS)).cast("int")
+        joined = pages.join(sites, same & (part == F.col("site_part")), "left")
     repeated = F.coalesce("site_lines", F.array().cast("array<long>"))
     kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains(repeated, line_key(line)), F.lit(False)))
     out = joined.withColumn("kept_lines", kept)

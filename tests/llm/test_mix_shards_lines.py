@@ -66,7 +66,9 @@ def test_every_row_gets_one_shard(spark):
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
 
-def test_lines_frequent_on_their_own_site_go(spark):
+@pytest.mark.parametrize("broadcast_lines", [500_000, 0])
+def test_lines_frequent_on_their_own_site_go(spark, monkeypatch, broadcast_lines):
+    monkeypatch.setattr(boilerplate, "MAX_BROADCAST_LINES", broadcast_lines)
     rows = [("a", f"menu\nbody {i}\n\n menu ", i) for i in range(8)]
     rows += [("b", f"menu\nbody {i}", i) for i in range(2)] + [("b", f"text {i}", i) for i in range(30)]
     rows += [(None, "menu\nx", 1), (None, "menu\nx", 1), (None, "menu\nx", 1), ("a", None, 2), ("c", "", 3)]

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -139,6 +141,7 @@ def als_estimator(
 DEFAULT_BLOCKS = 10
 # Users or items scored together in one block of recommend_all.
 RECOMMEND_BLOCK = 16384
+SIMILARITY_BLOCK = 4096
 
 
 def fit(
@@ -240,6 +243,62 @@ def flatten_recommendations(rec: Recommender, nested: DataFrame) -> DataFrame:
     )
 
 
+def similar_items(rec: Recommender, k: int = 10) -> DataFrame:
+    """item, rank, similar_item, similarity: the k items whose factors have the highest cosine.
+
+    Factors are dealt to blocks, and each pair of blocks is one task that keeps k
+    rows an item. Items whose factors are all zero take no part.
+    """
+    named = rec.model.itemFactors.join(rec.items(), F.col("id") == F.col("item_idx"))
+    items = named.where(F.exists("features", lambda x: x != 0)).select("item", "features").checkpoint()
+    blocks = max(1, -(-items.count() // SIMILARITY_BLOCK))
+    own = F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = items.select("*", own.alias("block"), others.alias("other"))
+    right = items.select("*", own.alias("other"), others.alias("block"))
+
+    def nearest(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        if a.empty or b.empty:
+            return pd.DataFrame({"item": [], "similar_item": [], "similarity": []})
+        b = b.sort_values("item", ignore_index=True)
+        x, y = (np.stack(t["features"].to_numpy()).astype(np.float64) for t in (a, b))
+        x, y = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (x, y))
+        found = []
+        for i, name in enumerate(a["item"]):
+            cosine = np.where(b["item"] == name, -np.inf, y @ x[i])
+            top = np.argsort(-cosine, kind="stable")[:k]
+            top = top[cosine[top] > -np.inf]
+            found.append(pd.DataFrame({"item": name, "similar_item": b["item"][top], "similarity": cosine[top]}))
+        return pd.concat(found)
+
+    pairs = left.groupBy("block", "other").cogroup(right.groupBy("block", "other")).applyInPandas(
+        nearest, "item string, similar_item string, similarity double")
+    order = Window.partitionBy("item").orderBy(F.desc("similarity"), "similar_item")
+    ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("item", "rank", "similar_item", "similarity")
+
+
+def recommend_unseen(rec: Recommender, seen: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+    """user, rank, item, prediction: each user's k best items that are not in ``seen`` (user, item).
+
+    A user with n seen items needs at most n + k predictions. Users are served in
+    groups by the size of n, so one heavy user does not lengthen all lists.
+    """
+    counts = seen.join(users, "user", "left_semi").groupBy("user").agg(F.count("*").alias("n"))
+    sized = counts.select("user", F.ceil(F.log2("n")).cast("int").alias("size")).checkpoint()
+    lists = None
+    for row in sized.select("size").distinct().orderBy("size").collect():
+        group = sized.where(F.col("size") == row["size"]).select("user")
+        found = recommend_users(rec, group, k + 2 ** row["size"])
+        lists = found if lists is None else lists.union(found)
+    if lists is None:
+        return seen.limit(0).select("user", F.lit(0).alias("rank"), "item", F.lit(0.0).cast("float").alias("prediction"))
+    order = Window.partitionBy("user").orderBy("rank")
+    new = lists.join(seen.select("user", "item"), ["user", "item"], "left_anti")
+    new = new.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    return new.select("user", F.col("place").alias("rank"), "item", F.col("rating").alias("prediction"))
+
+
 def recommend_all(rec: Recommender, k: int = 10) -> DataFrame:
     """user, rank, item, rating: the k highest predictions of every user.
 

@@ -32,7 +32,9 @@ from reviewlens.operators.tfidf import (
     TfidfIndex,
     _index_ctes,
     _question_ctes,
+    embed_question,
     embed_questions,
+    vocabulary_hint,
 )
 
 HIT_COLUMNS = [
@@ -242,9 +244,28 @@ def search_one(
     return hits.select(*HIT_COLUMNS).orderBy("rank")
 
 
-def distinct_hits(hits: DataFrame) -> DataFrame:
-    """Hits with identical content (product, rating, author, text, score) kept once."""
-    return hits.dropDuplicates(["asin", "overall", "reviewerID", "reviewText", "cosine_similarity"])
+def distinct_hits(prepared: DataFrame, index: TfidfIndex, question: str | None) -> DataFrame:
+    """Every distinct review text of ``prepared`` with its similarity to a question.
+
+    One row per distinct asin, overall, reviewerID and text. The similarity is 0
+    without a shared term and null if the question or the review has no weighted
+    term. Term weights are summed under a hash of the row, so texts do not travel
+    with their terms.
+    """
+    q = embed_question(prepared.sparkSession, question, index).select("term", F.col("weight").alias("q_weight"))
+    q_norm = q.agg(F.sqrt(F.sum(F.col("q_weight") * F.col("q_weight")))).scalar()
+    fields = ["asin", "overall", "reviewerID", "text"]
+    reviews = prepared.select(*fields).distinct().withColumn("row_key", F.xxhash64(*fields))
+    terms = reviews.select("row_key", F.explode(tx.remove_stop_words(tx.tokenize("text"))).alias("term"))
+    vocabulary = vocabulary_hint(index.vocabulary.select("term", "idf"), index.vocabulary_size)
+    weights = terms.groupBy("row_key", "term").count().join(vocabulary, "term").join(F.broadcast(q), "term", "left")
+    weight = F.col("count") * F.col("idf")
+    sums = weights.groupBy("row_key").agg(
+        F.sqrt(F.sum(weight * weight)).alias("norm"), F.coalesce(F.sum(weight * F.col("q_weight")), F.lit(0.0)).alias("dot"))
+    return reviews.join(sums, "row_key", "left").select(
+        "asin", "overall", "reviewerID", F.col("text").alias("reviewText"),
+        F.round(F.try_divide("dot", F.col("norm") * q_norm), 6).alias("cosine_similarity"),
+    )
 
 
 def seed_reviewer(hits: DataFrame) -> DataFrame:

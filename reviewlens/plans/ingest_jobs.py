@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.operators.prepare import prepare_reviews
 from reviewlens.sources import ratings_csv, review_json, writers
 from reviewlens.sources.tables import read_table, spread
 from reviewlens.storage import job_folder
@@ -56,3 +57,10 @@ def convert_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite each raw review file as one JSON array file of its good records."""
     out_root = job_folder(spark, "converted_reviews")
     return writers.convert_review_files(spark, read_table(spark, data_dir, "review_json_lines"), out_root)
+
+
+def load_converted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared reviews read from the JSON array files that ``convert_review_files`` writes."""
+    out_root = job_folder(spark, "converted_reviews")
+    writers.convert_review_files(spark, read_table(spark, data_dir, "review_json_lines"), out_root)
+    return prepare_reviews(review_json.read_search_fields(spark, out_root))

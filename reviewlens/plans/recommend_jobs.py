@@ -132,6 +132,36 @@ def fit_and_store(spark: SparkSession, data_dir: str, folder: str, max_iter: int
     return rc.load(spark, f"{folder}/model")
 
 
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most like each product by learned taste, for product pages."""
+    found = rc.similar_items(fit_and_store(spark, data_dir, job_folder(spark, "similar_products")))
+    return found.select(F.col("item").alias("asin"), "rank", F.col("similar_item").alias("similar_asin"), "similarity")
+
+
+def holdout_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten new products for each reviewer from the training ratings, marked if really rated.
+
+    The lists are written with their precision and recall beside them.
+    """
+    folder = job_folder(spark, "holdout_recommendations")
+    ids, train, test = _holdout(spark, data_dir, folder)
+    # Only products of the training side have factors and can be recommended.
+    rec = rc.fit(train, ids)
+    users = train.select("user").intersect(test.select("user"))
+    lists = rc.recommend_unseen(rec, train, users)
+    rated = test.select("user", "item", F.lit(True).alias("rated"))
+    lists.join(rated, ["user", "item"], "left").select(
+        "user", "rank", "item", "prediction", F.coalesce("rated", F.lit(False)).alias("hit")
+    ).write.parquet(f"{folder}/lists")
+    stored = spark.read.parquet(f"{folder}/lists")
+    wanted = test.join(users, "user", "left_semi").agg(F.count("*")).scalar()
+    hits = stored.agg(F.count_if("hit").alias("hits"), F.count("*").alias("listed"))
+    hits.select(
+        F.try_divide("hits", "listed").alias("precision"), F.try_divide("hits", wanted).alias("recall")
+    ).write.parquet(f"{folder}/report")
+    return stored
+
+
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten predicted products of every reviewer, one row per recommendation."""
     folder = job_folder(spark, "recommend_all")

@@ -147,6 +147,12 @@ def search_reviews_tfidf(spark: SparkSession, data_dir: str, question: str = DEF
     return search.search_one(spark, stored_current_index(spark, data_dir), question)
 
 
+def distinct_hits(spark: SparkSession, data_dir: str, question: str = "great guitar album") -> DataFrame:
+    """All delivered review texts scored against a question, identical rows once."""
+    index = fit_current_index(spark, data_dir)
+    return search.distinct_hits(load_reviews(spark, data_dir), index, question)
+
+
 def search_reviews_tfidf_reference(
     spark: SparkSession, data_dir: str, question: str = DEFAULT_QUESTION
 ) -> DataFrame:

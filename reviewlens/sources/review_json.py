@@ -284,6 +284,17 @@ def read_review_files(spark: SparkSession, path: str) -> DataFrame:
     return parse_review_lines(read_text_lines(spark, path))
 
 
+def read_search_fields(spark: SparkSession, path: str) -> DataFrame:
+    """The five review fields that search uses, from JSON array files at ``path``.
+
+    Strings must be JSON strings; a summary or reviewText of another type is null.
+    """
+    schema = "asin string, overall double, reviewerID string, summary variant, reviewText variant"
+    records = spark.read.schema(schema).option("multiLine", True).option("recursiveFileLookup", True).json(path)
+    texts = [_typed(name, "$", "STRING", "string").alias(name) for name in ("summary", "reviewText")]
+    return records.select("asin", "overall", "reviewerID", *texts)
+
+
 def read_review_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Read review files written as JSON arrays (one array per file).
 

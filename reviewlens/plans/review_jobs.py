@@ -7,6 +7,8 @@ session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from reviewlens.operators import current as cur
 from reviewlens.operators import prepare as prep
 from reviewlens.operators import search, tfidf
 from reviewlens.sources.tables import read_table
-from reviewlens.storage import job_folder
+from reviewlens.storage import checkpoint_root, job_folder
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +114,14 @@ def stored_current_index(
     return tfidf.build_index(_current(spark, data_dir), folder, keep_empty_tokens=keep_empty_tokens)
 
 
+def question_index(spark: SparkSession, data_dir: str, keep_empty_tokens: bool = False) -> tfidf.TfidfIndex:
+    """An index for a single question: only the vocabulary is written, the reviews
+    are scored as they are read."""
+    checkpoint_root(spark)
+    index = fit_current_index(spark, data_dir, keep_empty_tokens)
+    return replace(index, vocabulary=index.vocabulary.checkpoint())
+
+
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5,000 most frequent non-stop-word terms of current reviews."""
     return fit_current_index(spark, data_dir).vocabulary.select("term", "total_count", "rank")
@@ -144,7 +154,7 @@ def embed_question_tfidf(spark: SparkSession, data_dir: str, question: str = DEF
 
 def search_reviews_tfidf(spark: SparkSession, data_dir: str, question: str = DEFAULT_QUESTION) -> DataFrame:
     """Ten reviews most similar to a question by TF-IDF cosine, one per reviewer."""
-    return search.search_one(spark, stored_current_index(spark, data_dir), question)
+    return search.search_one(spark, question_index(spark, data_dir), question)
 
 
 def distinct_hits(spark: SparkSession, data_dir: str, question: str = "great guitar album") -> DataFrame:
@@ -157,7 +167,7 @@ def search_reviews_tfidf_reference(
     spark: SparkSession, data_dir: str, question: str = DEFAULT_QUESTION
 ) -> DataFrame:
     """The legacy TF-IDF ranking: rating first, then cosine distance descending."""
-    index = stored_current_index(spark, data_dir, keep_empty_tokens=True)
+    index = question_index(spark, data_dir, keep_empty_tokens=True)
     return search.search_one(spark, index, question, ranking="reference")
 
 

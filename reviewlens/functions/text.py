@@ -70,11 +70,13 @@ def tokenize(text: Column | str) -> Column:
 def tokenize_keep_empty(text: Column | str) -> Column:
     """Lower-case and split at each whitespace character, keeping empty tokens.
 
-    Empty tokens between separators and at the start stay; trailing ones go.
-    Blank text gives one empty token.
+    Empty tokens between separators and at the start stay; trailing ones go, so
+    white space alone gives no token. A text of length 0 gives one empty token.
     """
-    trimmed = F.regexp_replace(F.lower(_col(text)), WHITESPACE_CLASS + r"+\z", "")
-    return F.split(trimmed, WHITESPACE_CLASS, -1)
+    text = _col(text)
+    trimmed = F.regexp_replace(F.lower(text), WHITESPACE_CLASS + r"+\z", "")
+    blank = (F.length(text) > 0) & (trimmed == "")
+    return F.when(~blank, F.split(trimmed, WHITESPACE_CLASS, -1)).when(blank, F.array().cast("array<string>"))
 
 
 def remove_stop_words(

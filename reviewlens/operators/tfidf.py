@@ -333,7 +333,10 @@ def _sql_tokens(expr: str, clean: bool, keep_empty: bool) -> str:
         "'([\\p{Lu}\\p{Ll}\\p{Lt}])Σ([^\\p{Lu}\\p{Ll}\\p{Lt}]|$)', '\\1ς\\2', 'g'))"
     )
     if keep_empty:
-        split = f"string_split_regex(regexp_replace({lowered}, '[ \\t\\n\\x0B\\f\\r]+$', ''), '[ \\t\\n\\x0B\\f\\r]')"
+        split = (
+            f"CASE WHEN regexp_full_match({expr}, '[ \\t\\n\\x0B\\f\\r]+') THEN [] ELSE "
+            f"string_split_regex(regexp_replace({lowered}, '[ \\t\\n\\x0B\\f\\r]+$', ''), '[ \\t\\n\\x0B\\f\\r]') END"
+        )
     else:
         split = f"list_filter(string_split_regex({lowered}, '[ \\t\\n\\x0B\\f\\r]'), lambda t: t <> '')"
     return f"list_filter({split}, lambda t: t NOT IN ({_STOP_WORDS_SQL}))"

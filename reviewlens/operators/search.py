@@ -106,22 +106,21 @@ def search_relevance(
     # At most k hits per question: the bound comes from the (small) question
     # table, so the hits are not computed twice to size them.
     few = at_most_rows(questions.select(key).distinct(), MAX_BROADCAST_HITS // max(k, 1))
-    hits = _with_text(index, F.broadcast(top) if few else top, prefix)
-    return hits.select(
-        key, "rank", "asin", "productURL", "overall", "reviewerID", "reviewText",
-        "cosine_similarity", (F.lit(1.0) - F.col("cosine_similarity")).alias("cosine_distance"),
-    )
+    return describe_hits(index, F.broadcast(top) if few else top, key, prefix)
 
 
 # Largest hit table (k rows per question) broadcast to the text lookup.
 MAX_BROADCAST_HITS = 1_000_000
 
 
-def _with_text(index: TfidfIndex, top: DataFrame, prefix: str) -> DataFrame:
-    """Join the hits to their review text."""
+def describe_hits(
+    index: TfidfIndex, top: DataFrame, key: str = "question_key", prefix: str = tx.PRODUCT_URL_PREFIX
+) -> DataFrame:
+    """``key`` and HIT_COLUMNS of ranked reviews (key, rank, reviewerID, asin, overall, cosine_similarity)."""
     docs = index.documents.select("reviewerID", "asin", F.col("text").alias("reviewText"))
-    return docs.join(top, ["reviewerID", "asin"]).withColumn(
-        "productURL", tx.product_url("asin", prefix)
+    return docs.join(top, ["reviewerID", "asin"]).select(
+        key, "rank", "asin", tx.product_url("asin", prefix).alias("productURL"), "overall", "reviewerID",
+        "reviewText", "cosine_similarity", (F.lit(1.0) - F.col("cosine_similarity")).alias("cosine_distance"),
     )
 
 
@@ -226,6 +225,43 @@ def search_reference(
     return _fetch_hits(spark, index, ranked, prefix, reference=True)
 
 
+def search_reference_batch(
+    index: TfidfIndex, questions: DataFrame, k: int = 10, key: str = "question_key",
+    prefix: str = tx.PRODUCT_URL_PREFIX,
+) -> DataFrame:
+    """Top-k hits in the legacy order for each of ``questions`` (key, question).
+
+    The rating ranks first, so only picks rated no lower than the k-th best pick
+    can be hits. Those are scored against every question: their dot products are
+    gathered in one small map a review, and each task ranks the questions' rows
+    before any of them is shuffled.
+    """
+    qterms = embed_questions(questions, index, key=key, clean=False)
+    norms = qterms.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("q_norm"))
+    asked = questions.select(key).join(norms, key, "left")
+    picks = index.reviewer_picks()
+    lowest = picks.orderBy(F.desc("overall")).limit(k).agg(F.min("overall")).scalar()
+    terms = bounded_broadcast(
+        qterms.select(key, "term", F.col("weight").alias("q_weight")), MAX_BROADCAST_QUESTION_TERMS)
+    dots = (
+        index.postings.where(F.col("overall") >= lowest).join(terms, "term")
+        .groupBy("reviewerID", "asin", key)
+        .agg(F.sum(F.col("weight") * F.col("q_weight")).alias("dot"))
+        .groupBy("reviewerID", "asin")
+        .agg(F.map_from_entries(F.collect_list(F.struct(key, "dot"))).alias("dots"))
+    )
+    best = picks.where(F.col("overall") >= lowest).join(dots, ["reviewerID", "asin"], "left")
+    scored = best.crossJoin(bounded_broadcast(asked, MAX_BROADCAST_QUESTION_TERMS))
+    dot = F.coalesce(F.try_element_at("dots", F.col(key)), F.lit(0.0))
+    distance = F.round(F.lit(1.0) - F.try_divide(dot, F.col("review_norm") * F.col("q_norm")), 6)
+    top = top_k_per_key(
+        scored.select(key, "reviewerID", "asin", "overall", distance.alias("cosine_distance")), key,
+        [F.desc("overall"), F.desc_nulls_last("cosine_distance"), F.asc("reviewerID")], k,
+    )
+    similar = top.withColumn("cosine_similarity", F.lit(1.0) - F.col("cosine_distance")).drop("cosine_distance")
+    return describe_hits(index, similar, key, prefix)
+
+
 def search_one(
     spark: SparkSession,
     index: TfidfIndex,

@@ -26,8 +26,12 @@ HOLDOUT_SEED = 1234
 HOLDOUT_SHARE = 0.2
 
 
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "product_reviews")
+
+
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cur.latest_ratings(read_table(spark, data_dir, "product_reviews"))
+    return cur.latest_ratings(_deliveries(spark, data_dir))
 
 
 def stored_ids(spark: SparkSession, ratings: DataFrame, folder: str) -> DataFrame:
@@ -36,12 +40,12 @@ def stored_ids(spark: SparkSession, ratings: DataFrame, folder: str) -> DataFram
     return spark.read.parquet(f"{folder}/ids")
 
 
-def _stored_ratings(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+def _stored_ratings(reviews: DataFrame, folder: str) -> DataFrame:
     """Current ratings with their holdout side, written once and read back."""
-    split_by_pair(current_ratings(spark, data_dir), HOLDOUT_SHARE, HOLDOUT_SEED).write.mode(
+    split_by_pair(cur.latest_ratings(reviews), HOLDOUT_SHARE, HOLDOUT_SEED).write.mode(
         "errorifexists"
     ).parquet(f"{folder}/ratings")
-    return spark.read.parquet(f"{folder}/ratings")
+    return reviews.sparkSession.read.parquet(f"{folder}/ratings")
 
 
 def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +81,11 @@ def five_core_filter(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ALS on all current ratings; store model and ids; return the factors."""
-    return rc.factors(fit_and_store(spark, data_dir, job_folder(spark, "als_fit")))
+    return rc.factors(fit_and_store(_deliveries(spark, data_dir), job_folder(spark, "als_fit")))
 
 
 def _holdout(spark: SparkSession, data_dir: str, folder: str):
-    ratings = _stored_ratings(spark, data_dir, folder)
+    ratings = _stored_ratings(_deliveries(spark, data_dir), folder)
     ids = stored_ids(spark, ratings, folder)
     train = ratings.where(F.col("side") == "train")
     test = ratings.where(F.col("side") == "test")
@@ -123,10 +127,11 @@ def tune_als_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/sweep")
 
 
-def fit_and_store(spark: SparkSession, data_dir: str, folder: str, max_iter: int = rc.DEFAULT_MAX_ITER):
-    """Fit ALS on all current ratings, store model and ids under ``folder`` and
-    serve from the stored copy (its lineage starts at the stored factors)."""
-    ratings = _stored_ratings(spark, data_dir, folder)
+def fit_and_store(reviews: DataFrame, folder: str, max_iter: int = rc.DEFAULT_MAX_ITER) -> rc.Recommender:
+    """Fit ALS on the current ratings of ``reviews`` (deliveries), store model and ids under
+    ``folder`` and serve from the stored copy (its lineage starts at the stored factors)."""
+    spark = reviews.sparkSession
+    ratings = _stored_ratings(reviews, folder)
     rec = rc.fit(ratings, stored_ids(spark, ratings, folder), max_iter=max_iter)
     rc.save(rec, f"{folder}/model")
     return rc.load(spark, f"{folder}/model")
@@ -134,7 +139,7 @@ def fit_and_store(spark: SparkSession, data_dir: str, folder: str, max_iter: int
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products most like each product by learned taste, for product pages."""
-    found = rc.similar_items(fit_and_store(spark, data_dir, job_folder(spark, "similar_products")))
+    found = rc.similar_items(fit_and_store(_deliveries(spark, data_dir), job_folder(spark, "similar_products")))
     return found.select(F.col("item").alias("asin"), "rank", F.col("similar_item").alias("similar_asin"), "similarity")
 
 
@@ -165,7 +170,7 @@ def holdout_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten predicted products of every reviewer, one row per recommendation."""
     folder = job_folder(spark, "recommend_all")
-    return rc.recommend_all(fit_and_store(spark, data_dir, folder))
+    return rc.recommend_all(fit_and_store(_deliveries(spark, data_dir), folder))
 
 
 # The reviewer recommend_for_user serves by default: the first reviewer (by id)
@@ -173,7 +178,7 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_for_user(spark: SparkSession, data_dir: str, user: str | None = None) -> DataFrame:
     """The ten recommended products of one reviewer (default: the smallest reviewer id)."""
     folder = job_folder(spark, "recommend_user")
-    rec = fit_and_store(spark, data_dir, folder)
+    rec = fit_and_store(_deliveries(spark, data_dir), folder)
     if user is None:
         wanted = rec.users().agg(F.min("user").alias("user"))
     else:
@@ -185,7 +190,7 @@ def recommend_for_user(spark: SparkSession, data_dir: str, user: str | None = No
 def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the request table in one batch, flagging unknown or missing reviewers."""
     folder = job_folder(spark, "recommend_requests")
-    rec = fit_and_store(spark, data_dir, folder)
+    rec = fit_and_store(_deliveries(spark, data_dir), folder)
     return rc.serve_requests(rec, read_table(spark, data_dir, "recommend_requests"))
 
 
@@ -204,7 +209,7 @@ def save_and_reload_als_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_recommendations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reviewer's ten recommendations as headerless CSV, read back."""
     folder = job_folder(spark, "recommend_csv")
-    recs = rc.recommend_all(fit_and_store(spark, data_dir, folder))
+    recs = rc.recommend_all(fit_and_store(_deliveries(spark, data_dir), folder))
     out = f"{folder}/recommendations_csv"
     writers.write_recommendations_csv(
         recs.select("rating", F.col("user").alias("reviewerID"), F.col("item").alias("asin")), out

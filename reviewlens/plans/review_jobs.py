@@ -18,6 +18,7 @@ from reviewlens.operators import prepare as prep
 from reviewlens.operators import search, tfidf
 from reviewlens.sources.tables import read_table
 from reviewlens.storage import checkpoint_root, job_folder
+from reviewlens.streaming.sinks import MergeOnReadTable
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,17 +29,16 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return cur.latest_texts(_reviews(spark, data_dir))
 
 
-def upsert_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current reviews: the latest received version per (reviewerID, asin).
+def upsert_latest_reviews(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the review deliveries into the current-review table stored at ``table``.
 
-    The job merges the delivery table into a current-review table (empty on
-    a first run) and writes the merged table; merging the same deliveries
-    again gives the same rows.
+    The table holds the latest received version per (reviewerID, asin); it is
+    created if it does not exist, by default in a job folder. A run writes its own
+    rows only, and merging the same deliveries again changes nothing.
     """
-    folder = job_folder(spark, "current_reviews")
-    existing = _reviews(spark, data_dir).limit(0)
-    cur.merge_latest(existing, _reviews(spark, data_dir)).write.parquet(f"{folder}/current")
-    return spark.read.parquet(f"{folder}/current")
+    current = MergeOnReadTable(table or f"{job_folder(spark, 'current_reviews')}/current", cur.latest_reviews)
+    current.upsert(spark, _reviews(spark, data_dir), current.next_batch(spark))
+    return current.read(spark)
 
 
 def dedupe_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,11 +114,11 @@ def stored_current_index(
     return tfidf.build_index(_current(spark, data_dir), folder, keep_empty_tokens=keep_empty_tokens)
 
 
-def question_index(spark: SparkSession, data_dir: str, keep_empty_tokens: bool = False) -> tfidf.TfidfIndex:
+def question_index(current: DataFrame, keep_empty_tokens: bool = False) -> tfidf.TfidfIndex:
     """An index for a single question: only the vocabulary is written, the reviews
     are scored as they are read."""
-    checkpoint_root(spark)
-    index = fit_current_index(spark, data_dir, keep_empty_tokens)
+    checkpoint_root(current.sparkSession)
+    index = tfidf.fit_index(current, keep_empty_tokens=keep_empty_tokens)
     return replace(index, vocabulary=index.vocabulary.checkpoint())
 
 
@@ -154,7 +154,7 @@ def embed_question_tfidf(spark: SparkSession, data_dir: str, question: str = DEF
 
 def search_reviews_tfidf(spark: SparkSession, data_dir: str, question: str = DEFAULT_QUESTION) -> DataFrame:
     """Ten reviews most similar to a question by TF-IDF cosine, one per reviewer."""
-    return search.search_one(spark, question_index(spark, data_dir), question)
+    return search.search_one(spark, question_index(_current(spark, data_dir)), question)
 
 
 def distinct_hits(spark: SparkSession, data_dir: str, question: str = "great guitar album") -> DataFrame:
@@ -167,7 +167,7 @@ def search_reviews_tfidf_reference(
     spark: SparkSession, data_dir: str, question: str = DEFAULT_QUESTION
 ) -> DataFrame:
     """The legacy TF-IDF ranking: rating first, then cosine distance descending."""
-    index = question_index(spark, data_dir, keep_empty_tokens=True)
+    index = question_index(_current(spark, data_dir), keep_empty_tokens=True)
     return search.search_one(spark, index, question, ranking="reference")
 
 

@@ -13,7 +13,7 @@ from reviewlens.plans import recommend_jobs
 from reviewlens.plans.review_jobs import stored_current_index
 from reviewlens.plans.search_jobs import BATCH_HIT_COLUMNS
 from reviewlens.sources import ratings_csv
-from reviewlens.sources.tables import PRODUCT_REVIEWS, read_table_stream
+from reviewlens.sources.tables import PRODUCT_REVIEWS, read_table, read_table_stream
 from reviewlens.storage import job_folder
 from reviewlens.streaming import pipelines
 from reviewlens.streaming.sinks import EpochTable, VersionedTable
@@ -87,7 +87,7 @@ def stream_search_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to streamed recommendation requests from one stored model."""
     folder = job_folder(spark, "stream_requests")
-    recommend_jobs.fit_and_store(spark, data_dir, folder)
+    recommend_jobs.fit_and_store(read_table(spark, data_dir, "product_reviews"), folder)
     stream = read_table_stream(spark, data_dir, "recommend_requests")
     _run(pipelines.serve_recommendations(spark, stream, f"{folder}/model", folder, f"{folder}/_checkpoint"))
     out = EpochTable(f"{folder}/served").read(spark)

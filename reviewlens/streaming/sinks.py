@@ -121,6 +121,10 @@ class MergeOnReadTable:
                     found.append(e)
         return sorted(found)
 
+    def next_batch(self, spark: SparkSession) -> int:
+        """The batch id after the newest recorded one, for callers without ids of their own."""
+        return max(self.complete_deltas(spark), default=-1) + 1
+
     def upsert(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         """Record micro-batch ``batch_id``; compact when enough deltas have gathered."""
         self.reduce(batch).write.mode("overwrite").parquet(self._delta_path(batch_id))

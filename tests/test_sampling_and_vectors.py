@@ -134,7 +134,9 @@ def test_approximate_top_k_serves_every_vector_length(spark, scratch):
     assert dense.approx_top_k(vecs, 102, codes).count() == 0
 
 
-def test_review_vectors_are_means_of_word_vectors(spark):
+@pytest.mark.parametrize("broadcast_words", [500_000, 2])
+def test_review_vectors_are_means_of_word_vectors(spark, monkeypatch, broadcast_words):
+    monkeypatch.setattr(word2vec, "MAX_BROADCAST_WORDS", broadcast_words)
     tokens = spark.createDataFrame(
         [(["guitar", "solo", "guitar"],), (["piano", "album"],), ([],)], "words array<string>"
     )
@@ -142,9 +144,9 @@ def test_review_vectors_are_means_of_word_vectors(spark):
     vec = {r.word: np.array(r.vector, dtype=np.float64) for r in word2vec.word_vectors(model).collect()}
     assert set(vec) == {"guitar", "solo", "piano", "album"}
     probe = spark.createDataFrame(
-        [(["guitar", "solo", "guitar"],), (["piano", "unseen"],), ([],)], "words array<string>"
+        [(0, ["guitar", "solo", "guitar"]), (1, ["piano", "unseen"]), (2, [])], "id int, words array<string>"
     )
-    got = [np.array(r.features) for r in word2vec.mean_vectors(model, probe).collect()]
+    got = [np.array(r.features) for r in word2vec.mean_vectors(model, probe, ("id",)).orderBy("id").collect()]
     np.testing.assert_allclose(got[0], (2 * vec["guitar"] + vec["solo"]) / 3, rtol=1e-6, atol=1e-7)
     np.testing.assert_allclose(got[1], vec["piano"] / 2, rtol=1e-6, atol=1e-7)
     assert got[2].shape == (100,) and not got[2].any()

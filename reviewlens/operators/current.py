@@ -72,6 +72,15 @@ def latest_ratings(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def latest_days(deliveries: DataFrame) -> DataFrame:
+    """reviewerID, asin, received_at, unixReviewTime and overall of each current review.
+
+    All that daily counts need; applying it to its own result changes nothing.
+    """
+    best = deliveries.groupBy("reviewerID", "asin").agg(F.max(F.struct(*VERSION_ORDER[:3])).alias("v"))
+    return best.select("reviewerID", "asin", "v.*")
+
+
 def merge_latest(current: DataFrame, arriving: DataFrame) -> DataFrame:
     """Upsert ``arriving`` deliveries into a current-review table.
 

@@ -99,17 +99,17 @@ def daily_review_counts(
     Each micro-batch upserts into the current-review table, then recounts only
     the days it touched: the days of its own rows and of the versions they
     replace. Other days keep their rows from the previous counts version.
-    Late rows (received 30 days or more after their review day) are also
-    written to a side table of their own.
+    The table kept for this holds dates and ratings only. Late rows (received 30
+    days or more after their review day) are also written to a side table.
     """
-    current_table = current_review_table(f"{out_root}/current")
+    current_table = MergeOnReadTable(f"{out_root}/current", cur.latest_days)
     counts_table = VersionedTable(f"{out_root}/daily")
     late_rows = EpochTable(f"{out_root}/late")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(cur.REVIEW_COLUMNS).persist()
         late_rows.write(batch.where(is_late(F.col("unixReviewTime"), F.col("received_at"))), batch_id)
-        prev = current_table.read(spark, as_of=batch_id - 1, schema=PRODUCT_REVIEWS)
+        prev = current_table.read(spark, as_of=batch_id - 1)
         current_table.upsert(spark, batch, batch_id)
         if not counts_table.is_complete(spark, batch_id):
             keys = batch.select("reviewerID", "asin").distinct()
@@ -121,7 +121,7 @@ def daily_review_counts(
                     )
                 )
             touched = touched.distinct()
-            now = current_table.read(spark, as_of=batch_id, schema=PRODUCT_REVIEWS)
+            now = current_table.read(spark, as_of=batch_id)
             fresh = daily_counts(
                 now.join(F.broadcast(touched), review_day(F.col("unixReviewTime")) == touched["review_day"], "left_semi")
             )

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from reviewlens.operators import current as cur
-from reviewlens.sources.tables import PRODUCT_REVIEWS
+from reviewlens.plans.review_jobs import upsert_latest_reviews
+from reviewlens.sources.tables import PRODUCT_REVIEWS, read_table
 
 T0 = dt.datetime(2020, 1, 1, 12, 0, 0)
 
@@ -17,7 +18,7 @@ def review(rid, asin, overall, received, text="t", vote=None, unix=1577836800, s
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_latest_version_wins_and_repeats_count_once(spark):
@@ -62,6 +63,16 @@ def test_result_does_not_depend_on_order_batches_or_repeats(spark, sf_tiny):
     assert rows(cur.merge_latest(merged, reviews)) == once
 
 
+def test_upsert_merges_into_the_stored_table(spark, sf_tiny, odd_dir, scratch):
+    table = f"{scratch}/current"
+    first = rows(upsert_latest_reviews(spark, sf_tiny, table))
+    both = rows(upsert_latest_reviews(spark, odd_dir, table))
+    assert rows(upsert_latest_reviews(spark, sf_tiny, table)) == both  # the same deliveries again
+    small, odd = (read_table(spark, folder, "product_reviews") for folder in (sf_tiny, odd_dir))
+    assert first == rows(cur.latest_reviews(small))
+    assert both == rows(cur.latest_reviews(small.unionByName(odd)))
+
+
 def test_dedupe_counts_copies_and_keeps_versions(spark):
     data = [
         review("U1", "P1", 3.0, T0),
@@ -94,5 +105,7 @@ def test_narrow_current_tables_agree_with_the_full_one(spark, odd_dir):
     full = cur.latest_reviews(reviews)
     texts = cur.latest_texts(reviews)
     assert texts.exceptAll(full.select(texts.columns)).count() == 0 and texts.count() == full.count()
+    days = cur.latest_days(reviews)
+    assert days.exceptAll(full.select(days.columns)).count() == 0
     ratings = full.select("asin", "reviewerID", "overall", "unixReviewTime")
     assert cur.latest_ratings(reviews).exceptAll(ratings).count() == 0

@@ -9,6 +9,10 @@ import shutil
 from pyspark.sql import functions as F
 
 from reviewlens.operators import current as cur
+from reviewlens.operators import recommend as rc
+from reviewlens.operators import tfidf
+from reviewlens.operators.questions import check_questions
+from reviewlens.plans.search_jobs import BATCH_HIT_COLUMNS, search_questions_tfidf
 from reviewlens.sources import ratings_csv
 from reviewlens.sources.tables import PRODUCT_REVIEWS, RAW_LINES, read_table
 from reviewlens.streaming import pipelines
@@ -96,18 +100,69 @@ def test_rating_stream_has_each_line_once_after_replay(spark, sf_small, scratch)
     assert rows(bad) == rows(ratings_csv.quarantined_ratings(parsed))
 
 
-def test_daily_counts_stream_equals_the_batch_count(spark, sf_small, scratch):
-    reviews = read_table(spark, sf_small, "product_reviews")
-    files = split_into_files(reviews, scratch, 3)
-    src = os.path.join(scratch, "src")
+def stop_and_replay(spark, table, scratch, start, parts=3):
+    """Stream ``table`` in files: all but one, a stop, the last one, and that batch once more.
+
+    ``start(stream, out, checkpoint)`` starts the query; returns its output folder.
+    """
+    files = split_into_files(table, scratch, parts)
+    src, out, ckpt = (os.path.join(scratch, name) for name in ("src", "out", "ckpt"))
     os.makedirs(src)
-    for f in files:
+
+    def resume():
+        stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(src)
+        run(start(stream, out, ckpt))
+
+    for f in files[:-1]:
         shutil.copy(f, src)
-    stream = spark.readStream.schema(PRODUCT_REVIEWS).option("maxFilesPerTrigger", 1).parquet(src)
-    out = os.path.join(scratch, "out")
-    run(pipelines.daily_review_counts(spark, stream, out, os.path.join(scratch, "ckpt")))
+    resume()
+    shutil.copy(files[-1], src)
+    resume()
+    forget_last_commit(ckpt)
+    resume()
+    return out
+
+
+def test_daily_counts_stream_equals_the_batch_count(spark, sf_small, scratch):
+    reviews = read_table(spark, sf_small, "product_reviews")
+    out = stop_and_replay(
+        spark, reviews, scratch, lambda stream, *paths: pipelines.daily_review_counts(spark, stream, *paths))
     got = VersionedTable(os.path.join(out, "daily")).read_latest(spark)
     want = pipelines.daily_counts(cur.latest_reviews(reviews))
     assert rows(got.select("review_day", "n_reviews", "avg_overall", "n_late")) == rows(want)
     late = EpochTable(os.path.join(out, "late")).read(spark)
     assert late.count() == reviews.where(pipelines.is_late(F.col("unixReviewTime"), F.col("received_at"))).count()
+
+
+def test_index_refresh_stream_equals_the_batch_index(spark, sf_tiny, scratch):
+    reviews = read_table(spark, sf_tiny, "product_reviews")
+    out = stop_and_replay(
+        spark, reviews, scratch, lambda stream, *paths: pipelines.refresh_tfidf_index(spark, stream, *paths), parts=2)
+    want = tfidf.fit_index(cur.latest_texts(reviews))
+    columns = ["reviewerID", "asin", "term", "count"]
+    assert rows(pipelines.latest_index(spark, out).postings.select(columns)) == rows(want.postings.select(columns))
+
+
+def test_question_stream_answers_each_question_once(spark, sf_tiny, scratch):
+    reviews, questions = (read_table(spark, sf_tiny, name) for name in ("product_reviews", "search_questions"))
+    index = tfidf.build_index(cur.latest_texts(reviews), os.path.join(scratch, "index"))
+    out = stop_and_replay(
+        spark, questions, scratch, lambda stream, *paths: pipelines.answer_questions(spark, stream, index, *paths))
+    checked = check_questions(questions)
+    got = EpochTable(os.path.join(out, "hits")).read(spark).select(BATCH_HIT_COLUMNS)
+    assert rows(got) == rows(search_questions_tfidf(checked, index))
+    rejected = EpochTable(os.path.join(out, "rejected")).read(spark).select("question_id")
+    assert rows(rejected) == rows(checked.where("not accepted").select("question_id"))
+
+
+def test_request_stream_serves_each_request_once(spark, sf_tiny, scratch):
+    ratings = cur.latest_ratings(read_table(spark, sf_tiny, "product_reviews"))
+    model = os.path.join(scratch, "model")
+    rc.save(rc.fit(ratings, max_iter=2), model)
+    requests = read_table(spark, sf_tiny, "recommend_requests")
+    out = stop_and_replay(
+        spark, requests, scratch, lambda stream, *paths: pipelines.serve_recommendations(spark, stream, model, *paths))
+    columns = ["request_id", "status", "rank", "item", "rating"]
+    got = EpochTable(os.path.join(out, "served")).read(spark).select(columns)
+    want = rc.serve_requests(rc.load(spark, model), requests).select(columns)
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)

@@ -122,3 +122,24 @@ def test_search_then_recommend_serves_the_top_hits_author(spark, sf_tiny):
     check_recommendation_laws(recs, users_col="reviewerID", item_col="asin")
     with pytest.raises(ValueError):
         embedding_jobs.search_then_recommend(spark, sf_tiny, method="GLOVE")
+
+
+def test_a_saved_model_predicts_as_before(spark, sf_tiny):
+    rows = recommend_jobs.save_and_reload_als_model(spark, sf_tiny).collect()
+    assert rows and all(r.prediction_saved == r.prediction_loaded for r in rows)
+
+
+def test_word_vectors_cover_all_tokens_and_reviews(spark, sf_tiny):
+    tokens = review_jobs.tokenize_reviews(spark, sf_tiny)
+    vectors = embedding_jobs.word2vec_vectors(spark, sf_tiny)
+    words = tokens.select(F.explode("words").alias("word")).distinct()
+    assert vectors.select("word").exceptAll(words).count() == 0 and vectors.count() == words.count()
+    assert vectors.where(F.size("vector") != 100).count() == 0
+    reviews = embedding_jobs.review_word2vec_vectors(spark, sf_tiny)
+    assert reviews.count() == tokens.count() and reviews.where(F.size("features") != 100).count() == 0
+
+
+def test_search_then_recommend_takes_a_sample(spark, sf_tiny):
+    recs = embedding_jobs.search_then_recommend(spark, sf_tiny, method="word2vec", fraction=0.5).collect()
+    check_recommendation_laws(recs, users_col="reviewerID", item_col="asin")
+    assert len({r.reviewerID for r in recs}) == 1

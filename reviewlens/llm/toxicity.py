@@ -5,10 +5,13 @@ of), negation and reported speech. The roles of a clause then pass through small
 transducers composed into one scan: a negation reaches the next few words, a
 reporting verb the rest of its clause, a target all of it. Every insult or threat
 leaves the scan as a pattern, such as "insult at a target" or "reported threat",
-and each pattern has a weight. A text is scored by the patterns of its clauses.
+and each pattern has a weight. A text is scored by the patterns of its clauses, by
+their number and by how densely they stand in it.
 
 Insults are learned from labelled texts as whole words and word stems, so new
-endings and compounds of a known stem count too. Weights are learned as well.
+endings and compounds of a known stem count too. A term needs the same evidence
+whatever the number of labels, so those of a rare language are learned as well.
+Weights are learned too.
 """
 
 from __future__ import annotations
@@ -27,8 +30,10 @@ from reviewlens.sources.tables import read_table
 MAX_TRAINING_ROWS = 10_000
 STEM_BYTES = (4, 5, 6, 7)
 MIN_TEXTS = 4
-MIN_SHARE = 0.03
-MIN_RATIO = 30.0
+MIN_RATIO = 8.0
+# Bound on the chance that a harmless term is found in so many toxic texts.
+MAX_CHANCE = 1e-7
+COPY_WORDS = 3
 NEGATION_REACH = 3
 CLAUSE_ENDS = byte_set(b".!?;:\n")
 # Words of each role in English, German, French and Spanish.
@@ -40,6 +45,7 @@ ROLES = {
     "report": "said says wrote claimed called quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
 PATTERNS = 16
+FEATURES = 2 * PATTERNS + 1
 
 
 @dataclass
@@ -112,15 +118,30 @@ def clause_patterns(data: np.ndarray, offsets: np.ndarray, insults: dict[int, np
 _ROLE_HASHES = {role: _words(words) for role, words in ROLES.items()}
 
 
-def _features(counts: np.ndarray) -> np.ndarray:
-    """Pattern counts on a log scale, and whether any pattern was found."""
-    return np.hstack([np.log1p(counts), counts.sum(axis=1, keepdims=True) > 0])
+def _features(data: np.ndarray, offsets: np.ndarray, insults: dict[int, np.ndarray]) -> np.ndarray:
+    """Pattern counts of each text and for each 1000 bytes of it on a log scale, and whether any was found."""
+    counts = clause_patterns(data, offsets, insults)
+    density = 1000 * counts / np.maximum(np.diff(offsets), 1)[:, None]
+    return np.hstack([np.log1p(counts), np.log1p(density), counts.sum(axis=1, keepdims=True) > 0])
+
+
+def _copy_key(texts: pa.Array) -> pa.Array:
+    """The smallest hash of a text's runs of three words, which near copies mostly share."""
+    keys = [np.zeros(0, np.uint64)]
+    for data, offsets in text_runs(texts):
+        starts, ends, row = word_spans(data, offsets, NOT_LETTERS)
+        last = np.minimum(np.arange(len(row)) + COPY_WORDS, np.searchsorted(row, row, "right")) - 1
+        smallest = np.full(len(offsets) - 1, np.iinfo(np.uint64).max)
+        np.minimum.at(smallest, row, SpanHasher(data).hashes(starts, ends[last]))
+        keys.append(smallest)
+    return pa.array(np.concatenate(keys).view(np.int64))
 
 
 def learn_insults(sample: DataFrame) -> dict[int, np.ndarray]:
     """Words and stems that occur in toxic texts and hardly in others.
 
-    ``sample`` has text (lower case) and label. Texts with the same words count once.
+    ``sample`` has text (lower case) and label. Near copies count once, so that the
+    words of a text that was copied often are not taken for insults.
     """
 
     def count(batches):
@@ -141,14 +162,19 @@ def learn_insults(sample: DataFrame) -> dict[int, np.ndarray]:
                         ["stem", "term", "toxic", "clean"])
                 at += len(offsets) - 1
 
-    texts = sample.dropDuplicates(["text"])
+    one = F.min(F.struct(F.xxhash64("text"), "text", "label")).alias("one")
+    texts = sample.groupBy(F.arrow_udf(_copy_key, "long")("text")).agg(one).select("one.text", "one.label")
     totals = texts.agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).first()
     toxic, clean = totals["toxic"] or 0, totals["n"] - (totals["toxic"] or 0)
     ratio = (F.col("toxic") / max(toxic, 1)) / ((F.col("clean") + 0.1) / max(clean, 1))
+    # Chernoff's bound for drawing this many toxic texts or more among those with the term.
+    n, share = F.col("toxic") + F.col("clean"), max(toxic, 1) / max(toxic + clean, 1)
+    surprise = F.col("toxic") * F.log(F.col("toxic") / n / share) + F.when(
+        F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / n / (1 - share))).otherwise(0)
     found = (
         texts.mapInArrow(count, "stem int, term long, toxic long, clean long")
         .groupBy("stem", "term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .filter((F.col("toxic") >= max(MIN_TEXTS, MIN_SHARE * toxic)) & (ratio >= MIN_RATIO))
+        .filter((F.col("toxic") >= MIN_TEXTS) & (ratio >= MIN_RATIO) & (surprise >= -np.log(MAX_CHANCE)))
         .select("stem", "term").toPandas()
     )
     return {int(stem): np.sort(part["term"].to_numpy().view(np.uint64)) for stem, part in found.groupby("stem")}
@@ -159,13 +185,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     sample = with_labels(docs, labels, "toxic", max_rows).select(F.lower("text").alias("text"), "label")
     insults = learn_insults(sample)
 
-    def patterns(texts: pa.Array) -> pa.Array:
-        parts = [clause_patterns(*run, insults) for run in text_runs(texts)]
-        return pa.array(list(np.concatenate([np.zeros((0, PATTERNS)), *parts])), pa.list_(pa.float64()))
+    def features(texts: pa.Array) -> pa.Array:
+        rows = [row for run in text_runs(texts) for row in _features(*run, insults)]
+        return pa.array(rows, pa.list_(pa.float64()))
 
-    counted = sample.select(F.arrow_udf(patterns, "array<double>")("text").alias("counts"), "label")
-    groups = counted.groupBy("counts", "label").count().orderBy("counts", "label").toPandas()
-    x = _features(np.array(groups["counts"].tolist()).reshape(-1, PATTERNS))
+    found = sample.select(F.arrow_udf(features, "array<double>")("text").alias("features"), "label")
+    groups = found.groupBy("features", "label").count().orderBy("features", "label").toPandas()
+    x = np.array(groups["features"].tolist()).reshape(-1, FEATURES)
     y, n = groups["label"].to_numpy(float), groups["count"].to_numpy(float)
     bias, weights = 0.0, np.zeros(x.shape[1])
     # Gradient steps of a logistic regression in which patterns can only add toxicity.
@@ -180,7 +206,7 @@ def toxicity_score(text: Column, grammar: ToxicGrammar) -> Column:
     """Probability that a text is toxic, from its whole text; null counts as empty."""
 
     def score(texts: pa.Array) -> pa.Array:
-        parts = [_features(clause_patterns(*run, grammar.insults)) @ grammar.weights for run in text_runs(texts)]
+        parts = [_features(*run, grammar.insults) @ grammar.weights for run in text_runs(texts)]
         return pa.array(1 / (1 + np.exp(-(grammar.bias + np.concatenate([np.zeros(0), *parts])))))
 
     return F.arrow_udf(score, "double")(F.lower(text))

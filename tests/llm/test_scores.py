@@ -97,6 +97,20 @@ def test_toxic_stems_are_learned_from_labels(spark):
     assert docs.select(toxicity.toxicity_score(F.col("text"), none)).distinct().count() == 1
 
 
+def test_insults_of_a_rare_language_are_learned(spark):
+    rng = random.Random(8)
+    # Made-up insults: "grumf" in 400 toxic texts, "zolk" in 10 that are in another language.
+    rows = [(sentence(rng, "aa", 30) + " grumf" * (i % 10 == 0), i % 10 == 0) for i in range(4000)]
+    rows += [(sentence(rng, "bb", 30) + " zolk" * (i % 10 == 0), i % 10 == 0) for i in range(100)]
+    # Near copies of one toxic text teach no insult.
+    copied = sentence(rng, "aa", 60)
+    rows += [(f"{copied} harmless grumf {'x' * i}", True) for i in range(1, 21)]
+    sample = spark.createDataFrame([(text, int(toxic)) for text, toxic in rows], "text string, label int")
+    words = toxicity.learn_insults(sample)[0]
+    assert toxicity._in(toxicity._words("grumf"), words).all() and toxicity._in(toxicity._words("zolk"), words).all()
+    assert not toxicity._in(toxicity._words("harmless"), words).any()
+
+
 def test_clause_patterns():
     text = "You are a grumf. He said grumf; not a grumf, kill them grumf"  # made-up insult
     data = np.frombuffer(text.lower().encode(), np.uint8)

@@ -14,7 +14,7 @@ from reviewlens.operators.sizing import at_most_rows
 from reviewlens.sources.tables import read_table
 from reviewlens.storage import checkpoint_root
 
-MAX_RATIO = 0.02
+MAX_RATIO = 0.005
 MIN_PAGES = 3
 MAX_BROADCAST_LINES = 500_000
 HOST_PARTS = 64

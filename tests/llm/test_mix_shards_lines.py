@@ -66,6 +66,13 @@ def test_every_row_gets_one_shard(spark):
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
 
+def test_a_licence_line_on_one_page_in_a_hundred_goes(spark):
+    rows = [("a", f"body {i}" + "\nAll rights reserved." * (i % 100 == 0)) for i in range(1000)]
+    rows += [("a", "quoted twice\nbody")] * 2
+    got = boilerplate.drop_site_lines(spark.createDataFrame(rows, "host string, text string"))
+    assert Counter(r.dropped_lines for r in got.collect()) == {0: 992, 1: 10}
+
+
 @pytest.mark.parametrize("broadcast_lines", [500_000, 0])
 def test_lines_frequent_on_their_own_site_go(spark, monkeypatch, broadcast_lines):
     monkeypatch.setattr(boilerplate, "MAX_BROADCAST_LINES", broadcast_lines)

@@ -45,7 +45,9 @@ ROLES = {
     "report": "said says wrote claimed called quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
 PATTERNS = 16
-FEATURES = 2 * PATTERNS + 1
+FEATURES = 2 * PATTERNS
+# A negation, a reporting verb or a missing target leaves at most this part of a pattern's weight.
+QUALIFIED = 0.8
 
 
 @dataclass
@@ -119,10 +121,23 @@ _ROLE_HASHES = {role: _words(words) for role, words in ROLES.items()}
 
 
 def _features(data: np.ndarray, offsets: np.ndarray, insults: dict[int, np.ndarray]) -> np.ndarray:
-    """Pattern counts of each text and for each 1000 bytes of it on a log scale, and whether any was found."""
+    """Pattern counts of each text and for each 1000 bytes of it on a log scale."""
     counts = clause_patterns(data, offsets, insults)
     density = 1000 * counts / np.maximum(np.diff(offsets), 1)[:, None]
-    return np.hstack([np.log1p(counts), np.log1p(density), counts.sum(axis=1, keepdims=True) > 0])
+    return np.hstack([np.log1p(counts), np.log1p(density)])
+
+
+def _weight_parts() -> np.ndarray:
+    """Matrix that turns any parts of 0 or more into pattern weights in order.
+
+    A part counts for its own pattern and, in full or more, for every pattern of the
+    same kind with fewer qualifiers, so a direct insult outweighs a negated or reported one.
+    """
+    qualifiers = np.arange(PATTERNS) ^ 8  # A missing target qualifies, a target does not.
+    own, other = qualifiers[:, None], qualifiers[None, :]
+    number = np.array([int(q >> 1).bit_count() for q in qualifiers])[:, None]
+    parts = np.where((own % 2 == other % 2) & (own & other == own), QUALIFIED**number, 0)
+    return np.kron(np.eye(2), parts)
 
 
 def _copy_key(texts: pa.Array) -> pa.Array:
@@ -193,13 +208,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     groups = found.groupBy("features", "label").count().orderBy("features", "label").toPandas()
     x = np.array(groups["features"].tolist()).reshape(-1, FEATURES)
     y, n = groups["label"].to_numpy(float), groups["count"].to_numpy(float)
-    bias, weights = 0.0, np.zeros(x.shape[1])
+    to_weights = _weight_parts()
+    x, bias, parts = x @ to_weights, 0.0, np.zeros(FEATURES)
     # Gradient steps of a logistic regression in which patterns can only add toxicity.
+    step = 4 / (1 + n @ (x * x).sum(axis=1) / max(n.sum(), 1))
     for _ in range(3000 if len(y) else 0):
-        error = n * (1 / (1 + np.exp(-(bias + x @ weights))) - y) / n.sum()
-        bias -= 2.0 * error.sum()
-        weights = np.maximum(weights - 2.0 * (x.T @ error + 1e-4 * (weights - 1)), 0)
-    return ToxicGrammar(insults, bias, weights)
+        error = n * (1 / (1 + np.exp(-(bias + x @ parts))) - y) / n.sum()
+        bias -= step * error.sum()
+        parts = np.maximum(parts - step * (x.T @ error + 1e-4 * (parts - 1)), 0)
+    return ToxicGrammar(insults, bias, to_weights @ parts)
 
 
 def toxicity_score(text: Column, grammar: ToxicGrammar) -> Column:

@@ -111,6 +111,18 @@ def test_insults_of_a_rare_language_are_learned(spark):
     assert not toxicity._in(toxicity._words("harmless"), words).any()
 
 
+def test_direct_insults_score_above_negated_and_reported_ones(spark):
+    rng = random.Random(9)
+    # Made-up insult that the labelled texts only deny.
+    rows = [(i, sentence(rng, "aa", 20) + ". you are not " + ("grumf" if i % 2 else "ba"), i % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    grammar = toxicity.train_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    texts = [("you are one grumf",), ("you are not grumf",), ("dear you are grumf",), ("said you are grumf",)]
+    scores = spark.createDataFrame(texts, "text string").select("text", toxicity.toxicity_score(F.col("text"), grammar))
+    direct, negated, plain, reported = (dict(scores.collect())[text] for text, in texts)
+    assert direct > negated and plain > reported
+
+
 def test_clause_patterns():
     text = "You are a grumf. He said grumf; not a grumf, kill them grumf"  # made-up insult
     data = np.frombuffer(text.lower().encode(), np.uint8)

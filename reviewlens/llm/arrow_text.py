@@ -49,6 +49,11 @@ def byte_set(chars: bytes) -> np.ndarray:
     return table
 
 
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """``data`` with the bytes of A-Z lower-cased and all others as they are."""
+    return data + np.where((data >= 65) & (data <= 90), np.uint8(32), np.uint8(0))
+
+
 WHITE_SPACE = byte_set(b" \t\n\r\x0b\x0c")
 # ASCII characters that are no letters; every byte of a non-ASCII character counts as a letter.
 NOT_LETTERS = byte_set(bytes(b for b in range(128) if not chr(b).isalpha()))

@@ -13,7 +13,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round links every node's larger neighbours to its smallest neighbour,
     then its smaller ones, until only stars around the smallest nodes are left.
     Rows stay at most as many as the links; each round is written to the
-    checkpoint folder, so a lost executor repeats one round at most.
+    checkpoint folder, so a lost executor repeats one round at most. So are the
+    smallest neighbours before they are joined: Spark can then split the links of
+    a node that has very many.
     """
     larger, smaller = F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")
     links = links.filter("a <> b").select(larger, smaller).distinct().checkpoint()
@@ -21,9 +23,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("v", "u"))
         low = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+        low = low.checkpoint()
         links = both.join(low, "u").filter("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         links = links.distinct()
-        low = links.groupBy("u").agg(F.min("v").alias("low"))
+        low = links.groupBy("u").agg(F.min("v").alias("low")).checkpoint()
         links = (
             links.join(low, "u").filter("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
             .union(low)

@@ -77,6 +77,15 @@ def word_spans(
     return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
 
+def span_values(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of each span as one value; spans are in order and do not overlap."""
+    if not len(starts):
+        return pa.array([], pa.large_binary())
+    edges = np.column_stack([starts, ends]).ravel().astype(np.int64)
+    spans = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    return spans.take(pa.array(np.arange(0, len(edges) - 1, 2)))
+
+
 class SpanHasher:
     """64-bit hashes of spans of one buffer; equal bytes have equal hashes."""
 

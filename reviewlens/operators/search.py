@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
+from reviewlens.operators import impact
 from reviewlens.operators.sizing import at_most_rows, bounded_broadcast
 from reviewlens.operators.tfidf import (
     FILTERED_TOKENS_KEEP_EMPTY_SQL,
@@ -36,6 +37,7 @@ from reviewlens.operators.tfidf import (
     embed_questions,
     vocabulary_hint,
 )
+from reviewlens.storage import checkpoint_root
 
 HIT_COLUMNS = [
     "rank", "asin", "productURL", "overall", "reviewerID", "reviewText",
@@ -46,19 +48,27 @@ HIT_COLUMNS = [
 MAX_BROADCAST_QUESTION_TERMS = 1_000_000
 
 
-def score_relevance(index: TfidfIndex, qterms: DataFrame, key: str = "question_key") -> DataFrame:
+def with_norms(qterms: DataFrame, key: str = "question_key") -> DataFrame:
+    """key, term, q_weight and q_norm of question terms (key, term, count, weight)."""
+    norms = qterms.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("q_norm"))
+    return qterms.select(key, "term", F.col("weight").alias("q_weight")).join(norms, key)
+
+
+def score_relevance(
+    index: TfidfIndex, qterms: DataFrame, key: str = "question_key", reviews: DataFrame | None = None
+) -> DataFrame:
     """Cosine similarity of each review sharing a term with a question.
 
+    With ``reviews`` (key, reviewerID, asin), only of these: the postings of all
+    others are dropped before anything is shuffled.
     Returns key, reviewerID, asin, overall, cosine_similarity (rounded, > 0).
     """
-    qnorms = qterms.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("q_norm"))
-    q = qterms.select(key, "term", F.col("weight").alias("q_weight")).join(qnorms, key)
-    q = bounded_broadcast(q, MAX_BROADCAST_QUESTION_TERMS)
-    dots = (
-        index.postings.join(q, "term")
-        .groupBy(key, "reviewerID", "asin", "overall", "review_norm", "q_norm")
-        .agg(F.sum(F.col("weight") * F.col("q_weight")).alias("dot"))
-    )
+    q = bounded_broadcast(with_norms(qterms, key), MAX_BROADCAST_QUESTION_TERMS)
+    shared = index.postings.join(q, "term")
+    if reviews is not None:
+        shared = shared.join(bounded_broadcast(reviews, MAX_BROADCAST_HITS), [key, "reviewerID", "asin"], "left_semi")
+    dots = shared.groupBy(key, "reviewerID", "asin", "overall", "review_norm", "q_norm").agg(
+        F.sum(F.col("weight") * F.col("q_weight")).alias("dot"))
     sim = F.round(F.try_divide(F.col("dot"), F.col("review_norm") * F.col("q_norm")), 6)
     return dots.select(key, "reviewerID", "asin", "overall", sim.alias("cosine_similarity")).where(
         F.col("cosine_similarity") > 0
@@ -96,11 +106,17 @@ def search_relevance(
     key: str = "question_key",
     prefix: str = tx.PRODUCT_URL_PREFIX,
 ) -> DataFrame:
-    """Top-k hits per question by cosine similarity; ``questions`` has key, question."""
-    qterms = embed_questions(questions, index, key=key, clean=True)
-    best = best_per_reviewer(score_relevance(index, qterms, key), key)
+    """Top-k hits per question by cosine similarity; ``questions`` has key, question.
+
+    Only reviews that can be hits are scored; see ``impact`` for how they are found.
+    """
+    checkpoint_root(questions.sparkSession)
+    qterms = embed_questions(questions, index, key=key, clean=True).checkpoint()
+    asked = impact.asked_blocks(index.term_blocks(), with_norms(qterms, key), key).checkpoint()
+    least = impact.score_to_reach(index.postings, impact.strongest_blocks(asked, key), key, k)
+    reviews = impact.reviews_in(index.postings, impact.needed_blocks(asked, least, key), key).checkpoint()
     top = top_k_per_key(
-        best, key,
+        best_per_reviewer(score_relevance(index, qterms, key, reviews), key), key,
         [F.desc("cosine_similarity"), F.desc("overall"), F.asc("reviewerID")], k,
     )
     # At most k hits per question: the bound comes from the (small) question

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import text as tx
 from reviewlens.operators.current import LATEST_REVIEWS_SQL
+from reviewlens.operators.impact import term_blocks
 from reviewlens.operators.prepare import review_words
 
 DEFAULT_VOCABULARY_SIZE = 5000
@@ -46,6 +47,8 @@ class TfidfIndex:
     num_docs:   one row, column m
     picks:      reviewerID, overall, asin, review_norm: each reviewer's
                 lowest-rated review (then lowest asin), for the legacy ranking
+    blocks:     term, block, best, n_postings: the postings of each term by impact
+                (see ``impact``)
     """
 
     postings: DataFrame
@@ -55,11 +58,16 @@ class TfidfIndex:
     vocabulary_size: int
     keep_empty_tokens: bool
     picks: DataFrame | None = None
+    blocks: DataFrame | None = None
 
     def reviewer_picks(self) -> DataFrame:
         """Stored picks when the index has them, else computed from the documents."""
         return self.picks if self.picks is not None else lowest_rated_per_reviewer(self.documents)
 
+    def term_blocks(self) -> DataFrame:
+        """Stored impact blocks when the index has them, else computed from the postings."""
+        return self.blocks if self.blocks is not None else term_blocks(self.postings)
+
 
 def lowest_rated_per_reviewer(documents: DataFrame) -> DataFrame:
     """reviewerID, overall, asin, review_norm of each reviewer's lowest-rated
@@ -195,6 +203,8 @@ def build_index(
         lowest_rated_per_reviewer(
             spark.read.parquet(f"{folder}/documents").select("reviewerID", "overall", "asin", "review_norm")
         ).write.mode(mode).parquet(f"{folder}/picks")
+        # At most a few dozen blocks a term.
+        term_blocks(spark.read.parquet(f"{folder}/postings")).write.mode(mode).parquet(f"{folder}/blocks")
         spark.createDataFrame(
             [(m, vocabulary_size, keep_empty_tokens)], "m bigint, vocabulary_size int, keep_empty_tokens boolean"
         ).coalesce(1).write.mode(mode).parquet(f"{folder}/meta")
@@ -216,6 +226,7 @@ def read_index(spark: SparkSession, folder: str) -> TfidfIndex:
         vocabulary_size=int(meta["vocabulary_size"]),
         keep_empty_tokens=bool(meta["keep_empty_tokens"]),
         picks=spark.read.parquet(f"{folder}/picks"),
+        blocks=spark.read.parquet(f"{folder}/blocks"),
     )
 
 

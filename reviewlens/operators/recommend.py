@@ -22,6 +22,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlens.operators.best_items import best_items
 from reviewlens.storage import checkpoint_root
 
 
@@ -139,8 +140,7 @@ def als_estimator(
 # Blocks of users and of items. Starting factors depend on it, so it is a setting
 # of the model and does not follow the data or the cluster; large tables want more.
 DEFAULT_BLOCKS = 10
-# Users or items scored together in one block of recommend_all.
-RECOMMEND_BLOCK = 16384
+# Items compared together in similar_items.
 SIMILARITY_BLOCK = 4096
 
 
@@ -171,13 +171,16 @@ def sweep_iterations(
     seed: int = DEFAULT_SEED,
     parallelism: int = 4,
     blocks: int = DEFAULT_BLOCKS,
+    errors_folder: str | None = None,
 ) -> list[tuple[int, float | None, int]]:
     """(max_iter, rmse, n_scored) for one ALS fit per iteration count.
 
     Both sides are encoded once and persisted; the fits are independent Spark
     jobs submitted from a few driver threads at once (as MLlib's tuning
     estimators do), so small fits share the cluster instead of queueing.
-    Only one (rmse, count) pair per fit comes back to the driver.
+    Only one (rmse, count) pair per fit comes back to the driver. With
+    ``errors_folder``, each fit's squared errors are written there (user_idx,
+    item_idx, squared) under its ``max_iter``.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -188,6 +191,10 @@ def sweep_iterations(
     def one(n: int) -> tuple[int, float | None, int]:
         model = als_estimator(n, rank, reg, seed, blocks).fit(train_enc)
         scored = model.transform(test_enc).withColumn("prediction", F.col("prediction").cast("float"))
+        if errors_folder:
+            error = F.col("prediction").cast("double") - F.col("rating")
+            scored.select("user_idx", "item_idx", (error * error).alias("squared")).write.parquet(
+                f"{errors_folder}/max_iter={n}")
         r = rmse(scored).first()
         return n, r["rmse"], r["n_scored"]
 
@@ -302,12 +309,11 @@ def recommend_unseen(rec: Recommender, seen: DataFrame, users: DataFrame, k: int
 def recommend_all(rec: Recommender, k: int = 10) -> DataFrame:
     """user, rank, item, rating: the k highest predictions of every user.
 
-    MLlib scores users against items in blocks and keeps a bounded top-k per
-    user, so no user's full item list is ever materialised.
+    Users are scored against the items with the longest factors first, and only as
+    far as a better item is possible (see ``best_items``).
     """
-    # Each pair of blocks leaves k rows a user, so larger blocks shuffle less.
-    model = rec.model.copy().setBlockSize(RECOMMEND_BLOCK)
-    return flatten_recommendations(rec, model.recommendForAllUsers(k))
+    lists = best_items(rec.model.userFactors, rec.model.itemFactors, k)
+    return flatten_recommendations(rec, lists.withColumnRenamed("id", "user_idx"))
 
 
 def recommend_users(rec: Recommender, users: DataFrame, k: int = 10) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import current as cur
 from reviewlens.operators import recommend as rc
+from reviewlens.operators import resampling
+from reviewlens.operators.newcomers import latest_line_ratings, recommend_newcomers
 from reviewlens.operators.sampling import split_by_pair
-from reviewlens.sources import writers
+from reviewlens.sources import ratings_csv, writers
 from reviewlens.sources.tables import read_table
 from reviewlens.storage import job_folder
 
@@ -106,12 +108,12 @@ def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sweep(spark: SparkSession, ids: DataFrame, train: DataFrame, test: DataFrame,
-          iterations=SWEEP_ITERATIONS) -> DataFrame:
+          iterations=SWEEP_ITERATIONS, errors_folder: str | None = None) -> DataFrame:
     """max_iter, rmse, n_scored, chosen: one fit per iteration count on one split.
 
     The lowest rmse is chosen, fewer iterations on ties.
     """
-    rows = rc.sweep_iterations(train, test, ids, iterations)
+    rows = rc.sweep_iterations(train, test, ids, iterations, errors_folder=errors_folder)
     best = min(
         (r for r in rows if r[1] is not None), key=lambda r: (r[1], r[0]), default=None
     )
@@ -127,6 +129,47 @@ def tune_als_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/sweep")
 
 
+def iteration_error_ranges(
+    spark: SparkSession, data_dir: str, iterations=SWEEP_ITERATIONS, resamples: int = resampling.RESAMPLES,
+    seed: int = resampling.SEED,
+) -> DataFrame:
+    """The curve of ``tune_als_iterations`` with the range in which each error, and its
+    distance from the chosen setting's, would lie on other test ratings of this kind.
+
+    ``noise`` marks settings that cannot be told from the chosen one. All settings are
+    scored on the same resamples of the test ratings.
+    """
+    folder = job_folder(spark, "als_error_ranges")
+    ids, train, test = _holdout(spark, data_dir, folder)
+    curve = sweep(spark, ids, train, test, iterations, f"{folder}/errors").orderBy("max_iter").collect()
+    chosen = next((i for i, row in enumerate(curve) if row["chosen"]), None)
+    if chosen is None:
+        rows = [(r["max_iter"], *[None] * 7, r["n_scored"], r["chosen"]) for r in curve]
+    else:
+        errors = spark.read.parquet(f"{folder}/errors").groupBy(
+            F.col("user_idx").alias("user"), F.col("item_idx").alias("item")
+        ).agg(F.sort_array(F.collect_list(F.struct("max_iter", "squared")))["squared"].alias("squared"))
+        ranges = resampling.error_ranges(resampling.resampled_errors(errors, len(curve), resamples, seed), chosen)
+        rows = [
+            (r["max_iter"], r["rmse"], low, high, r["rmse"] - curve[chosen]["rmse"], diff_low, diff_high, noise,
+             r["n_scored"], r["chosen"])
+            for r, (low, high, diff_low, diff_high, noise) in zip(curve, ranges)]
+    return spark.createDataFrame(
+        rows, "max_iter int, rmse double, low double, high double, diff double, diff_low double, diff_high double, "
+        "noise boolean, n_scored bigint, chosen boolean")
+
+
+def recommend_for_newcomers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Ten products for reviewers of the rating lines whom the stored model does not know.
+
+    The model is fitted on the current reviews, stored and loaded; newcomers get
+    factors of their own against its item factors, which stay unchanged.
+    """
+    rec = fit_and_store(_deliveries(spark, data_dir), job_folder(spark, "newcomers"))
+    lines = ratings_csv.valid_ratings(ratings_csv.parse_rating_lines(read_table(spark, data_dir, "rating_lines")))
+    return recommend_newcomers(rec, latest_line_ratings(lines), k)
+
+
 def fit_and_store(reviews: DataFrame, folder: str, max_iter: int = rc.DEFAULT_MAX_ITER) -> rc.Recommender:
     """Fit ALS on the current ratings of ``reviews`` (deliveries), store model and ids under
     ``folder`` and serve from the stored copy (its lineage starts at the stored factors)."""

@@ -116,9 +116,23 @@ def fit_index(
     """Fit vocabulary and idf over ``current`` reviews and build the postings."""
     words = review_words(current, keep_empty_tokens=keep_empty_tokens)
     terms = review_terms(words)
+    texts = words.select("reviewerID", "asin", "overall", "text")
     num_docs = words.agg(F.count(F.lit(1)).alias("m"))
+    return weigh_index(texts, terms, term_statistics(terms), num_docs, vocabulary_size, keep_empty_tokens)
+
+
+def weigh_index(
+    texts: DataFrame, terms: DataFrame, statistics: DataFrame, num_docs: DataFrame,
+    vocabulary_size: int = DEFAULT_VOCABULARY_SIZE, keep_empty_tokens: bool = False,
+) -> TfidfIndex:
+    """The index of counted reviews: vocabulary, idf, weights and norms.
+
+    ``texts`` has reviewerID, asin, overall and text of each review, ``terms`` its
+    term counts, ``statistics`` the sums of ``term_statistics`` and ``num_docs`` the
+    number of reviews m.
+    """
     m = num_docs.scalar()
-    vocabulary = top_terms(term_statistics(terms), vocabulary_size).withColumn(
+    vocabulary = top_terms(statistics, vocabulary_size).withColumn(
         "idf", F.log((m + F.lit(1.0)) / (F.col("doc_freq") + F.lit(1.0)))
     ).select("term", "total_count", "rank", "doc_freq", "idf")
     postings = (
@@ -132,8 +146,7 @@ def fit_index(
     )
     norms = postings.groupBy("reviewerID", "asin").agg(F.first("review_norm").alias("review_norm"))
     documents = (
-        words.select("reviewerID", "asin", "overall", "text")
-        .join(norms, ["reviewerID", "asin"], "left")
+        texts.join(norms, ["reviewerID", "asin"], "left")
         .select(
             "reviewerID", "asin", "overall", "text",
             F.coalesce(F.col("review_norm"), F.lit(0.0)).alias("review_norm"),

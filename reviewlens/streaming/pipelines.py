@@ -19,8 +19,7 @@ from reviewlens.operators import tfidf
 from reviewlens.operators.questions import check_questions
 from reviewlens.plans.search_jobs import search_questions_tfidf
 from reviewlens.sources import ratings_csv
-from reviewlens.storage import path_exists
-from reviewlens.sources.tables import PRODUCT_REVIEWS
+from reviewlens.streaming.index_segments import IndexSegments
 from reviewlens.streaming.sinks import EpochTable, MergeOnReadTable, VersionedTable
 
 LATE_AFTER_DAYS = 30
@@ -137,47 +136,27 @@ def daily_review_counts(
 
 def refresh_tfidf_index(
     spark: SparkSession, reviews: DataFrame, out_root: str, checkpoint: str, available_now: bool = True,
-    vocabulary_size: int = tfidf.DEFAULT_VOCABULARY_SIZE,
+    compact_every: int = 8,
 ) -> StreamingQuery:
     """Keep a TF-IDF index over the current reviews up to date.
 
-    Vocabulary, idf and norms depend on the whole corpus, so each refresh
-    rebuilds the index from the current-review table and publishes it as a new
-    version folder; the version is complete once its ``meta`` table exists,
-    which is written last.
+    Each micro-batch adds one segment with the counts of its own reviews; the rest of
+    the index is not written again (see ``index_segments``). Every segment makes a
+    consistent index version.
     """
-    current_table = current_review_table(f"{out_root}/current")
+    segments = IndexSegments(f"{out_root}/index", compact_every)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        current_table.upsert(spark, batch.select(cur.REVIEW_COLUMNS), batch_id)
-        folder = index_version_path(out_root, batch_id)
-        if path_exists(spark, f"{folder}/meta/_SUCCESS"):
-            return
-        now = current_table.read(spark, as_of=batch_id, schema=PRODUCT_REVIEWS)
-        tfidf.build_index(now, folder, vocabulary_size, mode="overwrite")
+        segments.add(spark, batch.select(cur.REVIEW_COLUMNS), batch_id)
 
     return _start(reviews, refresh, checkpoint, available_now, "refresh_tfidf_index")
 
 
-def index_version_path(out_root: str, batch_id: int) -> str:
-    return f"{out_root}/index/version={batch_id:012d}"
-
-
-def latest_index(spark: SparkSession, out_root: str) -> tfidf.TfidfIndex | None:
-    """The newest complete index version published by ``refresh_tfidf_index``."""
-    root = f"{out_root}/index"
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = sorted(
-        s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("version=")
-    )
-    for name in reversed(versions):
-        if path_exists(spark, f"{root}/{name}/meta/_SUCCESS"):
-            return tfidf.read_index(spark, f"{root}/{name}")
-    return None
+def latest_index(
+    spark: SparkSession, out_root: str, vocabulary_size: int = tfidf.DEFAULT_VOCABULARY_SIZE
+) -> tfidf.TfidfIndex | None:
+    """The newest index version of ``refresh_tfidf_index``, weighted now; None before the first."""
+    return IndexSegments(f"{out_root}/index").read(spark, vocabulary_size)
 
 
 def answer_questions(

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlens.llm import boilerplate, mixing, sharding
 
@@ -73,6 +74,23 @@ def test_a_licence_line_on_one_page_in_a_hundred_goes(spark):
     assert Counter(r.dropped_lines for r in got.collect()) == {0: 992, 1: 10}
 
 
+def test_copied_pages_keep_their_text(spark):
+    """Three copies in a source of 500 pages, one of them changed, are content; the notice is not."""
+    article = [f"sentence {i} of the copied article" + " and more" * i for i in range(9)]
+    rows = [("a", "\n".join(article), "x", 1, 2)] * 2 + [("a", "\n".join(article[2:] + ["another end"]), "x", 1, 2)]
+    rows += [("a", f"page {i} has this text alone" + "\nAll rights reserved." * (i < 9), "x", 1, 2) for i in range(500)]
+    pages = spark.createDataFrame(rows, "host string, text string, site_host string, site_lines int, kept_lines int")
+    got = boilerplate.drop_site_lines(pages)
+    assert got.columns == ["host", "site_host", "site_lines", "kept_lines", "text", "dropped_lines"]
+    assert Counter(r.dropped_lines for r in got.collect()) == {0: 494, 1: 9}
+
+
+def test_no_document_is_emptied_for_being_copied(spark, sf_small):
+    found = boilerplate.documents_without_site_lines(spark, sf_small)
+    before = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", F.col("text").alias("old"))
+    assert found.join(before, "doc_id").filter("trim(old) <> '' and trim(text) = ''").count() == 0
+
+
 @pytest.mark.parametrize("broadcast_lines", [500_000, 0])
 def test_lines_frequent_on_their_own_site_go(spark, monkeypatch, broadcast_lines):
     monkeypatch.setattr(boilerplate, "MAX_BROADCAST_LINES", broadcast_lines)

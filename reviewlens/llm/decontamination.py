@@ -12,7 +12,9 @@ Everything is DataFrame work on the executors' JVMs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.row_keys import row_key, rows_in, rows_not_in
@@ -25,14 +27,18 @@ CONTAINMENT = 0.8
 MAX_BROADCAST_SHINGLES = 500_000
 
 
+def words_of(text: str) -> Column:
+    """The lower-cased runs of letters and digits of a text column."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
 def shingled(table: DataFrame, keys: list, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``keys`` and the hash of each word shingle of ``text``, repeats included.
 
-    Words are lower-cased runs of letters and digits. A text with fewer words has
-    one shingle, its whole word sequence; a text without a word has a null one.
+    A text with fewer words has one shingle, its whole word sequence; a text
+    without a word has a null one.
     """
-    words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    hashed = table.select(*keys, F.transform(words, lambda w: F.xxhash64(w)).alias("word_hashes"))
+    hashed = table.select(*keys, F.transform(words_of("text"), lambda w: F.xxhash64(w)).alias("word_hashes"))
     last = F.greatest(F.size("word_hashes") - shingle_words, F.lit(0))
     # An outer explode keeps the planner from adding a filter that splits every text twice.
     at = hashed.select("*", F.explode_outer(F.sequence(F.lit(0), last)).alias("at"))
@@ -50,21 +56,32 @@ def find_contained_items(
 
     Takes doc_id and text, and item_id and text; other columns are ignored.
     Returns doc_id, text_key (a hash of the document's text), item_id and
-    containment. Null, empty and wordless texts are in no pair. Items repeated
-    under one item_id count as one item with the shingles of all; repeated
-    documents give one pair. Either table may be empty.
+    containment. Null, empty and wordless texts are in no pair. An item with fewer
+    words than a shingle is found where a document has exactly these words in a
+    row. Items are told apart by id and text, so null and repeated ids do no harm;
+    repeated items and repeated documents give one pair. Either table may be empty.
     """
     checkpoint_root(docs.sparkSession)
-    parts = shingled(items, ["item_id"], shingle_words).filter("shingle is not null").distinct()
-    sizes = Window.partitionBy("item_id")
+    sized = items.select(
+        "item_id", "text", F.xxhash64("text").alias("item_key"),
+        F.least(F.size(words_of("text")), F.lit(shingle_words)).alias("words")).filter("words > 0")
+    # Items of one size below the shingle length take one more pass over the documents.
+    sizes = [row["words"] for row in sized.select("words").distinct().collect()] or [shingle_words]
+    found = [_contained(docs, sized.filter(F.col("words") == size), containment, size) for size in sorted(sizes)]
+    return reduce(DataFrame.union, found)
+
+
+def _contained(docs: DataFrame, items: DataFrame, containment: float, shingle_words: int) -> DataFrame:
+    parts = shingled(items, ["item_id", "item_key"], shingle_words).distinct()
+    sizes = Window.partitionBy("item_id", "item_key")
     parts = parts.select(
-        "item_id", "shingle", F.count("*").over(sizes).alias("item_size"),
+        "item_id", "item_key", "shingle", F.count("*").over(sizes).alias("item_size"),
         F.row_number().over(sizes.orderBy("shingle")).alias("place"),
     ).checkpoint()
 
     largest = F.pow(F.lit(2), F.ceil(F.log2("item_size")))
     signature_size = F.floor(largest * (1 - containment) + 1e-9) + 1
-    signatures = parts.filter(F.col("place") <= signature_size).select("item_id", "shingle")
+    signatures = parts.filter(F.col("place") <= signature_size).select("shingle").distinct()
     doc_shingles = shingled(docs, row_key(), shingle_words)
     found = (
         doc_shingles.join(bounded_broadcast(signatures, MAX_BROADCAST_SHINGLES), "shingle")
@@ -73,12 +90,12 @@ def find_contained_items(
         .checkpoint()
     )
 
-    full = parts.select("item_id", "item_size", "shingle")
+    full = parts.select("item_id", "item_key", "item_size", "shingle")
     held = (
         shingled(rows_in(docs, found), row_key(), shingle_words)
         .join(bounded_broadcast(full, MAX_BROADCAST_SHINGLES), "shingle")
-        .groupBy("doc_id", "text_key", "item_id", "item_size", "shingle").agg(F.lit(1).alias("one"))
-        .groupBy("doc_id", "text_key", "item_id", "item_size").count()
+        .groupBy("doc_id", "text_key", "item_id", "item_key", "item_size", "shingle").agg(F.lit(1).alias("one"))
+        .groupBy("doc_id", "text_key", "item_id", "item_key", "item_size").count()
     )
     share = F.col("count") / F.col("item_size")
     return held.select("doc_id", "text_key", "item_id", share.alias("containment")).filter(
@@ -86,7 +103,11 @@ def find_contained_items(
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """``docs``, all columns, without the documents that contain a benchmark item."""
+    """``docs``, all columns, without the documents that contain a benchmark item.
+
+    Documents without a word stay. Rows that repeat a doc_id and text go or stay
+    together; null doc_ids are told apart by their text. Without items all stay.
+    """
     found = find_contained_items(docs, items, **options).select("doc_id", "text_key").distinct()
     return rows_not_in(docs, found)
 

@@ -88,9 +88,9 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert simhash.keep_one_per_group(spark.createDataFrame([], DOCS)).count() == 0
 
 
-def shingles(text):
+def shingles(text, size):
     words = [w for w in re.split(r"[\W_]+", (text or "").lower()) if w]
-    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
+    return {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))} if words else set()
 
 
 def test_containment_equals_brute_force(spark):
@@ -111,9 +111,9 @@ def test_containment_equals_brute_force(spark):
         spark.createDataFrame([(*i, 5) for i in items], "item_id long, text string, doc_id int"))
     want = {}
     for doc_id, text in docs:
-        own = shingles(text)
         for item_id, item in items:
-            need = shingles(item)
+            size = min(5, len((item or "").split()))
+            own, need = shingles(text, size), shingles(item, size)
             if need and len(need & own) >= 0.8 * len(need):
                 want[doc_id, item_id] = len(need & own) / len(need)
     got = [(r.doc_id, r.item_id, r.containment) for r in got.collect()]
@@ -121,6 +121,15 @@ def test_containment_equals_brute_force(spark):
     assert 20 < len(want) < 100
 
 
+def test_short_items_and_items_without_id_are_found(spark):
+    texts = ["kappa", "alpha beta", "one two three four five six", "uno dos tres cuatro cinco seis"]
+    items = spark.createDataFrame([(None, t) for t in texts] + [(4, "beta gamma"), (4, "delta mu nu")], "item_id long, text string")
+    docs = [(i, f"some words before {t.upper()}, and after it") for i, t in enumerate(texts)]
+    docs += [(8, "alpha, not next to beta"), (9, "beta gamma and delta mu nu in one text")]
+    found = decontamination.find_contained_items(spark.createDataFrame(docs, "doc_id long, text string"), items)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, None), (1, None), (2, None), (3, None), (9, 4), (9, 4)]
+
+
 def test_contaminated_documents_go(spark):
     item = "one two three four five six seven eight"
     docs = spark.createDataFrame([(1, f"x {item} y", "a"), (None, item, "b"), (2, "clean text", "c"), (3, None, "d")],

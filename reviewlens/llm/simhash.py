@@ -162,7 +162,7 @@ def group_near_copies(
     roots = connected_components(close_links(prints, distance, blocks))
     linked = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id")).checkpoint()
     named = linked.join(smallest, "root").select("fingerprint", "component_id", "root")
     return rows.join(named, "fingerprint").select(
         "doc_id", "text_key", "fingerprint", "component_id", "root")
@@ -177,7 +177,7 @@ def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
     groups = group_near_copies(docs, **options)
     rows = groups.groupBy("root", "doc_id", "text_key").count().checkpoint()
     key = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
-    chosen = rows.groupBy("root").agg(F.min(key).alias("chosen"))
+    chosen = rows.groupBy("root").agg(F.min(key).alias("chosen")).checkpoint()
     dropped = rows.join(chosen, "root").filter(~key.eqNullSafe(F.col("chosen"))).select("doc_id", "text_key")
     kept = rows_not_in(docs, dropped.checkpoint())
     repeated = rows.filter("count > 1").select("doc_id", "text_key")

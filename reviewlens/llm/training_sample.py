@@ -17,8 +17,8 @@ def labelled_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     Draws only by hash, so the same rows give the same sample in any order.
     """
     share = max_rows / max(rows.count(), 1)
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000))
-    return rows.filter(draw < share * 1_000_000)
+    draws = [F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) for seed in (5, 6)]
+    return rows.filter(draws[0] + draws[1] / 1_000_000 < share * 1_000_000)
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:

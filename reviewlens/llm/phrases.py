@@ -16,10 +16,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,24 +39,26 @@ SCORE_SCALE = 2_000_000
 BURST = 200_000
 OWN_TABLE = 500
 MAX_ENTRIES = 1_000_000
-# The subtree of one head is dealt to so many partitions, as a frequent word may head a third of all pairs.
-SLOTS = 8
+# Prefix partitions; corpora of many terabytes want more. The subtree of one head is dealt to
+# SLOTS of them, as a frequent word may head a third of all pairs.
+PARTITIONS = 4096
+SLOTS = 64
 FILTER_BITS = 1 << 26
 
 BREAKS = byte_set(b".,;:!?\n\x0b\x0c\r")
 SEPARATORS = byte_set(b" \t.,;:!?\n\x0b\x0c\r")
-_RUN = "lang string, head string, slot int, tails array<string>, counts array<long>"
+_RUN = "lang string, prefix long, heads array<string>, tails array<string>, counts array<long>"
 _LOW = (1 << 32) - 1
 
 
 class PhraseTrie:
     """Counts of (head, tail) texts, each a word, a pair of words or empty."""
 
-    def __init__(self, burst: int = BURST, own_table: int = OWN_TABLE):
+    def __init__(self, burst: int = BURST, own_table: int = OWN_TABLE, partitions: int = PARTITIONS):
         self.ids: dict[bytes, int] = {}
         self.shared: Counter = Counter()
         self.own: dict[int, Counter] = {}
-        self._burst, self._own_table = burst, own_table
+        self._burst, self._own_table, self._partitions = burst, own_table, partitions
 
     def __len__(self) -> int:
         return len(self.shared) + sum(map(len, self.own.values()))
@@ -94,7 +98,8 @@ class PhraseTrie:
     def spill(self, keep: int = 0) -> pa.RecordBatch:
         """Take out subtrees, the largest first, until ``keep`` entries or fewer are left.
 
-        Returns head, slot, tails and counts: one sorted run for each head and slot.
+        Returns prefix, heads, tails and counts: one run for each prefix partition,
+        sorted by head and tail.
         """
         left, tables = len(self), []
         for head in sorted(self.own, key=lambda h: -len(self.own[h])):
@@ -106,24 +111,23 @@ class PhraseTrie:
             tables.append(self.shared)
             self.shared = Counter()
         size = sum(map(len, tables))
-        keys = np.fromiter((key for table in tables for key in table), np.int64, size)
-        counts = np.fromiter((n for table in tables for n in table.values()), np.int64, size)
+        keys = np.fromiter(chain.from_iterable(tables), np.int64, size)
+        counts = np.fromiter(chain.from_iterable(table.values() for table in tables), np.int64, size)
         names = pa.array(self.ids, pa.binary())
         places = np.empty(len(names), np.int64)
-        places[np.argsort(np.array(list(self.ids), object), kind="stable")] = np.arange(len(names))
-        slots = np.fromiter((crc32(name) % SLOTS for name in self.ids), np.int64, len(names))
+        places[np.asarray(pc.sort_indices(names))] = np.arange(len(names))
+        hashes = np.fromiter(map(crc32, self.ids), np.int64, len(names))
         heads, tails = keys >> 32, keys & _LOW
-        order = np.lexsort((places[tails], slots[tails], places[heads]))
-        heads, tails, slots = heads[order], tails[order], slots[tails[order]]
-        starts = np.flatnonzero(np.diff(heads * SLOTS + slots, prepend=-1))
+        prefixes = (hashes[heads] + hashes[tails] % SLOTS) % self._partitions
+        order = np.lexsort(((places[heads] << 32) | places[tails], prefixes))
+        heads, tails, prefixes = heads[order], tails[order], prefixes[order]
+        starts = np.flatnonzero(np.diff(prefixes, prepend=-1))
         if not len(self):
             self.ids = {}
         offsets = pa.array(np.append(starts, size), pa.int32())
-        return pa.RecordBatch.from_arrays([
-            names.take(pa.array(heads[starts])).cast(pa.string()), pa.array(slots[starts], pa.int32()),
-            pa.ListArray.from_arrays(offsets, names.take(pa.array(tails)).cast(pa.string())),
-            pa.ListArray.from_arrays(offsets, pa.array(counts[order])),
-        ], ["head", "slot", "tails", "counts"])
+        texts = (names.take(pa.array(ids)).cast(pa.string()) for ids in (heads, tails))
+        lists = [pa.ListArray.from_arrays(offsets, values) for values in (*texts, pa.array(counts[order]))]
+        return pa.RecordBatch.from_arrays([pa.array(prefixes[starts]), *lists], ["prefix", "heads", "tails", "counts"])
 
 
 def _add_short(trie: PhraseTrie, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, joined: np.ndarray) -> None:
@@ -168,7 +172,9 @@ def _pair_place(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return ((mixed ^ (mixed >> np.uint64(32))) % np.uint64(FILTER_BITS)).astype(np.int64)
 
 
-def count_runs(texts: DataFrame, frequent=None, burst: int = BURST, max_entries: int = MAX_ENTRIES) -> DataFrame:
+def count_runs(
+    texts: DataFrame, frequent=None, burst: int = BURST, max_entries: int = MAX_ENTRIES, partitions: int = PARTITIONS
+) -> DataFrame:
     """Sorted runs of phrase counts from ``texts`` (lang, text).
 
     Without ``frequent`` they count single words, pairs and, under two empty texts,
@@ -185,9 +191,9 @@ def count_runs(texts: DataFrame, frequent=None, burst: int = BURST, max_entries:
 
         for batch in batches:
             for lang in batch.column("lang").unique().to_pylist():
-                trie = tries.setdefault(lang, PhraseTrie(burst, min(OWN_TABLE, burst)))
-                chosen = batch.filter(pa.compute.equal(batch.column("lang"), lang))
-                for data, offsets in text_runs(chosen.column("text"), max_rows=1 << 14):
+                trie = tries.setdefault(lang, PhraseTrie(burst, min(OWN_TABLE, burst), partitions))
+                chosen = batch.filter(pc.equal(batch.column("lang"), lang))
+                for data, offsets in text_runs(chosen.column("text"), 4 << 20, 1 << 14):
                     data = lower_ascii(data)
                     starts, ends, rows = word_spans(data, offsets, SEPARATORS)
                     if not len(starts):
@@ -210,10 +216,11 @@ def count_runs(texts: DataFrame, frequent=None, burst: int = BURST, max_entries:
 
 def merge_runs(runs: DataFrame, min_count: int) -> DataFrame:
     """lang, head, tail and count of phrases with at least ``min_count`` occurrences."""
-    parts = runs.repartition("lang", "head", "slot")
-    entries = parts.select("lang", "head", "slot", F.inline(F.arrays_zip("tails", "counts")))
-    merged = entries.groupBy("lang", "head", "slot", F.col("tails").alias("tail")).agg(F.sum("counts").alias("count"))
-    return merged.filter(F.col("count") >= min_count).drop("slot")
+    parts = runs.repartition("lang", "prefix")
+    entries = parts.select("lang", "prefix", F.inline(F.arrays_zip("heads", "tails", "counts")))
+    merged = entries.groupBy("lang", "prefix", F.col("heads").alias("head"), F.col("tails").alias("tail")).agg(
+        F.sum("counts").alias("count"))
+    return merged.filter(F.col("count") >= min_count).drop("prefix")
 
 
 def _frequent_pairs(pairs: DataFrame) -> bytes:
@@ -237,7 +244,7 @@ def _frequent_pairs(pairs: DataFrame) -> bytes:
 
 def mine_phrases(
     docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP_PHRASES,
-    burst: int = BURST, max_entries: int = MAX_ENTRIES,
+    burst: int = BURST, max_entries: int = MAX_ENTRIES, partitions: int = PARTITIONS,
 ) -> DataFrame:
     """Each language's phrases that hold together best.
 
@@ -256,9 +263,9 @@ def mine_phrases(
     spark = docs.sparkSession
     checkpoint_root(spark)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    short = merge_runs(count_runs(texts, None, burst, max_entries), min_count).checkpoint()
+    short = merge_runs(count_runs(texts, None, burst, max_entries, partitions), min_count).checkpoint()
     table = spark.sparkContext.broadcast(_frequent_pairs(short.filter("tail <> ''")))
-    long = merge_runs(count_runs(texts, table, burst, max_entries), min_count)
+    long = merge_runs(count_runs(texts, table, burst, max_entries, partitions), min_count)
     phrase = F.when(F.col("tail") == "", F.col("head")).otherwise(F.concat_ws(" ", "head", "tail"))
     counts = short.filter("head <> ''").union(long).select("lang", phrase.alias("phrase"), "count").checkpoint()
     totals = short.filter("head = ''").select("lang", F.col("count").alias("n"))

@@ -28,7 +28,8 @@ SEED = 17
 def cycled_weights(sources: Sequence[str | None], cycle: Sequence[float] = (3, 1, 2)) -> list[float]:
     """Weights 3, 1, 2, 3, ... for sources in code point order, null last."""
     order = sorted(sources, key=lambda s: (s is None, s or ""))
-    return [cycle[order.index(s) % len(cycle)] for s in sources]
+    places = {source: place for place, source in enumerate(order)}
+    return [cycle[places[s] % len(cycle)] for s in sources]
 
 
 def source_targets(sizes: Sequence[int], weights: Sequence[float], total: float,

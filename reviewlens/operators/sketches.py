@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 # HyperLogLog++ relative standard deviation; 0.005 keeps a 2% error at 4 sigma.
 DISTINCT_RSD = 0.005
 
-# Items tracked by the frequent-items sketch (Spark allows up to 1,000,000).
-# While a corpus has fewer distinct terms than this, counts are exact.
-TOP_TERMS_TRACKED = 500_000
+# Terms are dealt to this many frequent-items sketches by hash, each of which tracks
+# so many of them. While a corpus has fewer distinct terms than all sketches track,
+# counts are exact.
+TERM_SKETCHES = 16
+TOP_TERMS_TRACKED = 50_000
 
 
 def approx_distinct_ids(reviews: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -27,16 +29,19 @@ def approx_distinct_ids(reviews: DataFrame, rsd: float = DISTINCT_RSD) -> DataFr
 
 
 def approx_top_terms(
-    terms: DataFrame, n: int = 5000, tracked: int = TOP_TERMS_TRACKED, term_col: str = "term"
+    terms: DataFrame, n: int = 5000, tracked: int = TOP_TERMS_TRACKED, term_col: str = "term",
+    sketches: int = TERM_SKETCHES,
 ) -> DataFrame:
-    """term, est_count, rank: the n most frequent terms from a frequent-items sketch.
+    """term, est_count, rank: the n most frequent terms from frequent-items sketches.
 
-    ``terms`` has one row per token occurrence. The sketch keeps at most
-    ``tracked`` counters per task and merges across tasks.
+    ``terms`` has one row per token occurrence. All occurrences of a term go to the
+    same of the ``sketches``, which are merged apart from each other, so no task
+    merges more than its share.
     """
-    top = terms.agg(F.expr(f"approx_top_k({term_col}, {n}, {tracked})").alias("top"))
+    parts = terms.groupBy(F.pmod(F.hash(term_col), F.lit(sketches)).alias("part"))
+    top = parts.agg(F.expr(f"approx_top_k({term_col}, {n}, {tracked})").alias("top"))
     flat = top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("term"), F.col("t.count").cast("long").alias("est_count")
     )
-    order = Window.orderBy(F.desc("est_count"), F.asc("term"))
-    return flat.withColumn("rank", F.row_number().over(order))
+    order = [F.desc("est_count"), F.asc("term")]
+    return flat.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))

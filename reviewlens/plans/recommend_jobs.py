@@ -3,6 +3,10 @@
 Ratings are the current reviews' (item, user, rating, timestamp) rows. The id
 tables are written once per job and read back, so every later join reads a
 stored table rather than recomputing the numbering.
+
+Jobs that fit a model take ``blocks``, the number of blocks of users and of items
+that it is trained in. More blocks use more of a cluster; another number gives other
+starting factors, and so a slightly different model.
 """
 
 from __future__ import annotations
@@ -81,9 +85,9 @@ def five_core_filter(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     return stored
 
 
-def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_fit(spark: SparkSession, data_dir: str, blocks: int = rc.DEFAULT_BLOCKS) -> DataFrame:
     """Fit ALS on all current ratings; store model and ids; return the factors."""
-    return rc.factors(fit_and_store(_deliveries(spark, data_dir), job_folder(spark, "als_fit")))
+    return rc.factors(fit_and_store(_deliveries(spark, data_dir), job_folder(spark, "als_fit"), blocks=blocks))
 
 
 def _holdout(spark: SparkSession, data_dir: str, folder: str):
@@ -94,26 +98,26 @@ def _holdout(spark: SparkSession, data_dir: str, folder: str):
     return ids, train, test
 
 
-def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_holdout_predictions(spark: SparkSession, data_dir: str, blocks: int = rc.DEFAULT_BLOCKS) -> DataFrame:
     """Predictions for held-out ratings whose user and item were seen in training."""
     folder = job_folder(spark, "als_holdout")
     ids, train, test = _holdout(spark, data_dir, folder)
-    rec = rc.fit(train, ids)
+    rec = rc.fit(train, ids, blocks=blocks)
     return rc.predict(rec, test)
 
 
-def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_holdout_rmse(spark: SparkSession, data_dir: str, blocks: int = rc.DEFAULT_BLOCKS) -> DataFrame:
     """Root mean squared error of the held-out predictions."""
-    return rc.rmse(als_holdout_predictions(spark, data_dir))
+    return rc.rmse(als_holdout_predictions(spark, data_dir, blocks))
 
 
 def sweep(spark: SparkSession, ids: DataFrame, train: DataFrame, test: DataFrame,
-          iterations=SWEEP_ITERATIONS, errors_folder: str | None = None) -> DataFrame:
+          iterations=SWEEP_ITERATIONS, errors_folder: str | None = None, blocks: int = rc.DEFAULT_BLOCKS) -> DataFrame:
     """max_iter, rmse, n_scored, chosen: one fit per iteration count on one split.
 
     The lowest rmse is chosen, fewer iterations on ties.
     """
-    rows = rc.sweep_iterations(train, test, ids, iterations, errors_folder=errors_folder)
+    rows = rc.sweep_iterations(train, test, ids, iterations, errors_folder=errors_folder, blocks=blocks)
     best = min(
         (r for r in rows if r[1] is not None), key=lambda r: (r[1], r[0]), default=None
     )
@@ -121,18 +125,17 @@ def sweep(spark: SparkSession, ids: DataFrame, train: DataFrame, test: DataFrame
     return spark.createDataFrame(table, "max_iter int, rmse double, n_scored bigint, chosen boolean")
 
 
-def tune_als_iterations(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_als_iterations(spark: SparkSession, data_dir: str, blocks: int = rc.DEFAULT_BLOCKS) -> DataFrame:
     """Hold-out RMSE for 10..30 ALS iterations on one split, as a table."""
     folder = job_folder(spark, "als_sweep")
     ids, train, test = _holdout(spark, data_dir, folder)
-    sweep(spark, ids, train, test).write.parquet(f"{folder}/sweep")
+    sweep(spark, ids, train, test, blocks=blocks).write.parquet(f"{folder}/sweep")
     return spark.read.parquet(f"{folder}/sweep")
 
 
 def iteration_error_ranges(
     spark: SparkSession, data_dir: str, iterations=SWEEP_ITERATIONS, resamples: int = resampling.RESAMPLES,
-    seed: int = resampling.SEED,
-) -> DataFrame:
+    seed: int = resampling.SEED, blocks: int = rc.DEFAULT_BLOCKS) -> DataFrame:
     """The curve of ``tune_als_iterations`` with the range in which each error, and its
     distance from the chosen setting's, would lie on other test ratings of this kind.
 
@@ -141,7 +144,7 @@ def iteration_error_ranges(
     """
     folder = job_folder(spark, "als_error_ranges")
     ids, train, test = _holdout(spark, data_dir, folder)
-    curve = sweep(spark, ids, train, test, iterations, f"{folder}/errors").orderBy("max_iter").collect()
+    curve = sweep(spark, ids, train, test, iterations, f"{folder}/errors", blocks).orderBy("max_iter").collect()
     chosen = next((i for i, row in enumerate(curve) if row["chosen"]), None)
     if chosen is None:
         rows = [(r["max_iter"], *[None] * 7, r["n_scored"], r["chosen"]) for r in curve]
@@ -159,34 +162,34 @@ def iteration_error_ranges(
         "noise boolean, n_scored bigint, chosen boolean")
 
 
-def recommend_for_newcomers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def recommend_for_newcomers(spark: SparkSession, data_dir: str, k: int = 10, blocks: int = rc.DEFAULT_BLOCKS) -> DataFrame:
     """Ten products for reviewers of the rating lines whom the stored model does not know.
 
     The model is fitted on the current reviews, stored and loaded; newcomers get
     factors of their own against its item factors, which stay unchanged.
     """
-    rec = fit_and_store(_deliveries(spark, data_dir), job_folder(spark, "newcomers"))
+    rec = fit_and_store(_deliveries(spark, data_dir), job_folder(spark, "newcomers"), blocks=blocks)
     lines = ratings_csv.valid_ratings(ratings_csv.parse_rating_lines(read_table(spark, data_dir, "rating_lines")))
     return recommend_newcomers(rec, latest_line_ratings(lines), k)
 
 
-def fit_and_store(reviews: DataFrame, folder: str, max_iter: int = rc.DEFAULT_MAX_ITER) -> rc.Recommender:
+def fit_and_store(reviews: DataFrame, folder: str, max_iter: int = rc.DEFAULT_MAX_ITER, blocks: int = rc.DEFAULT_BLOCKS) -> rc.Recommender:
     """Fit ALS on the current ratings of ``reviews`` (deliveries), store model and ids under
     ``folder`` and serve from the stored copy (its lineage starts at the stored factors)."""
     spark = reviews.sparkSession
     ratings = _stored_ratings(reviews, folder)
-    rec = rc.fit(ratings, stored_ids(spark, ratings, folder), max_iter=max_iter)
+    rec = rc.fit(ratings, stored_ids(spark, ratings, folder), max_iter=max_iter, blocks=blocks)
     rc.save(rec, f"{folder}/model")
     return rc.load(spark, f"{folder}/model")
 
 
-def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_products(spark: SparkSession, data_dir: str, blocks: int = rc.DEFAULT_BLOCKS) -> DataFrame:
     """The ten products most like each product by learned taste, for product pages."""
-    found = rc.similar_items(fit_and_store(_deliveries(spark, data_dir), job_folder(spark, "similar_products")))
+    found = rc.similar_items(fit_and_store(_deliveries(spark, data_dir), job_folder(spark, "similar_products"), blocks=blocks))
     return found.select(F.col("item").alias("asin"), "rank", F.col("similar_item").alias("similar_asin"), "similarity")
 
 
-def holdout_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_recommendations(spark: SparkSession, data_dir: str, blocks: int = rc.DEFAULT_BLOCKS) -> DataFrame:
     """Ten new products for each reviewer from the training ratings, marked if really rated.
 
     The lists are written with their precision and recall beside them.
@@ -194,7 +197,7 @@ def holdout_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "holdout_recommendations")
     ids, train, test = _holdout(spark, data_dir, folder)
     # Only products of the training side have factors and can be recommended.
-    rec = rc.fit(train, ids)
+    rec = rc.fit(train, ids, blocks=blocks)
     users = train.select("user").intersect(test.select("user"))
     lists = rc.recommend_unseen(rec, train, users)
     rated = test.select("user", "item", F.lit(True).alias("rated"))
@@ -210,18 +213,18 @@ def holdout_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
-def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_all_users(spark: SparkSession, data_dir: str, blocks: int = rc.DEFAULT_BLOCKS) -> DataFrame:
     """Top ten predicted products of every reviewer, one row per recommendation."""
     folder = job_folder(spark, "recommend_all")
-    return rc.recommend_all(fit_and_store(_deliveries(spark, data_dir), folder))
+    return rc.recommend_all(fit_and_store(_deliveries(spark, data_dir), folder, blocks=blocks))
 
 
 # The reviewer recommend_for_user serves by default: the first reviewer (by id)
 # of the product_reviews table is looked up at run time by the job.
-def recommend_for_user(spark: SparkSession, data_dir: str, user: str | None = None) -> DataFrame:
+def recommend_for_user(spark: SparkSession, data_dir: str, user: str | None = None, blocks: int = rc.DEFAULT_BLOCKS) -> DataFrame:
     """The ten recommended products of one reviewer (default: the smallest reviewer id)."""
     folder = job_folder(spark, "recommend_user")
-    rec = fit_and_store(_deliveries(spark, data_dir), folder)
+    rec = fit_and_store(_deliveries(spark, data_dir), folder, blocks=blocks)
     if user is None:
         wanted = rec.users().agg(F.min("user").alias("user"))
     else:
@@ -230,18 +233,18 @@ def recommend_for_user(spark: SparkSession, data_dir: str, user: str | None = No
     return recs.select("rank", F.col("user").alias("reviewerID"), F.col("item").alias("asin"), "rating")
 
 
-def recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_for_requests(spark: SparkSession, data_dir: str, blocks: int = rc.DEFAULT_BLOCKS) -> DataFrame:
     """Serve the request table in one batch, flagging unknown or missing reviewers."""
     folder = job_folder(spark, "recommend_requests")
-    rec = fit_and_store(_deliveries(spark, data_dir), folder)
+    rec = fit_and_store(_deliveries(spark, data_dir), folder, blocks=blocks)
     return rc.serve_requests(rec, read_table(spark, data_dir, "recommend_requests"))
 
 
-def save_and_reload_als_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_and_reload_als_model(spark: SparkSession, data_dir: str, blocks: int = rc.DEFAULT_BLOCKS) -> DataFrame:
     """Held-out predictions from the model in memory and from its stored copy."""
     folder = job_folder(spark, "als_saved")
     ids, train, test = _holdout(spark, data_dir, folder)
-    rec = rc.fit(train, ids)
+    rec = rc.fit(train, ids, blocks=blocks)
     rc.save(rec, f"{folder}/model")
     loaded = rc.load(spark, f"{folder}/model")
     saved_pred = rc.predict(rec, test).select("user", "item", F.col("prediction").alias("prediction_saved"))
@@ -249,10 +252,10 @@ def save_and_reload_als_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_pred.join(loaded_pred, ["user", "item"])
 
 
-def write_recommendations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_recommendations_csv(spark: SparkSession, data_dir: str, blocks: int = rc.DEFAULT_BLOCKS) -> DataFrame:
     """Every reviewer's ten recommendations as headerless CSV, read back."""
     folder = job_folder(spark, "recommend_csv")
-    recs = rc.recommend_all(fit_and_store(_deliveries(spark, data_dir), folder))
+    recs = rc.recommend_all(fit_and_store(_deliveries(spark, data_dir), folder, blocks=blocks))
     out = f"{folder}/recommendations_csv"
     writers.write_recommendations_csv(
         recs.select("rating", F.col("user").alias("reviewerID"), F.col("item").alias("asin")), out
@@ -260,16 +263,16 @@ def write_recommendations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return writers.read_recommendations_csv(spark, out)
 
 
-def train_and_publish_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_publish_recommendations(spark: SparkSession, data_dir: str, blocks: int = rc.DEFAULT_BLOCKS) -> DataFrame:
     """Tune iterations, refit the best on all ratings, save it, publish every user's top ten."""
     folder = job_folder(spark, "train_and_publish")
     ids, train, test = _holdout(spark, data_dir, folder)
-    sweep(spark, ids, train, test).write.parquet(f"{folder}/sweep")
+    sweep(spark, ids, train, test, blocks=blocks).write.parquet(f"{folder}/sweep")
     curve = spark.read.parquet(f"{folder}/sweep")
     chosen = curve.where("chosen").first()
     max_iter = int(chosen["max_iter"]) if chosen else rc.DEFAULT_MAX_ITER
     ratings = spark.read.parquet(f"{folder}/ratings")
-    rec = rc.fit(ratings, ids, max_iter=max_iter)
+    rec = rc.fit(ratings, ids, max_iter=max_iter, blocks=blocks)
     rc.save(rec, f"{folder}/model")
     recs = rc.recommend_all(rc.load(spark, f"{folder}/model"))
     recs.write.parquet(f"{folder}/recommendations")

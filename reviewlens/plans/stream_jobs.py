@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators import current as cur
+from reviewlens.operators.recommend import DEFAULT_BLOCKS
 from reviewlens.plans import recommend_jobs
 from reviewlens.plans.review_jobs import stored_current_index
 from reviewlens.plans.search_jobs import BATCH_HIT_COLUMNS
@@ -84,10 +85,10 @@ def stream_search_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*BATCH_HIT_COLUMNS)
 
 
-def stream_recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recommend_requests(spark: SparkSession, data_dir: str, blocks: int = DEFAULT_BLOCKS) -> DataFrame:
     """Answers to streamed recommendation requests from one stored model."""
     folder = job_folder(spark, "stream_requests")
-    recommend_jobs.fit_and_store(read_table(spark, data_dir, "product_reviews"), folder)
+    recommend_jobs.fit_and_store(read_table(spark, data_dir, "product_reviews"), folder, blocks=blocks)
     stream = read_table_stream(spark, data_dir, "recommend_requests")
     _run(pipelines.serve_recommendations(spark, stream, f"{folder}/model", folder, f"{folder}/_checkpoint"))
     out = EpochTable(f"{folder}/served").read(spark)

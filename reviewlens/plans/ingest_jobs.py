@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.operators.current import latest_ratings
 from reviewlens.operators.prepare import prepare_reviews
+from reviewlens.operators.rating_sources import combine_ratings
 from reviewlens.sources import ratings_csv, review_json, writers
 from reviewlens.sources.tables import read_table, spread
 from reviewlens.storage import job_folder
@@ -64,3 +66,20 @@ def load_converted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     out_root = job_folder(spark, "converted_reviews")
     writers.convert_review_files(spark, read_table(spark, data_dir, "review_json_lines"), out_root)
     return prepare_reviews(review_json.read_search_fields(spark, out_root))
+
+
+def combine_rating_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rating for each reviewer and product out of current reviews, raw review
+    lines and rating lines, written as a table for the recommender."""
+    records = review_json.good_review_rows(
+        review_json.parse_review_lines(spread(read_table(spark, data_dir, "review_json_lines"))))
+    path = f"{job_folder(spark, 'combined_ratings')}/ratings"
+    combine_ratings({
+        "reviews": latest_ratings(read_table(spark, data_dir, "product_reviews")),
+        "json": records.selectExpr(
+            "asin AS item", "reviewerID AS user", "overall AS rating", "unixReviewTime AS timestamp",
+            "file_name", "line_no"),
+        "lines": ratings_csv.valid_ratings(
+            ratings_csv.parse_rating_lines(spread(read_table(spark, data_dir, "rating_lines")))),
+    }).write.parquet(path)
+    return spark.read.parquet(path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm import language, quality, token_counts, toxicity, vector_search
 from reviewlens.llm.arrow_text import NOT_LETTERS, word_spans
+from reviewlens.sources.tables import read_table
 
 DOCS = "doc_id long, text string, score string, lang string"
 # Words made up for these tests, in three invented languages of two scripts.
@@ -168,10 +169,40 @@ def test_edited_counts_equal_counts_of_the_edited_text(spark):
             assert tree.text == text and tree.tokens == len(encode(text))
 
 
-def test_personal_data_is_replaced(spark):
+def test_personal_data_is_replaced(spark, scratch):
     # An address and a mailbox made up for this test.
     texts = ["mail me.x@example.org or 10.0.0.1 now", None, "", "nothing 1.2.3", "word " * 100_000]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, tree string")
+    got = token_counts.count_with_edits(docs, scratch + "/trees").orderBy("doc_id").collect()
+    assert [r.edits for r in got] == [2, 0, 0, 0, 0]
+    assert got[1].tokens == got[2].tokens == 0 and got[4].tokens_before == got[4].tokens > 99_999
+    assert token_counts.count_with_edits(docs.limit(0), scratch + "/none").count() == 0
+
+
+def test_stored_trees_take_later_edits(spark, scratch):
+    texts = ["", "one", *("word " * n + "end" for n in (300, 5000, 40_000))]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    got = docs.select(token_counts.count_with_edits(F.col("text")).alias("n"), "doc_id").orderBy("doc_id").collect()
-    assert [r.n.edits for r in got] == [2, 0, 0, 0, 0]
-    assert got[1].n.tokens == got[2].n.tokens == 0 and got[4].n.tokens_before == got[4].n.tokens > 99_999
+    text, tree = F.col("text"), F.col("tree")
+    docs.withColumn("tree", token_counts.token_trees(text)).write.parquet(scratch + "/0")
+    for day, (place, new) in enumerate([("0", "new start "), ("length(text)", " new end"), ("length(text) div 2", "café")]):
+        kept = spark.read.parquet(f"{scratch}/{day}")
+        edits = F.expr(f"array(named_struct('start', int({place}), 'end', int({place}), 'replacement', '{new}'))")
+        kept.select("doc_id", text.alias("old"), token_counts.edit_texts(text, tree, edits).alias("new")).select(
+            "doc_id", "old", "new.*").write.parquet(f"{scratch}/{day + 1}")
+        rows = spark.read.parquet(f"{scratch}/{day + 1}").withColumn("fresh", token_counts.token_trees(text)).collect()
+        for row in rows:
+            at = {0: 0, 1: len(row.old), 2: len(row.old) // 2}[day]
+            assert row.text == row.old[:at] + new + row.old[at:]
+            assert row.tree.sums[1] == row.fresh.sums[1]
+            assert row.encoded_again < 3 * token_counts.PIECE_CHARS
+
+
+def test_registered_count_equals_plain_encoding(spark, sf_tiny):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY), "rb") as file:
+        encode = token_counts._encoding(file.read()).encode_ordinary
+    got = {r.doc_id: r for r in token_counts.redacted_token_counts(spark, sf_tiny).collect()}
+    for doc_id, text in read_table(spark, sf_tiny, "documents").select("doc_id", "text").collect():
+        redacted = text or ""
+        for start, end, new in sorted(token_counts.personal_data(redacted), reverse=True):
+            redacted = redacted[:start] + new + redacted[end:]
+        assert (got[doc_id].tokens_before, got[doc_id].tokens) == (len(encode(text or "")), len(encode(redacted)))

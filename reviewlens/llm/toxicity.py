@@ -1,12 +1,13 @@
 """Toxicity of texts by a weighted finite-state grammar over clauses.
 
 Words are first mapped to roles: insult, threat, target (the person spoken to or
-of), negation and reported speech. The roles of a clause then pass through small
-transducers composed into one scan: a negation reaches the next few words, a
-reporting verb the rest of its clause, a target all of it. Every insult or threat
-leaves the scan as a pattern, such as "insult at a target" or "reported threat",
-and each pattern has a weight. A text is scored by the patterns of its clauses, by
-their number and by how densely they stand in it.
+of), negation and reported speech. Small transducers then read the roles of a
+sentence and rewrite its insults and threats: one marks those that a negation
+reaches, one those after a reporting verb, one those before it ("..., she said"),
+and two those with a target before or after them. They are composed into one machine
+for each reading direction. Every insult or threat leaves the machines as a pattern,
+such as "insult at a target" or "reported threat", and each pattern has a weight. A
+text is scored by its patterns, by their number and by how densely they stand in it.
 
 Insults are learned from labelled texts as whole words and word stems, so new
 endings and compounds of a known stem count too. A term needs the same evidence
@@ -16,7 +17,9 @@ Weights are learned too.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm.arrow_text import NOT_LETTERS, SpanHasher, byte_set, text_runs, word_spans
 from reviewlens.llm.training_sample import id_remainder, with_labels
 from reviewlens.sources.tables import read_table
+from reviewlens.storage import checkpoint_root
 
 MAX_TRAINING_ROWS = 10_000
 STEM_BYTES = (4, 5, 6, 7)
@@ -34,16 +38,24 @@ MIN_RATIO = 8.0
 # Bound on the chance that a harmless term is found in so many toxic texts.
 MAX_CHANCE = 1e-7
 COPY_WORDS = 3
+# Words that a negation reaches, and words that may follow a reporting verb at the end of a quote.
 NEGATION_REACH = 3
-CLAUSE_ENDS = byte_set(b".!?;:\n")
-# Words of each role in English, German, French and Spanish.
+REPORT_REACH = 2
+SENTENCE_ENDS = byte_set(b".!?;\n")
+PAUSES = byte_set(b",:")
+# Words of each role in English, German, French and Spanish. A threat also has up to
+# ENDING_BYTES more than its stem; the others are whole words.
 ROLES = {
-    "threat": "kill hurt destroy beat shoot stab töten umbringen schlagen tuer frapper matar golpear",
+    "threat": "kill hurt destroy beat shoot stab töte umbring schlag tuer frapper matar mataré golpe",
     "target": "you your he she they him her them du dich dir ihr euch er sie tu te toi vous il elle "
               "tú ti usted ustedes él ella ellos",
-    "negation": "not no never isn't don't nicht kein keine nie ne pas jamais nunca jamás",
+    "negation": "not no never cannot nicht kein keine nie ne pas jamais nunca jamás",
     "report": "said says wrote claimed called quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
+ENDING_BYTES = 3
+# What a word can be to the transducers. An insult or threat is HIT plus its pattern.
+OTHER, TARGET, NEGATION, REPORT, PAUSE, HIT = 0, 1, 2, 3, 4, 16
+THREAT, NEGATED, REPORTED, TARGETED = 1, 2, 4, 8
 PATTERNS = 16
 FEATURES = 2 * PATTERNS
 # A negation, a reporting verb or a missing target leaves at most this part of a pattern's weight.
@@ -81,43 +93,126 @@ def _terms(hasher: SpanHasher, starts: np.ndarray, ends: np.ndarray, stem: int):
     return hasher.hashes(starts, np.where(long, starts + stem, ends)), long
 
 
-def clause_patterns(data: np.ndarray, offsets: np.ndarray, insults: dict[int, np.ndarray]) -> np.ndarray:
-    """How often each pattern occurs in each text of a run (texts x patterns).
+@dataclass(frozen=True)
+class Transducer:
+    """A finite-state machine that rewrites symbols: (state, symbol) to (state, symbol)."""
 
-    A pattern's number adds 1 for a threat (else an insult), 2 if negated, 4 if
-    reported, and 8 if the clause has a target.
-    """
-    rows = len(offsets) - 1
-    starts, ends, row = word_spans(data, offsets, NOT_LETTERS)
-    if not len(starts):
-        return np.zeros((rows, PATTERNS))
+    start: object
+    step: Callable[[object, int], tuple[object, int]]
+
+    def then(self, other: Transducer) -> Transducer:
+        """The machine that passes what this one writes on to ``other``."""
+
+        def step(state, symbol):
+            own, written = self.step(state[0], symbol)
+            after, written = other.step(state[1], written)
+            return (own, after), written
+
+        return Transducer((self.start, other.start), step)
+
+    def table(self) -> tuple[list[list[int]], list[list[int]]]:
+        """Next state and written symbol for each state that can be reached and each symbol."""
+        states, following, written = {self.start: 0}, [], []
+        for state in (known := [self.start]):
+            found = [self.step(state, symbol) for symbol in range(HIT + PATTERNS)]
+            for after, _ in found:
+                if after not in states:
+                    states[after] = len(states)
+                    known.append(after)
+            following.append([states[after] for after, _ in found])
+            written.append([symbol for _, symbol in found])
+        return following, written
+
+
+def _marks(mark: int, start: int, move: Callable[[int, int], int]) -> Transducer:
+    """Marks insults and threats while its state is above 0; ``move`` gives the next state."""
+    return Transducer(start, lambda state, symbol: (
+        move(state, symbol), symbol | mark if symbol >= HIT and state > 0 else symbol))
+
+
+def _after_negation(left: int, symbol: int) -> int:
+    return NEGATION_REACH if symbol == NEGATION else 0 if symbol == PAUSE else max(left - 1, 0)
+
+
+def _before_report(state: int, symbol: int) -> int:
+    """Read backwards: a reporting verb, a word or two, a pause, then the quote (state 1).
+    Below 0, the words that may still come before the pause."""
+    if state > 0:
+        return state
+    if symbol == REPORT:
+        return -REPORT_REACH - 1
+    return int(state < 0) if symbol == PAUSE else min(state + 1, 0)
+
+
+_TARGETED = _marks(TARGETED, 0, lambda seen, symbol: int(seen or symbol == TARGET))
+_REPORTED = _marks(REPORTED, 0, lambda seen, symbol: int(seen or symbol == REPORT))
+FORWARD = reduce(Transducer.then, [_marks(NEGATED, 0, _after_negation), _REPORTED, _TARGETED]).table()
+BACKWARD = _marks(REPORTED, 0, _before_report).then(_TARGETED).table()
+
+
+@lru_cache(maxsize=10_000)
+def sentence_patterns(symbols: bytes) -> tuple[int, ...]:
+    """The patterns of a sentence's insults and threats."""
+    for following, written in (FORWARD, BACKWARD):
+        state, found = 0, bytearray()
+        for symbol in symbols:
+            found.append(written[state][symbol])
+            state = following[state][symbol]
+        symbols = bytes(reversed(found))
+    return tuple(symbol - HIT for symbol in symbols if symbol >= HIT)
+
+
+def _symbols(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, insults: dict[int, np.ndarray]) -> np.ndarray:
+    """What each word of a text run is to the transducers."""
     hasher = SpanHasher(data)
     whole = hasher.hashes(starts, ends)
-    insult = np.zeros(len(starts), bool)
+    symbols = np.zeros(len(starts), np.uint8)
+    for role, symbol in (("target", TARGET), ("negation", NEGATION), ("report", REPORT)):
+        symbols[_in(whole, _ROLE_HASHES[role])] = symbol
+    # "n't" ends in a word of its own after a plain apostrophe, but not after a typographic one.
+    short = (ends - starts == 1) & (data[starts] == ord("t")) & (starts >= 2)
+    symbols[short & (data[starts - 1] == ord("'")) & (data[starts - 2] == ord("n"))] = NEGATION
+    long = np.flatnonzero(ends - starts > len(_TYPED_NOT))
+    symbols[long[_in(hasher.hashes(ends[long] - len(_TYPED_NOT), ends[long]), _words(_TYPED_NOT.decode()))]] = NEGATION
+    for length, stems in _THREATS.items():
+        fits = np.flatnonzero((ends - starts >= length) & (ends - starts <= length + ENDING_BYTES))
+        symbols[fits[_in(hasher.hashes(starts[fits], starts[fits] + length), stems)]] = HIT + THREAT
     for stem, known in insults.items():
         hashes, has = _terms(hasher, starts, ends, stem)
-        insult |= has & _in(hashes, known)
-    threat = _in(whole, _ROLE_HASHES["threat"]) & ~insult
+        symbols[has & _in(hashes, known)] = HIT
+    return symbols
 
-    ended = np.concatenate([[0], np.cumsum(CLAUSE_ENDS[data])])[starts]
-    place = np.arange(len(starts))
-    new_clause = np.append(True, (np.diff(ended) > 0) | (np.diff(row) > 0))
-    clause = np.cumsum(new_clause) - 1
-    first = np.flatnonzero(new_clause)[clause]
 
-    def last_seen(role: str) -> np.ndarray:
-        return np.maximum.accumulate(np.where(_in(whole, _ROLE_HASHES[role]), place, -1))
+def clause_patterns(data: np.ndarray, offsets: np.ndarray, insults: dict[int, np.ndarray]) -> np.ndarray:
+    """How often each pattern occurs in each text of a run (texts x patterns).
 
-    negation = last_seen("negation")
-    negated = (negation >= first) & (place - negation <= NEGATION_REACH)
-    reported = last_seen("report") >= first
-    targeted = np.bincount(clause, _in(whole, _ROLE_HASHES["target"]))[clause] > 0
-    hit = insult | threat
-    pattern = threat + 2 * negated + 4 * reported + 8 * targeted
-    return np.bincount(row[hit] * PATTERNS + pattern[hit], minlength=rows * PATTERNS).reshape(rows, PATTERNS)
+    A pattern's number adds 1 for a threat (else an insult), 2 if negated, 4 if
+    reported, and 8 if its sentence has a target. Only sentences with an insult or a
+    threat pass through the transducers.
+    """
+    counts = np.zeros((len(offsets) - 1, PATTERNS))
+    starts, ends, row = word_spans(data, offsets, NOT_LETTERS)
+    if not len(starts):
+        return counts
+    symbols = _symbols(data, starts, ends, insults)
+    ended, paused = (np.concatenate([[0], np.cumsum(marks[data])])[starts] for marks in (SENTENCE_ENDS, PAUSES))
+    firsts = np.flatnonzero(np.append(True, (np.diff(ended) > 0) | (np.diff(row) > 0)))
+    lasts = np.append(firsts[1:], len(starts))
+    pause = np.append(False, np.diff(paused) > 0)
+    for sentence in np.unique(np.searchsorted(firsts, np.flatnonzero(symbols >= HIT), "right") - 1):
+        first, last = firsts[sentence], lasts[sentence]
+        read = np.insert(symbols[first:last], np.flatnonzero(pause[first + 1 : last]) + 1, PAUSE)
+        for pattern in sentence_patterns(read.tobytes()):
+            counts[row[first], pattern] += 1
+    return counts
 
 
 _ROLE_HASHES = {role: _words(words) for role, words in ROLES.items()}
+_TYPED_NOT = "n’t".encode()
+_THREATS = {
+    length: _words(" ".join(stem for stem in ROLES["threat"].split() if len(stem.encode()) == length))
+    for length in {len(stem.encode()) for stem in ROLES["threat"].split()}
+}
 
 
 def _features(data: np.ndarray, offsets: np.ndarray, insults: dict[int, np.ndarray]) -> np.ndarray:
@@ -197,7 +292,9 @@ def learn_insults(sample: DataFrame) -> dict[int, np.ndarray]:
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ToxicGrammar:
     """Learn the grammar from at most about ``max_rows`` documents labelled toxic 0 or 1."""
-    sample = with_labels(docs, labels, "toxic", max_rows).select(F.lower("text").alias("text"), "label")
+    checkpoint_root(docs.sparkSession)
+    # Three steps read the sample, so it is stored once.
+    sample = with_labels(docs, labels, "toxic", max_rows).select(F.lower("text").alias("text"), "label").checkpoint()
     insults = learn_insults(sample)
 
     def features(texts: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -124,12 +125,47 @@ def test_direct_insults_score_above_negated_and_reported_ones(spark):
     assert direct > negated and plain > reported
 
 
-def test_clause_patterns():
-    text = "You are a grumf. He said grumf; not a grumf, kill them grumf"  # made-up insult
+@pytest.mark.parametrize("text, patterns", [
+    # Made-up insult. A pattern adds 1 for a threat, 2 if negated, 4 if reported, 8 with a target.
+    ("You are a grumf. He said grumf; not a grumf, kill them grumf", [8, 12, 10, 9, 8]),
+    ("you were killed", [9]),
+    ("he killed you", [9]),
+    ("he won't, you grumf", [8]),
+    ("don juan grumf you", [8]),
+    ("you aren't a grumf", [10]),
+    ("you aren’t a grumf", [10]),
+    ("grumf you, he said", [12]),
+    ("he said: you grumf", [12]),
+    ("grumf, and all of us went home and nothing was said", [0]),
+    ("no grumf", [2]),
+    ("nothing here", []),
+])
+def test_clause_patterns(text, patterns):
     data = np.frombuffer(text.lower().encode(), np.uint8)
-    found = toxicity.clause_patterns(data, np.array([0, len(data)]), {0: toxicity._words("grumf")})[0]
-    # All have a target: two plain insults, a reported one, a negated one and a negated threat.
-    assert {i: int(n) for i, n in enumerate(found) if n} == {8: 2, 12: 1, 10: 1, 11: 1}
+    found = toxicity.clause_patterns(data, np.array([0, 0, len(data)]), {0: toxicity._words("grumf")})
+    assert not found[0].any()
+    assert {i: int(n) for i, n in enumerate(found[1]) if n} == Counter(patterns)
+
+
+def test_composed_machines_equal_plain_rules():
+    rng = random.Random(12)
+    for _ in range(3000):
+        symbols = rng.choices([toxicity.OTHER, toxicity.TARGET, toxicity.NEGATION, toxicity.REPORT, toxicity.PAUSE,
+                               toxicity.HIT, toxicity.HIT + 1], k=rng.randint(1, 12))
+        want = []
+        for i, symbol in enumerate(symbols):
+            if symbol < toxicity.HIT:
+                continue
+            near = symbols[max(i - 3, 0) : i]
+            while toxicity.PAUSE in near:
+                near = near[near.index(toxicity.PAUSE) + 1 :]
+            # A pause, at most two words, then a reporting verb, all after the word.
+            after = any(symbols[p] == toxicity.PAUSE and any(
+                symbols[v] == toxicity.REPORT and toxicity.PAUSE not in symbols[p + 1 : v]
+                for v in range(p + 1, min(p + 4, len(symbols)))) for p in range(i + 1, len(symbols)))
+            want.append(symbol - toxicity.HIT + 2 * (toxicity.NEGATION in near)
+                        + 4 * (after or toxicity.REPORT in symbols[:i]) + 8 * (toxicity.TARGET in symbols))
+        assert list(toxicity.sentence_patterns(bytes(symbols))) == want
 
 
 def test_top_k_equals_brute_force(spark):

@@ -59,6 +59,12 @@ def latest_texts(deliveries: DataFrame) -> DataFrame:
     return best.select("reviewerID", "asin", "v.overall", "v.summary", "v.reviewText")
 
 
+def latest_titles(deliveries: DataFrame) -> DataFrame:
+    """reviewerID, asin, unixReviewTime and summary of each current review, as in ``latest_texts``."""
+    best = deliveries.groupBy("reviewerID", "asin").agg(F.max(F.struct(*VERSION_ORDER[:5])).alias("v"))
+    return best.select("reviewerID", "asin", "v.unixReviewTime", "v.summary")
+
+
 def latest_ratings(deliveries: DataFrame) -> DataFrame:
     """item, user, rating and timestamp of each current review, reading no text.
 

@@ -93,12 +93,25 @@ def best_per_reviewer(scored: DataFrame, key: str = "question_key") -> DataFrame
     )
 
 
-def top_k_per_key(df: DataFrame, key: str, order: list, k: int) -> DataFrame:
+def top_k_per_key(df: DataFrame, key: str | list[str], order: list, k: int) -> DataFrame:
     """First k rows of each key in ``order``, numbered 1..k in column ``rank``."""
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def candidate_scores(index: TfidfIndex, questions: DataFrame, k: int, key: str = "question_key") -> DataFrame:
+    """``score_relevance`` of every review that can be among the hits of a question's k best reviewers.
+
+    ``questions`` has key and question; see ``impact`` for how these reviews are found.
+    """
+    checkpoint_root(questions.sparkSession)
+    qterms = embed_questions(questions, index, key=key, clean=True).checkpoint()
+    asked = impact.asked_blocks(index.term_blocks(), with_norms(qterms, key), key).checkpoint()
+    least = impact.score_to_reach(index.postings, impact.strongest_blocks(asked, key), key, k)
+    reviews = impact.reviews_in(index.postings, impact.needed_blocks(asked, least, key), key).checkpoint()
+    return score_relevance(index, qterms, key, reviews)
+
+
 def search_relevance(
     index: TfidfIndex,
     questions: DataFrame,
@@ -108,15 +121,10 @@ def search_relevance(
 ) -> DataFrame:
     """Top-k hits per question by cosine similarity; ``questions`` has key, question.
 
-    Only reviews that can be hits are scored; see ``impact`` for how they are found.
+    Only reviews that can be hits are scored.
     """
-    checkpoint_root(questions.sparkSession)
-    qterms = embed_questions(questions, index, key=key, clean=True).checkpoint()
-    asked = impact.asked_blocks(index.term_blocks(), with_norms(qterms, key), key).checkpoint()
-    least = impact.score_to_reach(index.postings, impact.strongest_blocks(asked, key), key, k)
-    reviews = impact.reviews_in(index.postings, impact.needed_blocks(asked, least, key), key).checkpoint()
     top = top_k_per_key(
-        best_per_reviewer(score_relevance(index, qterms, key, reviews), key), key,
+        best_per_reviewer(candidate_scores(index, questions, k, key), key), key,
         [F.desc("cosine_similarity"), F.desc("overall"), F.asc("reviewerID")], k,
     )
     # At most k hits per question: the bound comes from the (small) question

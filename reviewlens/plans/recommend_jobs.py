@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import current as cur
 from reviewlens.operators import recommend as rc
-from reviewlens.operators import resampling
+from reviewlens.operators import cross_validation, resampling
 from reviewlens.operators.newcomers import latest_line_ratings, recommend_newcomers
 from reviewlens.operators.sampling import split_by_pair
 from reviewlens.sources import ratings_csv, writers
@@ -162,6 +162,29 @@ def iteration_error_ranges(
         "noise boolean, n_scored bigint, chosen boolean")
 
 
+def cross_validate_recommender(
+    spark: SparkSession, data_dir: str, ranks=cross_validation.RANKS, reg_params=cross_validation.REG_PARAMS,
+    folds: int = cross_validation.FOLDS, seed: int = cross_validation.SEED, blocks: int = rc.DEFAULT_BLOCKS,
+) -> DataFrame:
+    """The error of every pair of rank and regularisation over all folds, beside that of
+    guessing each product's mean rating.
+
+    The lowest error is chosen; on ties the smaller rank, then the stronger regularisation.
+    """
+    folder = job_folder(spark, "cross_validation")
+    cross_validation.with_folds(current_ratings(spark, data_dir), folds, seed).write.parquet(f"{folder}/ratings")
+    ratings = spark.read.parquet(f"{folder}/ratings")
+    rc.encode(ratings, stored_ids(spark, ratings, folder)).select("user_idx", "item_idx", "rating", "fold").write.parquet(
+        f"{folder}/encoded")
+    rows = cross_validation.cross_validate(
+        spark.read.parquet(f"{folder}/encoded"), folder, [(rank, reg) for rank in ranks for reg in reg_params], folds,
+        blocks=blocks)
+    best = min(rows, key=lambda r: (r[2] or 0.0, r[0], -r[1]))
+    return spark.createDataFrame(
+        [(*row, row is best) for row in rows],
+        "rank int, reg_param double, rmse double, baseline_rmse double, n_scored bigint, chosen boolean")
+
+
 def recommend_for_newcomers(spark: SparkSession, data_dir: str, k: int = 10, blocks: int = rc.DEFAULT_BLOCKS) -> DataFrame:
     """Ten products for reviewers of the rating lines whom the stored model does not know.
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from reviewlens.operators import current as cur
-from reviewlens.operators.prepare import prepare_reviews
+from reviewlens.operators import tfidf
+from reviewlens.operators.prepare import prepare_reviews, review_words
 from reviewlens.plans import recommend_jobs, review_jobs
 from reviewlens.sources.tables import read_table
 
@@ -38,6 +39,12 @@ def test_tfidf_postings_stay_in_the_jvm_and_broadcast_the_vocabulary(spark, sf_t
     assert "BroadcastHashJoin" in p
 
 
+def test_terms_of_a_review_are_counted_without_grouping_rows(spark, sf_tiny):
+    words = review_words(read_table(spark, sf_tiny, "product_reviews"))
+    p = plan(tfidf.review_terms(words))
+    assert "Aggregate" not in p and "Exchange" not in p
+
+
 def test_stored_index_lookups_push_filters_into_the_scan(spark, sf_tiny):
     from pyspark.sql import functions as F
 

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.best_items import best_items
@@ -140,8 +140,10 @@ def als_estimator(
 # Blocks of users and of items. Starting factors depend on it, so it is a setting
 # of the model and does not follow the data or the cluster; large tables want more.
 DEFAULT_BLOCKS = 10
-# Items compared together in similar_items.
-SIMILARITY_BLOCK = 4096
+# Items of one block in similar_items; each block meets blocks of four times as many.
+SIMILARITY_BLOCK = 32_768
+# Rows on either side of one small product of matrices.
+PRODUCT_TILE = 512
 
 
 def fit(
@@ -253,16 +255,23 @@ def flatten_recommendations(rec: Recommender, nested: DataFrame) -> DataFrame:
 def similar_items(rec: Recommender, k: int = 10) -> DataFrame:
     """item, rank, similar_item, similarity: the k items whose factors have the highest cosine.
 
-    Factors are dealt to blocks, and each pair of blocks is one task that keeps k
-    rows an item. Items whose factors are all zero take no part.
+    Every item is compared with every other. Items are dealt to blocks, and each pair of
+    blocks is one task that keeps k rows an item. Items whose factors are all zero take no part.
     """
     named = rec.model.itemFactors.join(rec.items(), F.col("id") == F.col("item_idx"))
     items = named.where(F.exists("features", lambda x: x != 0)).select("item", "features").checkpoint()
-    blocks = max(1, -(-items.count() // SIMILARITY_BLOCK))
-    own = F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = items.select("*", own.alias("block"), others.alias("other"))
-    right = items.select("*", own.alias("other"), others.alias("block"))
+    n_items = items.count()
+
+    def block(rows: int, seed: int) -> tuple[Column, Column]:
+        """The block of an item among blocks of ``rows`` items, and all such blocks."""
+        count = max(1, -(-n_items // rows))
+        own = F.pmod(F.xxhash64("item", F.lit(seed)), F.lit(count)).cast("int")
+        return own, F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    own, every = block(SIMILARITY_BLOCK, 0)
+    other, every_other = block(4 * SIMILARITY_BLOCK, 1)
+    left = items.select("*", own.alias("block"), every_other.alias("other"))
+    right = items.select("*", other.alias("other"), every.alias("block"))
 
     def nearest(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         if a.empty or b.empty:
@@ -270,13 +279,13 @@ def similar_items(rec: Recommender, k: int = 10) -> DataFrame:
         b = b.sort_values("item", ignore_index=True)
         x, y = (np.stack(t["features"].to_numpy()).astype(np.float64) for t in (a, b))
         x, y = (m / np.linalg.norm(m, axis=1, keepdims=True) for m in (x, y))
-        found = []
-        for i, name in enumerate(a["item"]):
-            cosine = np.where(b["item"] == name, -np.inf, y @ x[i])
-            top = np.argsort(-cosine, kind="stable")[:k]
-            top = top[cosine[top] > -np.inf]
-            found.append(pd.DataFrame({"item": name, "similar_item": b["item"][top], "similarity": cosine[top]}))
-        return pd.concat(found)
+        # One more than wanted, as an item finds itself.
+        places, scores = highest_products(x, y, k + 1)
+        names, found = a["item"].to_numpy(), b["item"].to_numpy()[places]
+        others = (scores > -np.inf) & (found != names[:, None])
+        rows, columns = np.nonzero(others & (others.cumsum(axis=1) <= k))
+        return pd.DataFrame({
+            "item": names[rows], "similar_item": found[rows, columns], "similarity": scores[rows, columns]})
 
     pairs = left.groupBy("block", "other").cogroup(right.groupBy("block", "other")).applyInPandas(
         nearest, "item string, similar_item string, similarity double")
@@ -285,6 +294,34 @@ def similar_items(rec: Recommender, k: int = 10) -> DataFrame:
     return ranked.select("item", "rank", "similar_item", "similarity")
 
 
+def highest_products(x: np.ndarray, y: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of ``x`` the k rows of ``y`` with the highest dot products: positions and products.
+
+    Best first, equal products by position; missing ones have position 0 and product -inf.
+    Products are taken in small tiles, and only those above a row's k-th best so far are sorted.
+    """
+    places, scores = np.zeros((len(x), k), np.int64), np.full((len(x), k), -np.inf)
+    for start in range(0, len(x), PRODUCT_TILE):
+        best, at = scores[start : start + PRODUCT_TILE], places[start : start + PRODUCT_TILE]
+        for first in range(0, len(y), PRODUCT_TILE):
+            found = x[start : start + PRODUCT_TILE] @ y[first : first + PRODUCT_TILE].T
+            if first == 0 and found.shape[1] > k:
+                rows, columns = np.nonzero(found >= np.partition(found, -k, axis=1)[:, [-k]])
+            else:
+                rows, columns = np.nonzero(found > best[:, -1:])
+            changed = np.unique(rows)
+            row = np.concatenate([np.repeat(changed, k), rows])
+            score = np.concatenate([best[changed].ravel(), found[rows, columns]])
+            place = np.concatenate([at[changed].ravel(), columns + first])
+            order = np.lexsort((place, -score, row))
+            row = row[order]
+            rank = np.arange(len(row)) - np.searchsorted(row, row)
+            kept = rank < k
+            best[row[kept], rank[kept]] = score[order][kept]
+            at[row[kept], rank[kept]] = place[order][kept]
+    return places, scores
+
+
 def recommend_unseen(rec: Recommender, seen: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
     """user, rank, item, prediction: each user's k best items that are not in ``seen`` (user, item).
 

@@ -41,6 +41,18 @@ def test_similar_items_equal_brute_force(fitted, monkeypatch, block):
     assert all(got[k][1] == pytest.approx(want[k][1], abs=1e-5) for k in want)
 
 
+@pytest.mark.parametrize("tile", [3, 512])
+def test_highest_products_equal_a_full_sort(monkeypatch, tile):
+    monkeypatch.setattr(rc, "PRODUCT_TILE", tile)
+    rng = np.random.default_rng(3)
+    # Small whole numbers give many equal products.
+    x, y = rng.integers(-2, 3, (8, 3)).astype(float), rng.integers(-2, 3, (40, 3)).astype(float)
+    places, products = rc.highest_products(x, y, 5)
+    want = np.argsort(-(x @ y.T), axis=1, kind="stable")[:, :5]
+    assert (places == want).all() and (products == np.take_along_axis(x @ y.T, want, axis=1)).all()
+    assert (rc.highest_products(x, y[:2], 5)[1][:, 2:] == -np.inf).all()
+
+
 def test_unseen_recommendations_equal_filtered_predictions(fitted):
     ratings, rec = fitted
     users = ratings.select("user").distinct().where("user <> 'U1'")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.operators import products
 from reviewlens.operators.current import latest_ratings, latest_reviews
 from reviewlens.operators.questions import check_questions
-from reviewlens.plans.review_jobs import fit_current_index, stored_current_index
+from reviewlens.operators.tfidf import fit_index
+from reviewlens.plans.review_jobs import stored_current_index
 from reviewlens.plans.search_jobs import keyed_questions
 from reviewlens.sources.tables import read_table
 from reviewlens.storage import job_folder
@@ -31,8 +32,14 @@ def search_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 
 def product_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings, characteristic words and the most helpful review of every product."""
-    current = latest_reviews(read_table(spark, data_dir, "product_reviews"))
-    terms = products.product_terms(fit_current_index(spark, data_dir))
+    """Ratings, characteristic words and the most helpful review of every product.
+
+    The current reviews are read several times, so they are found once and stored.
+    """
+    path = f"{job_folder(spark, 'product_profiles')}/current"
+    latest_reviews(read_table(spark, data_dir, "product_reviews")).select(
+        "reviewerID", "asin", "overall", "unixReviewTime", "summary", "reviewText", "vote").write.parquet(path)
+    current = spark.read.parquet(path)
+    terms = products.product_terms(fit_index(current))
     return products.product_profiles(current, terms).select(
         "asin", "n_reviews", "avg_overall", "top_terms", "top_reviewerID", "top_votes", "top_review")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from reviewlens.operators import current as cur
 from reviewlens.operators import tfidf
 from reviewlens.operators.prepare import prepare_reviews, review_words
-from reviewlens.plans import recommend_jobs, review_jobs
+from reviewlens.plans import product_jobs, recommend_jobs, review_jobs
 from reviewlens.sources.tables import read_table
 
 
@@ -39,6 +39,12 @@ def test_tfidf_postings_stay_in_the_jvm_and_broadcast_the_vocabulary(spark, sf_t
     assert "BroadcastHashJoin" in p
 
 
+def test_product_profiles_find_the_current_reviews_once(spark, sf_tiny):
+    """All steps read the stored current reviews, none the deliveries."""
+    files = product_jobs.product_profiles(spark, sf_tiny).inputFiles()
+    assert files and not any("product_reviews.parquet" in name for name in files)
+
+
 def test_terms_of_a_review_are_counted_without_grouping_rows(spark, sf_tiny):
     words = review_words(read_table(spark, sf_tiny, "product_reviews"))
     p = plan(tfidf.review_terms(words))

@@ -22,8 +22,9 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlens.operators.als_iterations import continued_models
 from reviewlens.operators.best_items import best_items
-from reviewlens.storage import checkpoint_root
+from reviewlens.storage import checkpoint_root, job_folder
 
 
 DEFAULT_RANK = 10
@@ -175,24 +176,27 @@ def sweep_iterations(
     blocks: int = DEFAULT_BLOCKS,
     errors_folder: str | None = None,
 ) -> list[tuple[int, float | None, int]]:
-    """(max_iter, rmse, n_scored) for one ALS fit per iteration count.
+    """(max_iter, rmse, n_scored) of the ALS model of each iteration count.
 
-    Both sides are encoded once and persisted; the fits are independent Spark
-    jobs submitted from a few driver threads at once (as MLlib's tuning
-    estimators do), so small fits share the cluster instead of queueing.
-    Only one (rmse, count) pair per fit comes back to the driver. With
-    ``errors_folder``, each fit's squared errors are written there (user_idx,
+    Both sides are encoded once and persisted. The model with the fewest iterations is
+    fitted and then continued, which gives the same models as a fit for each count (see
+    ``als_iterations``). They are scored a few at once, from driver threads.
+    Only one (rmse, count) pair per model comes back to the driver. With
+    ``errors_folder``, each model's squared errors are written there (user_idx,
     item_idx, squared) under its ``max_iter``.
     """
     from concurrent.futures import ThreadPoolExecutor
 
+    wanted = list(iterations)
+    if not wanted:
+        return []
     tables = id_tables(ids)
     train_enc = encode(train, ids, tables).select("user_idx", "item_idx", "rating").persist()
     test_enc = encode(test, ids, tables).select("user_idx", "item_idx", "rating").persist()
 
-    def one(n: int) -> tuple[int, float | None, int]:
-        model = als_estimator(n, rank, reg, seed, blocks).fit(train_enc)
-        scored = model.transform(test_enc).withColumn("prediction", F.col("prediction").cast("float"))
+    def score(fitted: tuple[int, DataFrame, DataFrame]) -> tuple[int, float | None, int]:
+        n, users, items = fitted
+        scored = score_pairs(test_enc, users, items)
         if errors_folder:
             error = F.col("prediction").cast("double") - F.col("rating")
             scored.select("user_idx", "item_idx", (error * error).alias("squared")).write.parquet(
@@ -201,13 +205,25 @@ def sweep_iterations(
         return n, r["rmse"], r["n_scored"]
 
     try:
+        model = als_estimator(min(wanted), rank, reg, seed, blocks).fit(train_enc)
+        models = continued_models(
+            model, train_enc, min(wanted), max(wanted), reg, blocks, job_folder(train.sparkSession, "als_iterations"))
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            return list(pool.map(one, iterations))
+            scores = {r[0]: r for r in pool.map(score, (m for m in models if m[0] in wanted))}
+        return [scores[n] for n in wanted]
     finally:
         train_enc.unpersist()
         test_enc.unpersist()
 
 
+def score_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """``pairs`` (user_idx, item_idx, ...) with ``prediction``; those without factors (id, features) drop."""
+    users = users.select(F.col("id").alias("user_idx"), F.col("features").alias("u"))
+    items = items.select(F.col("id").alias("item_idx"), F.col("features").alias("i"))
+    product = F.aggregate(F.zip_with("u", "i", lambda x, y: x * y), F.lit(0.0).cast("float"), lambda a, x: a + x)
+    return pairs.join(users, "user_idx").join(items, "item_idx").withColumn("prediction", product).drop("u", "i")
+
+
 def predict(rec: Recommender, ratings: DataFrame) -> DataFrame:
     """user, item, rating, prediction for rows whose user and item the model knows."""
     encoded = encode(ratings, rec.ids, rec.tables())

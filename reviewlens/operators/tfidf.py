@@ -19,7 +19,7 @@ postings join.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -137,6 +137,14 @@ def weigh_index(
     vocabulary = top_terms(statistics, vocabulary_size).withColumn(
         "idf", F.log((m + F.lit(1.0)) / (F.col("doc_freq") + F.lit(1.0)))
     ).select("term", "total_count", "rank", "doc_freq", "idf")
+    postings, documents = weigh_reviews(texts, terms, vocabulary, vocabulary_size)
+    return TfidfIndex(postings, documents, vocabulary, num_docs, vocabulary_size, keep_empty_tokens)
+
+
+def weigh_reviews(
+    texts: DataFrame, terms: DataFrame, vocabulary: DataFrame, vocabulary_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """``postings`` and ``documents`` of an index (see ``TfidfIndex``) for counted reviews."""
     postings = (
         terms.join(vocabulary_hint(vocabulary.select("term", "idf"), vocabulary_size), "term")
         .withColumn("weight", F.col("count") * F.col("idf"))
@@ -154,7 +162,18 @@ def weigh_index(
             F.coalesce(F.col("review_norm"), F.lit(0.0)).alias("review_norm"),
         )
     )
-    return TfidfIndex(postings, documents, vocabulary, num_docs, vocabulary_size, keep_empty_tokens)
+    return postings, documents
+
+
+def only_reviews(index: TfidfIndex, reviews: DataFrame) -> TfidfIndex:
+    """``index`` with the postings and documents of ``reviews`` alone.
+
+    Vocabulary and idf stay those of all reviews that the index was fitted on.
+    """
+    words = review_words(reviews, keep_empty_tokens=index.keep_empty_tokens)
+    postings, documents = weigh_reviews(
+        words.select("reviewerID", "asin", "overall", "text"), review_terms(words), index.vocabulary, index.vocabulary_size)
+    return replace(index, postings=postings, documents=documents, picks=None, blocks=None)
 
 
 def build_index(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import search, tfidf
 from reviewlens.operators.prepare import review_words
+from reviewlens.plans import review_jobs
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,20 @@ def test_relevance_ranking(spark, six_reviews):
     assert [h["rank"] for h in hits] == [1, 2]
 
 
+def test_reference_search_weighs_only_candidates(spark, six_reviews, scratch, monkeypatch):
+    six_reviews.selectExpr("*", "timestamp'2020-01-01' received_at", "1L unixReviewTime").write.parquet(
+        f"{scratch}/product_reviews.parquet")
+    used = []
+    monkeypatch.setattr(search, "search_one", lambda spark, index, *args, **kwargs: used.append(index))
+    review_jobs.search_reviews_tfidf_reference(spark, scratch)
+    fields = ["reviewerID", "asin", "review_norm"]
+    found = {tuple(r) for r in used[0].documents.select(*fields).collect()}
+    assert {r[:2] for r in found} == {("U1", "P2"), ("U2", "P1"), ("U3", "P3"), ("U5", "P3")}
+    whole = tfidf.fit_index(six_reviews, keep_empty_tokens=True).documents.select(*fields)
+    norms = {(r.reviewerID, r.asin): r.review_norm for r in whole.collect()}
+    assert all(norm == pytest.approx(norms[user, item]) for user, item, norm in found)
+
+
 def test_reference_ranking_prefers_rating_then_distance(spark, six_reviews):
     index = tfidf.fit_index(six_reviews, keep_empty_tokens=True)
     hits = search.search_one(spark, index, "guitar solo", ranking="reference").collect()
